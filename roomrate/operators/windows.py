@@ -29,23 +29,31 @@ def join_null_safe(left: DataFrame, right: DataFrame, cols: list[str],
 
 
 def running_rank(units: DataFrame, group_cols: list[str], order_col: str,
-                 out_col: str, range_width: int = RANGE_WIDTH) -> DataFrame:
-    """Add ``out_col``: the number of rows of the same group with a smaller ``order_col``.
+                 out_col: str, range_width: int = RANGE_WIDTH,
+                 coarse_cols: list[str] | None = None,
+                 tie_cols: list[str] | None = None) -> DataFrame:
+    """Add ``out_col``: the number of rows of the same group that sort before the row.
 
-    ``units`` must hold one row per (group, order value); ``order_col`` is integral.
-    Equivalent to ``row_number() - 1`` over ``partitionBy(group).orderBy(order_col)``,
-    but no task ever sorts more than ``range_width`` rows of one group.
+    Rows sort by ``coarse_cols`` (ascending, each of small domain) and then by the
+    integral ``order_col``, then by ``tie_cols``; ``units`` must hold one row per
+    (group, coarse, order, ties).
+    Equivalent to ``row_number() - 1`` over ``partitionBy(group).orderBy(coarse, order)``,
+    but no task ever sorts more than ``range_width`` rows of one group: the order
+    column is cut into ranges, each range is counted with a partial aggregate, the
+    (small) table of range counts is prefix-summed, and local ranks add the offsets.
     """
+    coarse = list(coarse_cols or [])
     bucket = F.floor(F.col(order_col) / F.lit(range_width)).cast("long")
     with_bucket = units.withColumn("_range", bucket)
-    counts = with_bucket.groupBy(*group_cols, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    parts = [*group_cols, *coarse, "_range"]
+    counts = with_bucket.groupBy(*parts).agg(F.count(F.lit(1)).alias("_n"))
     spec = Window.partitionBy(*group_cols) if group_cols else Window
-    before = spec.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*group_cols, "_range",
+    before = spec.orderBy(*coarse, "_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*parts,
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local = Window.partitionBy(*group_cols, "_range").orderBy(order_col)
+    local = Window.partitionBy(*parts).orderBy(order_col, *(tie_cols or []))
     ranked = with_bucket.withColumn("_local", F.row_number().over(local) - 1)
-    return (join_null_safe(ranked, offsets, [*group_cols, "_range"], "inner")
+    return (join_null_safe(ranked, offsets, parts, "inner")
             .withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("int"))
             .drop("_range", "_offset", "_local"))
 
@@ -74,3 +82,50 @@ def first_per_key(df: DataFrame, key: list[str], order_col: str,
     return df.groupBy(*key).agg(best).select(
         *key, F.col(f"_first.{order_col}").alias(order_col),
         *[F.col(f"_first.{c}").alias(c) for c in carry])
+
+
+def forward_fill(df: DataFrame, group_cols: list[str], order_col: str, value_col: str,
+                 out_col: str, range_width: int = RANGE_WIDTH) -> DataFrame:
+    """Add ``out_col``: the latest non-null ``value_col`` of a strictly earlier row of the group.
+
+    An as-of lookup ("nearest earlier record") that stays balanced when one group
+    (one log file, say) is huge: rows are cut into ranges of ``order_col``; inside
+    a range a window carries the last value forward; a range that starts without
+    one takes the last value of the nearest earlier range, found on the small
+    per-range table.
+    """
+    bucket = F.floor(F.col(order_col) / F.lit(range_width)).cast("long")
+    rows = df.withColumn("_range", bucket)
+    parts = [*group_cols, "_range"]
+    last_in_range = (rows.where(F.col(value_col).isNotNull()).groupBy(*parts)
+                     .agg(F.max_by(F.col(value_col), F.col(order_col)).alias("_range_last")))
+    spec = Window.partitionBy(*group_cols) if group_cols else Window
+    prior = spec.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (rows.select(*parts).distinct().join(last_in_range, parts, "left")
+              .select(*parts, F.last("_range_last", ignorenulls=True).over(prior)
+                      .alias("_carry")))
+    inner = Window.partitionBy(*parts).orderBy(order_col).rowsBetween(
+        Window.unboundedPreceding, -1)
+    local = rows.withColumn("_local", F.last(F.col(value_col), ignorenulls=True).over(inner))
+    return (join_null_safe(local, ranges, parts, "left")
+            .withColumn(out_col, F.coalesce(F.col("_local"), F.col("_carry")))
+            .drop("_range", "_local", "_carry"))
+
+
+def nested_sequence(df: DataFrame, outer_col: str, order_col: str, out_col: str,
+                    range_width: int = RANGE_WIDTH) -> DataFrame:
+    """0-based position of each row in the global order (outer_col, order_col).
+
+    The outer column (a file name, say) is counted per value and prefix-summed on
+    that small table; positions inside one outer value come from
+    :func:`running_rank`, so a single huge file is still split across tasks.
+    ``df`` must hold one row per (outer, order).
+    """
+    sizes = df.groupBy(outer_col).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(outer_col).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(outer_col, F.coalesce(F.sum("_n").over(before), F.lit(0))
+                           .alias("_outer_offset"))
+    inner = running_rank(df, [outer_col], order_col, "_inner", range_width)
+    return (join_null_safe(inner, offsets, [outer_col], "inner")
+            .withColumn(out_col, (F.col("_outer_offset") + F.col("_inner")).cast("long"))
+            .drop("_outer_offset", "_inner"))

@@ -196,7 +196,7 @@ bft AS (
 
 BASE_FEATURES_TRAINING_SQL = "WITH " + BASE_TRAINING_CTES + "SELECT * FROM bft"
 
-BASE_SCORING_CTES = SAFE_HOTELS_CTES + r""",
+BFS_CTE = r"""
 bfs AS (
   SELECT s.row_id, s.query_id, s.avatar_id,
          CAST(dense_rank() OVER (PARTITION BY s.avatar_id ORDER BY s.query_id) - 1
@@ -206,6 +206,8 @@ bfs AS (
   FROM scoring s JOIN sh h ON h.hotel_id = s.hotel_id)
 """
 
+BASE_SCORING_CTES = SAFE_HOTELS_CTES + "," + BFS_CTE
+
 BASE_FEATURES_SCORING_SQL = "WITH " + BASE_SCORING_CTES + "SELECT * FROM bfs"
 
 HISTORY_FEATURES_SQL = "WITH " + TRAINING_CTES + "," + SAFE_HOTELS_CTES + r""",
