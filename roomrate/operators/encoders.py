@@ -95,6 +95,22 @@ def minmax_expr(c: str, stats: DataFrame) -> Column:
         (x - lo) / (hi - lo))
 
 
+def minmax_literal_expr(c: str, lo: float | None, hi: float | None) -> Column:
+    """(x - min) / (max - min) with already collected training bounds (0.0 when equal)."""
+    x = F.col(c).cast("double")
+    if lo is None or hi is None:
+        return F.lit(None).cast("double")
+    if hi == lo:
+        return F.when(x.isNull(), F.lit(None).cast("double")).otherwise(F.lit(0.0))
+    return (x - F.lit(float(lo))) / F.lit(float(hi - lo))
+
+
+def fit_minmax_values(df: DataFrame, columns: list[str]) -> dict[str, tuple]:
+    """Training (min, max) per column as numbers (one aggregate row)."""
+    row = fit_minmax(df, columns).collect()[0]
+    return {c: (row[f"{c}_min"], row[f"{c}_max"]) for c in columns}
+
+
 def fit_quartiles(df: DataFrame, columns: list[str], approx_accuracy: int | None = None
                   ) -> DataFrame:
     """One row: 25th, 50th and 75th percentiles of each column.
