@@ -2,8 +2,8 @@
 
 Every job trains on flagship training features and predicts flagship scoring
 rows as (row_id, price). Training rows are cached once per job because a tree
-fit reads them once per level. Model sizes are parameters: the presets named
-after the original settings are kept beside the quicker ones used by default.
+fit reads them once per level. Model sizes are parameters: full-size presets
+are kept beside the quicker ones used by default.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from roomrate.plans.features import base_features_scoring, base_features_trainin
 from roomrate.plans.modeling import DEFAULT_SEED
 from roomrate.sources.tables import Tables
 
-# Boosting presets of the original tuning runs (depth, rounds, rate).
+# Full-size boosting presets (rounds, rate, depth).
 PRESET_A = trees.BoostPreset(rounds=1250, rate=0.1, depth=10)
 PRESET_B = trees.BoostPreset(rounds=3000, rate=0.5, depth=2)
 PRESET_C = trees.BoostPreset(rounds=1500, rate=0.2, depth=15)
@@ -34,7 +34,7 @@ PRESET_C = trees.BoostPreset(rounds=1500, rate=0.2, depth=15)
 QUICK_A = trees.BoostPreset(rounds=40, rate=0.3, depth=6, bins=64)
 QUICK_B = trees.BoostPreset(rounds=40, rate=0.5, depth=2, bins=64)
 QUICK_C = trees.BoostPreset(rounds=20, rate=0.3, depth=8, bins=64)
-FOREST = trees.ForestPreset(trees=200, depth=10, bins=64)
+FOREST = trees.ForestPreset(trees=200, depth=8, bins=32)
 LINEAR_INPUTS = ["lead_days", "stock", "mobile", "user_history", "parking", "pool",
                  "children_policy"]
 
@@ -61,7 +61,7 @@ def random_forest_fit_job(spark: SparkSession, root: str,
 
 def extra_trees_fit_job(spark: SparkSession, root: str, n_trees: int = 100) -> DataFrame:
     train, score = _sides(spark, root)
-    model = trees.fit_pipeline(train, trees.extra_trees(n_trees, depth=10))
+    model = trees.fit_pipeline(train, trees.extra_trees(n_trees, depth=8))
     return trees.predict(model, score)
 
 
@@ -284,8 +284,8 @@ class ForestSpace:
     feature_share: tuple = ("all", "sqrt")
     bootstrap: tuple = (True, False)
     # Upper bounds applied when fitting, so a search fits in a fixed budget.
-    max_trees: int = 10
-    max_depth: int = 8
+    max_trees: int = 5
+    max_depth: int = 6
 
 
 def draw_candidates(space: ForestSpace, n: int, seed: int) -> list[trees.ForestPreset]:
@@ -305,12 +305,14 @@ def draw_candidates(space: ForestSpace, n: int, seed: int) -> list[trees.ForestP
 def random_search_job(spark: SparkSession, root: str, space: ForestSpace = ForestSpace(),
                       n: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
     train, _ = _sides(spark, root)
-    rows = []
+    rows, seen = [], {}
     for i, c in enumerate(draw_candidates(space, n, seed)):
         fitted = replace(c, trees=min(c.trees, space.max_trees),
                          depth=min(c.depth, space.max_depth))
+        if fitted not in seen:
+            seen[fitted] = _fold_rmse(train, trees.forest(fitted), 3)
         rows.append((i, c.trees, c.depth, c.min_leaf, c.feature_share, c.bootstrap,
-                     _fold_rmse(train, trees.forest(fitted), 3)))
+                     seen[fitted]))
     best = min(rows, key=lambda r: (r[6], r[0]))[0]
     return spark.createDataFrame(
         [(*r, int(r[0] == best)) for r in rows],
@@ -340,14 +342,16 @@ BOOST_GRID = [trees.BoostPreset(rounds=r, rate=lr, depth=d)
 
 
 def boosted_grid_forecast_job(spark: SparkSession, root: str, grid=None,
-                              round_cap: int = 5, depth_cap: int = 6) -> DataFrame:
+                              round_cap: int = 10, depth_cap: int = 6) -> DataFrame:
     """Grid of boosted settings by three-fold RMSE; fits are capped to a fixed budget."""
     train, score = _sides(spark, root)
     grid = grid or BOOST_GRID
-    scored = []
+    scored, seen = [], {}
     for i, p in enumerate(grid):
         fitted = replace(p, rounds=min(p.rounds, round_cap), depth=min(p.depth, depth_cap))
-        scored.append((_fold_rmse(train, trees.boosted(fitted), 3), i, fitted))
+        if fitted not in seen:
+            seen[fitted] = _fold_rmse(train, trees.boosted(fitted), 3)
+        scored.append((seen[fitted], i, fitted))
     _, _, best = min(scored, key=lambda t: (t[0], t[1]))
     return trees.predict(trees.fit_pipeline(train, trees.boosted(best)), score)
 
