@@ -12,7 +12,8 @@ import random
 from dataclasses import dataclass, field, replace
 
 import numpy as np
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,9 +125,10 @@ def mlp_fit_job(spark: SparkSession, root: str, spec: NetSpec = NetSpec()) -> Da
 
 @dataclass
 class StackSpec:
-    boost: trees.BoostPreset = field(default_factory=lambda: replace(QUICK_A, rounds=15))
-    extra_trees: int = 20
-    final_trees: int = 40
+    boost: trees.BoostPreset = field(default_factory=lambda: replace(QUICK_A, rounds=8,
+                                                                     depth=5))
+    extra_trees: int = 10
+    final_trees: int = 30
     folds: int = 5
     ridge_alpha: float = 10.0
     lasso_alpha: float = 0.1
@@ -134,40 +136,55 @@ class StackSpec:
 
 
 class StackModel:
-    """Linear members, tree members and a final forest over their predictions."""
+    """Linear members, tree members and a final forest over their predictions.
 
-    def __init__(self, coefs: dict, tree_models: dict, final: PipelineModel, spec: StackSpec):
+    Feature stages are fitted once on all training rows (vocabularies and fills
+    carry no label), so every member fit reads one cached, assembled frame.
+    """
+
+    def __init__(self, features: PipelineModel, coefs: dict, tree_models: dict, final,
+                 spec: StackSpec):
+        self.features = features
         self.coefs = coefs
         self.tree_models = tree_models
         self.final = final
         self.spec = spec
 
     def member_columns(self, rows: DataFrame) -> DataFrame:
-        out = _filled(rows, LINEAR_INPUTS)
-        names = [f"_l_{c}" for c in LINEAR_INPUTS]
-        for name, coef in self.coefs.items():
-            out = out.withColumn(name, linear.predict_expr(names, coef))
-        for name, model in self.tree_models.items():
-            out = model.transform(out).withColumnRenamed("prediction", name).drop("features")
-            out = out.drop(*[c for c in out.columns if c.startswith("_i_") or c.startswith("_n_")])
-        return out
+        return _apply_members(_filled(self.features.transform(rows), LINEAR_INPUTS),
+                              self.coefs, self.tree_models)
 
     def predict(self, rows: DataFrame, id_col: str = "row_id") -> DataFrame:
-        return trees.predict(self.final, self.member_columns(rows), id_col)
+        stacked = _stack_assembler(self.spec).transform(self.member_columns(rows))
+        return self.final.transform(stacked).select(id_col, F.col("prediction").alias("price"))
 
 
 MEMBER_NAMES = ["m_linear", "m_ridge", "m_lasso", "m_boost", "m_extra"]
 
 
-def _fit_members(train: DataFrame, spec: StackSpec, fold_filter=None):
-    rows = train if fold_filter is None else train.where(fold_filter)
-    stats = linear.total(linear.gram_stats(_filled(rows, LINEAR_INPUTS),
-                                           [f"_l_{c}" for c in LINEAR_INPUTS], "price"))
+def _stack_assembler(spec: StackSpec) -> VectorAssembler:
+    cols = MEMBER_NAMES + (["features"] if spec.passthrough else [])
+    return VectorAssembler(inputCols=cols, outputCol="stack_features", handleInvalid="keep")
+
+
+def _apply_members(assembled: DataFrame, coefs: dict, tree_models: dict) -> DataFrame:
+    names = [f"_l_{c}" for c in LINEAR_INPUTS]
+    out = assembled
+    for name, coef in coefs.items():
+        out = out.withColumn(name, linear.predict_expr(names, coef))
+    for name, model in tree_models.items():
+        out = model.copy().setPredictionCol(name).transform(out)
+    return out
+
+
+def _fit_members(assembled: DataFrame, spec: StackSpec, fold_filter=None):
+    rows = assembled if fold_filter is None else assembled.where(fold_filter)
+    stats = linear.total(linear.gram_stats(rows, [f"_l_{c}" for c in LINEAR_INPUTS], "price"))
     coefs = {"m_linear": linear.fit_ridge(stats, 0.0),
              "m_ridge": linear.fit_ridge(stats, spec.ridge_alpha),
              "m_lasso": linear.fit_elastic_net(stats, spec.lasso_alpha, 1.0)}
-    tree_models = {"m_boost": trees.fit_pipeline(rows, trees.boosted(spec.boost)),
-                   "m_extra": trees.fit_pipeline(rows, trees.extra_trees(spec.extra_trees))}
+    tree_models = {"m_boost": trees.boosted(spec.boost).fit(rows),
+                   "m_extra": trees.extra_trees(spec.extra_trees, depth=8).fit(rows)}
     return coefs, tree_models
 
 
@@ -177,19 +194,23 @@ def fit_stack(train: DataFrame, spec: StackSpec = StackSpec()) -> StackModel:
     A row's out-of-fold prediction comes from members fitted without any row of
     its search, since folds are whole searches.
     """
-    fold = F.col("query_id") % spec.folds
-    oof = None
-    for f in range(spec.folds):
-        coefs, models = _fit_members(train, spec, fold != f)
-        part = StackModel(coefs, models, None, spec).member_columns(train.where(fold == f))
-        oof = part if oof is None else oof.unionByName(part)
-    extra = list(trees.NUMERIC) if spec.passthrough else []
-    final = trees.fit_pipeline(oof, trees.forest(trees.ForestPreset(trees=spec.final_trees,
-                                                                    depth=10)),
-                               categorical=trees.CATEGORICAL if spec.passthrough else [],
-                               numeric=MEMBER_NAMES + extra)
-    coefs, models = _fit_members(train, spec)
-    return StackModel(coefs, models, final, spec)
+    rows = train.where(F.col("price").isNotNull())
+    features = Pipeline(stages=trees.feature_stages()).fit(rows)
+    assembled = _filled(features.transform(rows), LINEAR_INPUTS).persist()
+    try:
+        fold = F.col("query_id") % spec.folds
+        oof = None
+        for f in range(spec.folds):
+            coefs, models = _fit_members(assembled, spec, fold != f)
+            part = _apply_members(assembled.where(fold == f), coefs, models)
+            oof = part if oof is None else oof.unionByName(part)
+        final_est = trees.forest(trees.ForestPreset(trees=spec.final_trees, depth=8))
+        final_est.setFeaturesCol("stack_features")
+        final = final_est.fit(_stack_assembler(spec).transform(oof))
+        coefs, models = _fit_members(assembled, spec)
+    finally:
+        assembled.unpersist()
+    return StackModel(features, coefs, models, final, spec)
 
 
 def stacked_fit_job(spark: SparkSession, root: str, spec: StackSpec = StackSpec()) -> DataFrame:

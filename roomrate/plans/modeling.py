@@ -184,18 +184,6 @@ def regression_metrics_job(spark: SparkSession, root: str) -> DataFrame:
     return validation.metrics(joined, "price", "_pred")
 
 
-def prediction_distance_job(spark: SparkSession, root: str) -> DataFrame:
-    """Distance between two stand-in prediction files built from the scoring rows."""
-    scoring = Tables(spark, root).scoring
-    a = scoring.select("row_id", (F.col("stock") + F.col("lead_days")).cast("double")
-                       .alias("price"))
-    b = (a.where(F.col("row_id") % 11 != 0)
-         .select("row_id", F.when(F.col("row_id") % 7 == 0, F.col("price") + 1)
-                 .otherwise(F.col("price")).alias("price"))
-         .repartition(3, "price"))
-    return validation.prediction_distance(a, b)
-
-
 # ------------------------------------------------------- reference SQL (DuckDB views)
 
 REGRESSION_METRICS_SQL = "WITH " + TRAINING_CTES + """,
@@ -207,17 +195,6 @@ SELECT count(*) AS n, sqrt(avg((price - pred) * (price - pred))) AS rmse,
 FROM j
 """
 
-PREDICTION_DISTANCE_SQL = """
-WITH a AS (SELECT row_id, CAST(stock + lead_days AS DOUBLE) AS price FROM scoring),
-b AS (SELECT row_id, CASE WHEN row_id % 7 = 0 THEN price + 1 ELSE price END AS price
-      FROM a WHERE row_id % 11 <> 0)
-SELECT count(*) FILTER (WHERE a.row_id IS NOT NULL AND b.row_id IS NOT NULL) AS matched,
-       count(*) FILTER (WHERE b.row_id IS NULL) AS only_a,
-       count(*) FILTER (WHERE a.row_id IS NULL) AS only_b,
-       sqrt(avg((a.price - b.price) * (a.price - b.price))) AS rmse
-FROM a FULL JOIN b ON a.row_id = b.row_id
-"""
-
 # Least squares of price on lead days and stock, in closed form from centred sums.
 LINEAR_FIT_SQL = "WITH " + BASE_TRAINING_CTES + """,
 r AS (SELECT CAST(lead_days AS DOUBLE) AS x1, CAST(stock AS DOUBLE) AS x2, price AS y

@@ -121,3 +121,52 @@ def test_cluster_labels_are_nearest_centres(spark, small):
         d = [r[f"centroid_{i}"] for i in range(5)]
         assert min(d) >= 0
         assert labels[r.row_id] == int(np.argmin(d))
+
+
+def test_boosted_trees_beat_the_mean_on_held_out_searches(spark, small):
+    from roomrate.models import trees
+    from roomrate.plans.forecasts import QUICK_A
+    rows = base_features_training_job(spark, small).persist()
+    fit = rows.where(F.col("query_id") % 5 != 0)
+    test = rows.where(F.col("query_id") % 5 == 0)
+    mean = fit.agg(F.avg("price")).first()[0]
+    model = trees.fit_pipeline(fit, trees.boosted(QUICK_A))
+    err = model.transform(test).agg(
+        F.sqrt(F.avg((F.col("price") - F.col("prediction")) ** 2))).first()[0]
+    base = test.agg(F.sqrt(F.avg((F.col("price") - F.lit(mean)) ** 2))).first()[0]
+    assert err < 0.5 * base
+
+
+def test_saved_pipeline_predicts_the_same(spark, small, tmp_path):
+    from roomrate.models import trees
+    from roomrate.plans.forecasts import QUICK_B, save_and_reload
+    rows = base_features_training_job(spark, small)
+    model = trees.fit_pipeline(rows, trees.boosted(QUICK_B))
+    again = save_and_reload(model, str(tmp_path / "model"))
+    a = sorted(r.prediction for r in model.transform(rows).select("prediction").collect())
+    b = sorted(r.prediction for r in again.transform(rows).select("prediction").collect())
+    assert a == b
+
+
+def test_planned_searches_are_new_distinct_and_in_domain(spark, medium):
+    from roomrate.sources.tables import Tables
+    t = Tables(spark, medium)
+    plan = collection.plan_random_searches_job(spark, medium)
+    key = ["city", "lead_days", "language", "mobile"]
+    assert plan.count() == plan.distinct().count() <= 500
+    assert plan.join(t.searches.select(*key), key, "left_semi").count() == 0
+    used = t.scoring.select(*key)
+    for c in key:
+        assert plan.join(used.select(c).distinct(), c, "left_anti").count() == 0
+
+
+def test_feature_store_round_trip_keeps_rows_and_codes(spark, small):
+    from roomrate.plans.encoding import ordinal_encode_job
+    back = engineered.feature_store_roundtrip_job(spark, small)
+    base = base_features_training_job(spark, small)
+    assert back.count() == base.count()
+    assert back.select("query_id", "hotel_id", "price", "stock").exceptAll(
+        base.select("query_id", "hotel_id", "price", "stock")).count() == 0
+    vocab = {(r.column_name, r.level): r.code for r in ordinal_encode_job(spark, small).collect()}
+    langs = {r.language_code for r in back.select("language_code").distinct().collect()}
+    assert langs <= {c for (col, _), c in vocab.items() if col == "language"}
