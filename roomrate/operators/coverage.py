@@ -153,8 +153,9 @@ def weighted_draw(units: DataFrame, unit: str, table: DataFrame, weight: str,
     out = units.select(unit).distinct().select(unit, u.alias("_u"), arr.alias("_arr"))
     picked = F.filter("_arr", lambda p: p["_hi"] >= F.col("_u"))
     # rounding may leave the last bound just under 1; such draws take the last row
-    chosen = F.coalesce(F.element_at(picked, 1), F.element_at("_arr", -1))
-    return out.select(unit, chosen.alias("_p")).select(
+    chosen = F.coalesce(F.try_element_at(picked, F.lit(1)), F.try_element_at("_arr", F.lit(-1)))
+    # an empty weight table has nothing to draw from, so it gives no rows
+    return out.select(unit, chosen.alias("_p")).where(F.col("_p").isNotNull()).select(
         unit, *[F.col(f"_p.{c}").alias(c) for c in value_cols])
 
 

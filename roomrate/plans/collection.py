@@ -1,8 +1,10 @@
 """Collection planning jobs: which search keys to ask the pricing service for next.
 
 The scoring set is the target distribution; stored searches are what we have.
-Each job returns keys (with a 'submitted' flag where useful); writing a new
-worklist version is done by :mod:`roomrate.sources.versions`.
+Each job returns keys (with a 'submitted' flag where useful). The worklist is
+kept as numbered versions (:mod:`roomrate.sources.sinks`): building it writes a
+new version, and choosing the next batch writes another with the chosen keys
+marked submitted, so every earlier state stays readable.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from pyspark.sql import functions as F
 
 from roomrate.operators import coverage, profile
 from roomrate.plans.profile import scoring_fields
+from roomrate.session import scratch_path
+from roomrate.sources.sinks import latest_version, read_version, write_new_version
 from roomrate.sources.tables import Tables
 
 DEFAULT_SEED = 20240601
@@ -36,17 +40,45 @@ def language_sweep_job(spark: SparkSession, root: str) -> DataFrame:
         "city", "lead_days", "language", "mobile", "submitted")
 
 
-def collection_worklist_job(spark: SparkSession, root: str) -> DataFrame:
+WORKLIST_COLUMNS = ["city", "lead_days", "language", "mobile", "submitted"]
+
+
+def collection_worklist_job(spark: SparkSession, root: str, out: str | None = None
+                            ) -> DataFrame:
+    """Build the worklist and write it as a new version under ``out``; return that version.
+
+    ``out`` defaults to a fresh folder under the session's checkpoint folder.
+    """
+    folder = out or scratch_path(spark, "worklist")
     t = Tables(spark, root)
-    return coverage.collection_worklist(t.scoring, t.searches).select(
-        "city", "lead_days", "language", "mobile", "submitted")
+    worklist = coverage.collection_worklist(t.scoring, t.searches).select(*WORKLIST_COLUMNS)
+    version = write_new_version(spark, worklist, folder)
+    return read_version(spark, folder, version)
+
 
+def next_batch_job(spark: SparkSession, root: str, n: int = 50, out: str | None = None
+                   ) -> DataFrame:
+    """Choose the next ``n`` pending keys and mark them submitted in a new worklist version.
 
-def next_batch_job(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
+    The latest worklist version under ``out`` is used; with none there, the
+    worklist is built and written first. The chosen batch is stored beside the
+    version that marks it (``batch=<version>``) and returned from there.
+    """
+    folder = out or scratch_path(spark, "worklist")
     t = Tables(spark, root)
-    worklist = coverage.collection_worklist(t.scoring, t.searches)
-    return coverage.next_batch(worklist, t.searches, n).select(
+    if latest_version(spark, folder) is None:
+        write_new_version(spark, coverage.collection_worklist(t.scoring, t.searches)
+                          .select(*WORKLIST_COLUMNS), folder)
+    worklist = read_version(spark, folder)
+    chosen = coverage.next_batch(worklist, t.searches, n).select(
         "position", "city", "lead_days", "language", "mobile")
+    version = (latest_version(spark, folder) or 0) + 1
+    batch_path = f"{folder}/batch={version}"
+    chosen.coalesce(1).write.mode("overwrite").parquet(batch_path)
+    batch = spark.read.parquet(batch_path)
+    write_new_version(spark, coverage.mark_submitted(worklist, batch)
+                      .select(*WORKLIST_COLUMNS), folder)
+    return batch
 
 
 def plan_random_searches_job(spark: SparkSession, root: str, n: int = 500,

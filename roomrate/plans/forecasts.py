@@ -25,6 +25,8 @@ from roomrate.operators.filters import category_levels
 from roomrate.plans.features import base_features_scoring, base_features_training, \
     history_features
 from roomrate.plans.modeling import DEFAULT_SEED
+from roomrate.session import scratch_path
+from roomrate.sources.sinks import record_rows, written_predictions
 from roomrate.sources.tables import Tables
 
 # Full-size boosting presets (rounds, rate, depth).
@@ -73,8 +75,20 @@ def boosted_trees_fit_job(spark: SparkSession, root: str,
     return trees.predict(model, score)
 
 
-def train_and_predict_job(spark: SparkSession, root: str) -> DataFrame:
-    return boosted_trees_fit_job(spark, root, QUICK_A)
+def train_and_predict_job(spark: SparkSession, root: str, out: str | None = None,
+                          preset: trees.BoostPreset = QUICK_A) -> DataFrame:
+    """Fit boosted trees, save the fitted pipeline, reload it and write its predictions.
+
+    Predictions come from the reloaded pipeline (so the stored model is the one
+    that scores) and are written as ``index,price`` CSV sorted by row id under
+    ``out`` (default: a fresh folder under the checkpoint folder); the rows are
+    returned as read back from that file.
+    """
+    folder = out or scratch_path(spark, "train-and-predict")
+    train, score = _sides(spark, root)
+    model = save_and_reload(trees.fit_pipeline(train, trees.boosted(preset)),
+                            f"{folder}/model")
+    return written_predictions(spark, trees.predict(model, score), f"{folder}/predictions")
 
 
 def save_and_reload(model: PipelineModel, path: str) -> PipelineModel:
@@ -83,14 +97,6 @@ def save_and_reload(model: PipelineModel, path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def write_predictions(predictions: DataFrame, path: str, single_file: bool = True) -> None:
-    """CSV with header index,price sorted by row id; one file only when asked."""
-    out = predictions.select(F.col("row_id").alias("index"), "price").orderBy("index")
-    if single_file:
-        out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", True).csv(path)
-
-
 def adaboost_fit_job(spark: SparkSession, root: str, rounds: int = 50,
                      depth: int = 6) -> DataFrame:
     train, score = _sides(spark, root)
@@ -257,13 +263,53 @@ def blend(members: DataFrame, weights: dict = BLEND_WEIGHTS) -> DataFrame:
     return members.select("row_id", expr.alias("price"))
 
 
-def blend_predictions_job(spark: SparkSession, root: str) -> DataFrame:
+def blend_predictions_job(spark: SparkSession, root: str, out: str | None = None
+                          ) -> DataFrame:
+    """Blend of the seven members; their predictions are stored first under ``out``.
+
+    The stored member table (row_id and one column per member) is what the blend
+    reads, so the blend can be recomputed, or reweighted, without refitting.
+    """
+    folder = out or scratch_path(spark, "blend")
     train, score = _sides(spark, root)
-    return blend(blend_members(train, score))
+    blend_members(train, score).write.mode("overwrite").parquet(f"{folder}/members")
+    return blend(spark.read.parquet(f"{folder}/members"))
+
+
+def linear_member_scores(fold_stats: dict, fits: dict) -> list[tuple]:
+    """(member, fold, rmse, mean_rmse, std_rmse) rows of linear members, exact per fold."""
+    rows = []
+    for name, fit in fits.items():
+        per_fold = linear.fold_rmse(fold_stats, fit)
+        vals = np.array(list(per_fold.values()))
+        rows += [(name, int(f), float(r), float(vals.mean()), float(vals.std()))
+                 for f, r in per_fold.items()]
+    return rows
+
+
+def tree_member_scores(train: DataFrame, presets: dict, k: int) -> list[tuple]:
+    """The same rows for boosted members, each refitted out of fold on ``query_id % k``."""
+    rows = []
+    for name, preset in presets.items():
+        per_fold = _fold_errors(train, trees.boosted(preset), k)
+        vals = np.array([r for _, r in per_fold])
+        rows += [(name, f, r, float(vals.mean()), float(vals.std())) for f, r in per_fold]
+    return rows
+
+
+MEMBER_SCORE_SCHEMA = "member string, fold int, rmse double, mean_rmse double, std_rmse double"
+
 
+def weighted_blend_forecast_job(spark: SparkSession, root: str, out: str | None = None,
+                                tree_folds: int = 3) -> DataFrame:
+    """Blend whose linear members are chosen by 10-fold RMSE over folds of searches.
 
-def weighted_blend_forecast_job(spark: SparkSession, root: str) -> DataFrame:
-    """Blend whose linear members are chosen by 10-fold RMSE over folds of searches."""
+    Recorded under ``out``: every member's per-fold RMSE with mean and population
+    deviation (linear members over the ten selection folds, exactly from fold
+    statistics; boosted members refitted over ``tree_folds`` folds), the member
+    predictions, and the blended prediction file, whose rows are returned.
+    """
+    folder = out or scratch_path(spark, "weighted-blend")
     train, score = _sides(spark, root)
     names = [f"_l_{c}" for c in LINEAR_INPUTS]
     filled = _filled(train, LINEAR_INPUTS)
@@ -277,24 +323,41 @@ def weighted_blend_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     lasso = min([0.0001, 0.1, 1.0], key=lambda a: (cv(
         lambda s: linear.fit_elastic_net(s, a, 1.0)), a))
     enet = min(grid, key=lambda g: (cv(lambda s: linear.fit_elastic_net(s, *g)), g))
+    scores = linear_member_scores(stats, {
+        "elastic_net": lambda s: linear.fit_elastic_net(s, *enet),
+        "lasso": lambda s: linear.fit_elastic_net(s, lasso, 1.0),
+        "ridge": lambda s: linear.fit_ridge(s, ridge_alpha)})
+    scores += tree_member_scores(train, {"boost_a": QUICK_A, "boost_b": QUICK_B,
+                                         "boost_c": QUICK_C}, tree_folds)
+    record_rows(spark, scores, MEMBER_SCORE_SCHEMA, f"{folder}/member_scores")
     members = blend_members(train, score, linear_params={
         "elastic_net": enet, "lasso": (lasso, 1.0), "ridge": ridge_alpha})
-    return blend(members)
+    members.write.mode("overwrite").parquet(f"{folder}/members")
+    blended = blend(spark.read.parquet(f"{folder}/members"))
+    return written_predictions(spark, blended, f"{folder}/predictions")
 
 
 # ------------------------------------------------------------------ searches
 
 
-def _fold_rmse(train: DataFrame, estimator, k: int, categorical=trees.CATEGORICAL,
-               numeric=trees.NUMERIC) -> float:
+def _fold_errors(train: DataFrame, estimator, k: int, categorical=trees.CATEGORICAL,
+                 numeric=trees.NUMERIC) -> list[tuple[int, float]]:
+    """(fold, RMSE) of ``estimator`` fitted without the fold (folds ``query_id % k``)."""
     fold = F.col("query_id") % k
     errs = []
     for f in range(k):
         model = trees.fit_pipeline(train.where(fold != f), estimator, categorical, numeric)
         pred = model.transform(train.where(fold == f))
-        errs.append(pred.agg(validation.rmse_expr(F.col("price"), F.col("prediction")))
-                    .first()[0])
-    return float(np.mean(errs))
+        err = pred.agg(validation.rmse_expr(F.col("price"), F.col("prediction"))).first()[0]
+        if err is not None:
+            errs.append((f, float(err)))
+    return errs
+
+
+def _fold_rmse(train: DataFrame, estimator, k: int, categorical=trees.CATEGORICAL,
+               numeric=trees.NUMERIC) -> float:
+    return float(np.mean([r for _, r in _fold_errors(train, estimator, k, categorical,
+                                                     numeric)]))
 
 
 @dataclass(frozen=True)
@@ -323,22 +386,35 @@ def draw_candidates(space: ForestSpace, n: int, seed: int) -> list[trees.ForestP
     return out
 
 
+RANDOM_SEARCH_SCHEMA = ("candidate int, trees int, depth int, min_leaf int, "
+                        "feature_share string, bootstrap boolean, mean_rmse double, "
+                        "chosen int")
+
+
 def random_search_job(spark: SparkSession, root: str, space: ForestSpace = ForestSpace(),
-                      n: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
+                      n: int = 10, seed: int = DEFAULT_SEED, out: str | None = None
+                      ) -> DataFrame:
+    """Score ``n`` drawn forest settings by three-fold RMSE, refit the best on all rows.
+
+    The candidate table is recorded and the refitted pipeline saved under ``out``
+    (default: a fresh folder under the checkpoint folder).
+    """
+    folder = out or scratch_path(spark, "random-search")
     train, _ = _sides(spark, root)
-    rows, seen = [], {}
+    rows, seen, fitted_of = [], {}, {}
     for i, c in enumerate(draw_candidates(space, n, seed)):
         fitted = replace(c, trees=min(c.trees, space.max_trees),
                          depth=min(c.depth, space.max_depth))
         if fitted not in seen:
             seen[fitted] = _fold_rmse(train, trees.forest(fitted), 3)
+        fitted_of[i] = fitted
         rows.append((i, c.trees, c.depth, c.min_leaf, c.feature_share, c.bootstrap,
                      seen[fitted]))
     best = min(rows, key=lambda r: (r[6], r[0]))[0]
-    return spark.createDataFrame(
-        [(*r, int(r[0] == best)) for r in rows],
-        "candidate int, trees int, depth int, min_leaf int, feature_share string, "
-        "bootstrap boolean, mean_rmse double, chosen int")
+    trees.fit_pipeline(train, trees.forest(fitted_of[best])).write().overwrite().save(
+        f"{folder}/model")
+    return record_rows(spark, [(*r, int(r[0] == best)) for r in rows], RANDOM_SEARCH_SCHEMA,
+                       f"{folder}/candidates")
 
 
 def repeated_holdout_score_job(spark: SparkSession, root: str, seed: int = DEFAULT_SEED,
@@ -362,9 +438,19 @@ BOOST_GRID = [trees.BoostPreset(rounds=r, rate=lr, depth=d)
               for r in (2000, 3000, 4000) for lr in (0.2, 0.3, 0.4) for d in (15, 20)]
 
 
+BOOST_GRID_SCHEMA = ("candidate int, rounds int, rate double, depth int, fitted_rounds int, "
+                     "fitted_depth int, mean_rmse double, chosen int")
+
+
 def boosted_grid_forecast_job(spark: SparkSession, root: str, grid=None,
-                              round_cap: int = 10, depth_cap: int = 6) -> DataFrame:
-    """Grid of boosted settings by three-fold RMSE; fits are capped to a fixed budget."""
+                              round_cap: int = 10, depth_cap: int = 6,
+                              out: str | None = None) -> DataFrame:
+    """Grid of boosted settings by three-fold RMSE; fits are capped to a fixed budget.
+
+    Each candidate's mean RMSE is recorded under ``out``, the winner is refitted on
+    all rows, and its prediction file is written there and returned.
+    """
+    folder = out or scratch_path(spark, "boosted-grid")
     train, score = _sides(spark, root)
     grid = grid or BOOST_GRID
     scored, seen = [], {}
@@ -372,9 +458,13 @@ def boosted_grid_forecast_job(spark: SparkSession, root: str, grid=None,
         fitted = replace(p, rounds=min(p.rounds, round_cap), depth=min(p.depth, depth_cap))
         if fitted not in seen:
             seen[fitted] = _fold_rmse(train, trees.boosted(fitted), 3)
-        scored.append((seen[fitted], i, fitted))
-    _, _, best = min(scored, key=lambda t: (t[0], t[1]))
-    return trees.predict(trees.fit_pipeline(train, trees.boosted(best)), score)
+        scored.append((seen[fitted], i, p, fitted))
+    best_i = min(scored, key=lambda t: (t[0], t[1]))[1]
+    record_rows(spark, [(i, p.rounds, p.rate, p.depth, f.rounds, f.depth, e, int(i == best_i))
+                        for e, i, p, f in scored], BOOST_GRID_SCHEMA, f"{folder}/candidates")
+    best = scored[best_i][3]
+    pred = trees.predict(trees.fit_pipeline(train, trees.boosted(best)), score)
+    return written_predictions(spark, pred, f"{folder}/predictions")
 
 
 def stacked_search_forecast_job(spark: SparkSession, root: str, draws: int = 10,

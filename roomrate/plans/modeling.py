@@ -16,6 +16,8 @@ from roomrate.operators import validation
 from roomrate.plans.features import (BASE_TRAINING_CTES, TRAINING_CTES,
                                      base_features_scoring, base_features_training,
                                      training_table)
+from roomrate.session import scratch_path
+from roomrate.sources.sinks import record_rows, written_predictions
 from roomrate.sources.tables import Tables
 
 INPUTS = ["lead_days", "stock"]
@@ -97,21 +99,21 @@ def ridge_grid(spark: SparkSession, rows: DataFrame, grid: list[float], k: int =
     return scores, linear.fit_ridge(linear.total(stats), best)
 
 
-def grid_search_job(spark: SparkSession, root: str) -> DataFrame:
-    scores, _ = ridge_grid(spark, _training(spark, root), RIDGE_GRID)
+def grid_search_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Ridge penalty by three-fold RMSE; the chosen model, refitted on all rows, is saved.
+
+    The refitted coefficients go to ``out`` (default: a fresh folder under the
+    checkpoint folder) as a coefficient table.
+    """
+    folder = out or scratch_path(spark, "grid-search")
+    scores, coef = ridge_grid(spark, _training(spark, root), RIDGE_GRID)
+    linear.coefficients_frame(spark, INPUTS, coef).coalesce(1).write.mode(
+        "overwrite").parquet(f"{folder}/model")
     best = min(scores, key=lambda t: (t[1], t[0]))[0]
     return spark.createDataFrame([(a, m, int(a == best)) for a, m in scores],
                                  "alpha double, mean_rmse double, chosen int")
 
 
-def save_ridge_choice(spark: SparkSession, root: str, path: str) -> DataFrame:
-    """Refit the chosen ridge model on all rows and save its coefficients as a table."""
-    _, coef = ridge_grid(spark, _training(spark, root), RIDGE_GRID)
-    frame = linear.coefficients_frame(spark, INPUTS, coef)
-    frame.write.mode("overwrite").parquet(path)
-    return frame
-
-
 def quantile_grid(spark: SparkSession, rows: DataFrame, alphas: list[float],
                   levels: list[float], k: int = 3):
     """Mean out-of-fold RMSE of each (alpha, q) quantile model and the refitted winner."""
@@ -147,13 +149,24 @@ def quantile_grid(spark: SparkSession, rows: DataFrame, alphas: list[float],
     return means, best, refit
 
 
-def quantile_grid_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+def quantile_grid_forecast_job(spark: SparkSession, root: str, out: str | None = None
+                               ) -> DataFrame:
+    """Quantile model chosen by three-fold RMSE, refitted, predicting scoring rows.
+
+    Every candidate's mean RMSE is recorded under ``out`` and the prediction file
+    is written there; its rows are returned.
+    """
+    folder = out or scratch_path(spark, "quantile-grid")
     t = Tables(spark, root)
     rows = base_features_training(t.searches, t.quotes, t.hotels).where(
         F.col("stock").isNotNull())
-    _, _, coef = quantile_grid(spark, rows, QUANTILE_ALPHAS, QUANTILE_LEVELS)
+    means, best, coef = quantile_grid(spark, rows, QUANTILE_ALPHAS, QUANTILE_LEVELS)
+    record_rows(spark, [(a, q, m, int((a, q) == (best[0], best[1]))) for a, q, m in means],
+                "alpha double, q double, mean_rmse double, chosen int",
+                f"{folder}/candidates")
     scoring = base_features_scoring(t.scoring, t.hotels).where(F.col("stock").isNotNull())
-    return scoring.select("row_id", linear.predict_expr(INPUTS, coef).alias("price"))
+    pred = scoring.select("row_id", linear.predict_expr(INPUTS, coef).alias("price"))
+    return written_predictions(spark, pred, f"{folder}/predictions")
 
 
 def holdout_split_job(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from roomrate.operators import coverage
 from roomrate.plans import collection, engineered, modeling
 from roomrate.plans.features import base_features_training_job
 
@@ -49,23 +50,44 @@ def test_covering_sample_uses_every_level(spark, data_root):
 
 
 def test_weighted_draw_follows_profile_shares(spark, data_root):
+    # Draws of five seeds are pooled: the tolerance is three standard errors of
+    # the pooled share, so a biased draw fails sooner than with one seed.
     root = os.path.join(data_root, "sf0.1")
-    drawn = collection.weighted_draw_job(spark, root)
     profiles = {(r.cities, r.languages, r.dates, r.mobile): r.prob for r in
                 __import__("roomrate.plans.profile", fromlist=["x"])
                 .user_profiles_job(spark, root).collect()}
-    rows = drawn.collect()
-    n = len(rows)
-    counts = {}
-    for r in rows:
-        key = (r.cities, r.languages, r.dates, r.mobile)
-        assert key in profiles
-        counts[key] = counts.get(key, 0) + 1
+    counts, n = {}, 0
+    for seed in range(5):
+        rows = collection.weighted_draw_job(spark, root, seed=seed).collect()
+        n += len(rows)
+        for r in rows:
+            key = (r.cities, r.languages, r.dates, r.mobile)
+            assert key in profiles
+            counts[key] = counts.get(key, 0) + 1
     for key, p in profiles.items():
         se = np.sqrt(p * (1 - p) / n)
         assert abs(counts.get(key, 0) / n - p) <= 3 * se + 1e-9
 
 
+def test_weighted_draw_is_stable_and_follows_weights_on_many_units(spark):
+    weights = spark.createDataFrame([("a", 0.5), ("b", 0.3), ("c", 0.2), ("z", 0.0)],
+                                    "level string, w double")
+    units = spark.range(20000).withColumnRenamed("id", "unit")
+    drawn = coverage.weighted_draw(units, "unit", weights, "w", ["level"], 7)
+    again = coverage.weighted_draw(units.repartition(13), "unit", weights, "w", ["level"], 7)
+    assert sorted(drawn.collect()) == sorted(again.collect())
+    counts = {r.level: r["count"] for r in drawn.groupBy("level").count().collect()}
+    assert sum(counts.values()) == 20000 and "z" not in counts
+    for level, p in [("a", 0.5), ("b", 0.3), ("c", 0.2)]:
+        assert abs(counts[level] / 20000 - p) <= 3 * np.sqrt(p * (1 - p) / 20000)
+
+
+def test_weighted_draw_from_an_empty_table_gives_no_rows(spark):
+    weights = spark.createDataFrame([], "level string, w double")
+    units = spark.range(10).withColumnRenamed("id", "unit")
+    assert coverage.weighted_draw(units, "unit", weights, "w", ["level"], 7).count() == 0
+
+
 def test_sample_per_group_draws_distinct_days(spark, data_root):
     root = os.path.join(data_root, "sf0.1")
     drawn = collection.sample_per_group_job(spark, root)
