@@ -62,12 +62,40 @@ def map_strict(df: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
     return joined.select(*cols)
 
 
+# Upper bound on distinct group and brand labels collected into a lookup map.
+MAX_LABELS = 100_000
+
+
+def strict_lookup(column: str, mapping: dict[str, str]) -> Column:
+    """``column`` mapped through a literal map; an unknown non-null label fails the job.
+
+    The map is a column expression, so the lookup runs inside generated code with
+    no join; NULL stays NULL.
+    """
+    col = F.col(column)
+    if not mapping:
+        found = F.lit(None).cast("string")
+    else:
+        pairs = [F.lit(x) for k, v in sorted(mapping.items()) for x in (k, v)]
+        found = F.try_element_at(F.create_map(*pairs), col)
+    return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(
+        F.coalesce(found, F.raise_error(F.concat(F.lit(f"unknown {column} label: "), col))
+                   .cast("string")))
+
+
 def safe_hotel_labels(hotels: DataFrame) -> DataFrame:
-    """The hotel dimension with safe group and brand labels (done once on the dimension)."""
-    labels = label_map(hotels)
-    out = map_strict(hotels, "hotel_group",
-                     labels.where(F.col("kind") == "group").select("label", "safe"))
-    return map_strict(out, "brand", labels.where(F.col("kind") == "brand").select("label", "safe"))
+    """The hotel dimension with safe group and brand labels.
+
+    The label map (one row per distinct group or brand label, so bounded by the
+    label domain) is collected after a size check and applied as a literal map.
+    """
+    rows = label_map(hotels).limit(MAX_LABELS + 1).collect()
+    if len(rows) > MAX_LABELS:
+        raise ValueError("too many distinct group and brand labels for a lookup map")
+    groups = {r["label"]: r["safe"] for r in rows if r["kind"] == "group"}
+    brands = {r["label"]: r["safe"] for r in rows if r["kind"] == "brand"}
+    return hotels.withColumns({"hotel_group": strict_lookup("hotel_group", groups),
+                               "brand": strict_lookup("brand", brands)})
 
 
 def brand_tier(c: Column | str, tiers: dict[str, list[str]] = BRAND_TIERS) -> Column:

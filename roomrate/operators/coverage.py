@@ -43,13 +43,24 @@ def domain_values(domain: DataFrame, field: str) -> Column:
             .select(F.array_sort(F.collect_set("value"))).scalar())
 
 
+def field_sweep(scoring: DataFrame, searches: DataFrame, domain: DataFrame,
+                field: str) -> DataFrame:
+    """Each scoring key without ``field``, repeated for every allowed value of ``field``.
+
+    ``field`` is a key column (language, city or mobile); the allowed values come
+    from the service domain as a small scalar array, cast to the column's type.
+    """
+    others = [c for c in KEY if c != field]
+    base = scoring.select(*others).distinct()
+    kind = dict(scoring.dtypes)[field]
+    values = F.explode(domain_values(domain, field)).cast(kind).alias(field)
+    swept = base.select(*others, values).distinct().select(*KEY)
+    return flag_collected(swept, searches, KEY)
+
+
 def language_sweep(scoring: DataFrame, searches: DataFrame, domain: DataFrame) -> DataFrame:
     """Each scoring key without its language, repeated for every allowed language."""
-    base = scoring.select("city", "lead_days", "mobile").distinct()
-    swept = base.select("city", "lead_days",
-                        F.explode(domain_values(domain, "language")).alias("language"),
-                        "mobile").distinct()
-    return flag_collected(swept, searches, KEY)
+    return field_sweep(scoring, searches, domain, "language")
 
 
 def collection_worklist(scoring: DataFrame, searches: DataFrame) -> DataFrame:

@@ -20,27 +20,46 @@ def rank_bins(df: DataFrame, label: str, bins: int = 10, out: str = "_y") -> Dat
     prefix sum over its (small) distinct values, joined back by value.
     """
     hist = df.groupBy(label).agg(F.count(F.lit(1)).alias("_c"))
+    return df.join(broadcast_if_small(_bins_of_histogram(hist, label, bins, out)), label,
+                   "left")
+
+
+def _bins_of_histogram(hist: DataFrame, label: str, bins: int, out: str) -> DataFrame:
+    """(label value, bin) from a (label value, count ``_c``) histogram.
+
+    The window runs over distinct label values only, which the label's domain bounds.
+    """
     order = Window.orderBy(label).rowsBetween(Window.unboundedPreceding, -1)
     total = F.sum("_c").over(Window.partitionBy(F.lit(1)))
     ranks = hist.select(label, F.coalesce(F.sum("_c").over(order), F.lit(0)).alias("_below"),
                         total.alias("_n"))
-    binned = ranks.select(label, F.floor(F.lit(bins) * F.col("_below") / F.col("_n"))
-                          .cast("int").alias(out))
-    return df.join(broadcast_if_small(binned), label, "left")
+    return ranks.select(label, F.floor(F.lit(bins) * F.col("_below") / F.col("_n"))
+                        .cast("int").alias(out))
 
 
 def mutual_information(df: DataFrame, features: list[str], label: str,
                        bins: int = 10) -> DataFrame:
-    """(feature, mi): mutual information in nats of each feature with the binned label."""
-    binned = rank_bins(df, label, bins)
+    """(feature, mi): mutual information in nats of each feature with the binned label.
+
+    The rows are read once: one partial aggregate counts (feature, value, label
+    value) cells, and that cell table (bounded by the value domains, not by the
+    row count) is checkpointed. Binning the label, the joint counts and the
+    marginals are then computed on cells only.
+    """
     pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("x"))
                       for f in features])
-    cells = (binned.select(F.inline(pairs), "_y")
-             .groupBy("feature", "x", "_y").agg(F.count(F.lit(1)).alias("n_xy")))
-    n = binned.select(F.count(F.lit(1)).cast("double")).scalar()
+    cells = (df.select(F.inline(pairs), label)
+             .groupBy("feature", "x", label).agg(F.count(F.lit(1)).alias("_c"))
+             .checkpoint())
+    hist = (cells.where(F.col("feature") == features[0]).groupBy(label)
+            .agg(F.sum("_c").alias("_c")))
+    binned = _bins_of_histogram(hist, label, bins, "_y")
+    joint = (cells.join(broadcast_if_small(binned), label, "left")
+             .groupBy("feature", "x", "_y").agg(F.sum("_c").alias("n_xy")))
+    n = hist.select(F.sum("_c").cast("double")).scalar()
     per_x = Window.partitionBy("feature", "x")
     per_y = Window.partitionBy("feature", "_y")
-    scored = cells.select(
+    scored = joint.select(
         "feature", F.col("n_xy").cast("double").alias("n_xy"),
         F.sum("n_xy").over(per_x).cast("double").alias("n_x"),
         F.sum("n_xy").over(per_y).cast("double").alias("n_y"))

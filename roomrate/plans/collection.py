@@ -43,6 +43,25 @@ def language_sweep_job(spark: SparkSession, root: str) -> DataFrame:
 WORKLIST_COLUMNS = ["city", "lead_days", "language", "mobile", "submitted"]
 
 
+def city_sweep_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return coverage.field_sweep(t.scoring, t.searches, t.api_domain, "city").select(
+        "city", "lead_days", "language", "mobile", "submitted")
+
+
+def device_sweep_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return coverage.field_sweep(t.scoring, t.searches, t.api_domain, "mobile").select(
+        "city", "lead_days", "language", "mobile", "submitted")
+
+
+def worklist_flag_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Number of worklist keys per submitted flag (how much of the worklist is done)."""
+    t = Tables(spark, root)
+    return (coverage.collection_worklist(t.scoring, t.searches)
+            .groupBy("submitted").agg(F.count(F.lit(1)).alias("keys")))
+
+
 def collection_worklist_job(spark: SparkSession, root: str, out: str | None = None
                             ) -> DataFrame:
     """Build the worklist and write it as a new version under ``out``; return that version.
@@ -149,6 +168,27 @@ FROM n LEFT JOIN {_STORED} x ON x.city = n.city AND x.lead_days = n.lead_days
   AND x.language = n.language AND x.mobile = n.mobile
 """
 
+# Every scoring key with its city (or device) replaced by each allowed value.
+CITY_SWEEP_SQL = f"""
+WITH b AS (SELECT DISTINCT lead_days, language, mobile FROM scoring),
+n AS (SELECT DISTINCT d.value AS city, b.lead_days, b.language, b.mobile
+      FROM b, (SELECT DISTINCT value FROM api_domain WHERE field = 'city') d)
+SELECT n.city, n.lead_days, n.language, n.mobile,
+       CASE WHEN x.city IS NULL THEN 0 ELSE 1 END AS submitted
+FROM n LEFT JOIN {_STORED} x ON x.city = n.city AND x.lead_days = n.lead_days
+  AND x.language = n.language AND x.mobile = n.mobile
+"""
+
+DEVICE_SWEEP_SQL = f"""
+WITH b AS (SELECT DISTINCT city, lead_days, language FROM scoring),
+n AS (SELECT DISTINCT b.city, b.lead_days, b.language, CAST(d.value AS INTEGER) AS mobile
+      FROM b, (SELECT DISTINCT value FROM api_domain WHERE field = 'mobile') d)
+SELECT n.city, n.lead_days, n.language, n.mobile,
+       CASE WHEN x.city IS NULL THEN 0 ELSE 1 END AS submitted
+FROM n LEFT JOIN {_STORED} x ON x.city = n.city AND x.lead_days = n.lead_days
+  AND x.language = n.language AND x.mobile = n.mobile
+"""
+
 _WORKLIST_CTE = f"""
 k AS (SELECT DISTINCT city, lead_days, language, mobile FROM scoring),
 w0 AS (SELECT DISTINCT * FROM (
@@ -164,6 +204,10 @@ w AS (SELECT w0.city, w0.lead_days, w0.language, w0.mobile,
 
 COLLECTION_WORKLIST_SQL = "WITH " + _WORKLIST_CTE + "SELECT * FROM w"
 
+WORKLIST_FLAG_COUNTS_SQL = "WITH " + _WORKLIST_CTE + """
+SELECT submitted, count(*) AS keys FROM w GROUP BY submitted
+"""
+
 NEXT_BATCH_SQL = "WITH " + _WORKLIST_CTE + """
 SELECT CAST(row_number() OVER (ORDER BY city, language, lead_days, mobile) AS INTEGER)
          AS position, city, lead_days, language, mobile

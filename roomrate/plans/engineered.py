@@ -61,9 +61,13 @@ def pca_inputs(train: DataFrame) -> tuple[list[Column], list[str]]:
 
 
 def fit_clusters(train: DataFrame, k: int = 5, starts: int = 50, seed: int = 0):
-    rows = train.where(F.col("stock").isNotNull())
-    exprs, _ = cluster_inputs(rows)
-    centres, _ = clustering.fit_kmeans(rows, exprs, k, starts, seed)
+    """Clustering inputs and fitted centres; the training rows are read once for the fit."""
+    rows = train.where(F.col("stock").isNotNull()).persist()
+    try:
+        exprs, _ = cluster_inputs(rows)
+        centres, _ = clustering.fit_kmeans(rows, exprs, k, starts, seed)
+    finally:
+        rows.unpersist()
     return exprs, centres
 
 
@@ -86,9 +90,13 @@ def cluster_distances_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_components(train: DataFrame):
-    rows = train.where(F.col("stock").isNotNull())
-    exprs, names = pca_inputs(rows)
-    mean, vals, vecs = clustering.fit_pca(rows, exprs)
+    """Component inputs and the fitted components; the training rows are read once."""
+    rows = train.where(F.col("stock").isNotNull()).persist()
+    try:
+        exprs, names = pca_inputs(rows)
+        mean, vals, vecs = clustering.fit_pca(rows, exprs)
+    finally:
+        rows.unpersist()
     return exprs, names, mean, vals, vecs
 
 
