@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomrate.operators.joins import broadcast_if_small
 
 # Price tiers of hotel brands, cheapest first. Brands not listed pass through.
 BRAND_TIERS = {
@@ -27,41 +26,6 @@ def safe_label(c: Column | str) -> Column:
     return F.regexp_replace(F.regexp_replace(col, r"[^\p{L}\p{N}]+", "_"), r"^_+|_+$", "")
 
 
-def label_map(hotels: DataFrame) -> DataFrame:
-    """Table (kind, label, safe) for every hotel group and brand label.
-
-    A label that is both a group and a brand gets '_Group' as a group and
-    '_Brand' as a brand. Built from the hotel dimension, so it stays tiny.
-    """
-    groups = hotels.select(F.lit("group").alias("kind"), F.col("hotel_group").alias("label"))
-    brands = hotels.select(F.lit("brand").alias("kind"), F.col("brand").alias("label"))
-    labels = groups.unionByName(brands).where(F.col("label").isNotNull()).distinct()
-    both = (labels.groupBy("label").agg(F.countDistinct("kind").alias("_kinds"))
-            .where("_kinds = 2").select("label", F.lit(1).alias("_both")))
-    suffix = F.when(F.col("kind") == "group", F.lit("_Group")).otherwise(F.lit("_Brand"))
-    return (labels.join(both, "label", "left")
-            .select("kind", "label",
-                    F.when(F.col("_both") == 1, F.concat(safe_label("label"), suffix))
-                    .otherwise(safe_label("label")).alias("safe")))
-
-
-def map_strict(df: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
-    """Replace ``column`` by its mapped value from ``mapping`` (label, safe).
-
-    An unknown non-null label fails the job, because a silently unmapped label
-    would become a feature level the model never saw. NULL stays NULL.
-    """
-    m = broadcast_if_small(mapping.select(F.col("label").alias("_label"),
-                                          F.col("safe").alias("_safe")))
-    joined = df.join(m, df[column] == m["_label"], "left")
-    checked = F.when(F.col(column).isNull(), F.lit(None).cast("string")).otherwise(
-        F.coalesce(F.col("_safe"),
-                   F.raise_error(F.concat(F.lit(f"unknown {column} label: "), F.col(column)))
-                   .cast("string")))
-    cols = [checked.alias(column) if c == column else F.col(c) for c in df.columns]
-    return joined.select(*cols)
-
-
 # Upper bound on distinct group and brand labels collected into a lookup map.
 MAX_LABELS = 100_000
 
@@ -86,16 +50,25 @@ def strict_lookup(column: str, mapping: dict[str, str]) -> Column:
 def safe_hotel_labels(hotels: DataFrame) -> DataFrame:
     """The hotel dimension with safe group and brand labels.
 
-    The label map (one row per distinct group or brand label, so bounded by the
-    label domain) is collected after a size check and applied as a literal map.
+    One aggregation lists each distinct group or brand label with the kinds it
+    is used as and its safe form; that list is bounded by the label domain, is
+    collected after a size check, and is applied as a literal map.
     """
-    rows = label_map(hotels).limit(MAX_LABELS + 1).collect()
+    kinds = F.array(F.struct(F.lit("group").alias("kind"), F.col("hotel_group").alias("label")),
+                    F.struct(F.lit("brand").alias("kind"), F.col("brand").alias("label")))
+    labels = (hotels.select(F.inline(kinds)).where(F.col("label").isNotNull())
+              .groupBy("label").agg(F.collect_set("kind").alias("kinds"))
+              .select("label", "kinds", safe_label("label").alias("safe")))
+    rows = labels.limit(MAX_LABELS + 1).collect()
     if len(rows) > MAX_LABELS:
         raise ValueError("too many distinct group and brand labels for a lookup map")
-    groups = {r["label"]: r["safe"] for r in rows if r["kind"] == "group"}
-    brands = {r["label"]: r["safe"] for r in rows if r["kind"] == "brand"}
-    return hotels.withColumns({"hotel_group": strict_lookup("hotel_group", groups),
-                               "brand": strict_lookup("brand", brands)})
+    maps = {"group": {}, "brand": {}}
+    for r in rows:
+        for kind in r["kinds"]:
+            suffix = ("_Group" if kind == "group" else "_Brand") if len(r["kinds"]) == 2 else ""
+            maps[kind][r["label"]] = r["safe"] + suffix
+    return hotels.withColumns({"hotel_group": strict_lookup("hotel_group", maps["group"]),
+                               "brand": strict_lookup("brand", maps["brand"])})
 
 
 def brand_tier(c: Column | str, tiers: dict[str, list[str]] = BRAND_TIERS) -> Column:

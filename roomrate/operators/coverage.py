@@ -53,7 +53,7 @@ def field_sweep(scoring: DataFrame, searches: DataFrame, domain: DataFrame,
     others = [c for c in KEY if c != field]
     base = scoring.select(*others).distinct()
     kind = dict(scoring.dtypes)[field]
-    values = F.explode(domain_values(domain, field)).cast(kind).alias(field)
+    values = F.explode(domain_values(domain, field).cast(f"array<{kind}>")).alias(field)
     swept = base.select(*others, values).distinct().select(*KEY)
     return flag_collected(swept, searches, KEY)
 
