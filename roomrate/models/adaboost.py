@@ -18,6 +18,28 @@ from pyspark.sql import functions as F
 from roomrate.models.trees import CATEGORICAL, NUMERIC, feature_stages, tree
 
 
+def tree_predictions(rows: DataFrame, trees: list, weights: list[float], out: str,
+                     features: str = "features") -> DataFrame:
+    """Add ``out``: one (prediction ``p``, weight ``w``) pair per tree, from ``features``."""
+    names = []
+    for i, t in enumerate(trees):
+        t = t.copy()
+        t.setFeaturesCol(features)
+        t.setPredictionCol(f"_ada_p{i}")
+        rows = t.transform(rows)
+        names.append(f"_ada_p{i}")
+    pairs = F.array(*[F.struct(F.col(n).alias("p"), F.lit(w).alias("w"))
+                      for n, w in zip(names, weights)])
+    return rows.withColumn(out, pairs).drop(*names)
+
+
+def with_weighted_median(rows: DataFrame, trees: list, weights: list[float], out: str,
+                         features: str = "features") -> DataFrame:
+    """Add ``out``: the weighted median of the trees' predictions for each row."""
+    return (tree_predictions(rows, trees, weights, "_ada_pairs", features)
+            .withColumn(out, weighted_median("_ada_pairs")).drop("_ada_pairs"))
+
+
 class AdaBoostModel:
     def __init__(self, features: PipelineModel, trees: list, weights: list[float]):
         self.features = features
@@ -26,16 +48,8 @@ class AdaBoostModel:
 
     def predictions(self, rows: DataFrame) -> DataFrame:
         """Rows with ``_tree_preds``: one (prediction, weight) pair per tree."""
-        out = self.features.transform(rows)
-        names = []
-        for i, t in enumerate(self.trees):
-            t = t.copy()
-            t.setPredictionCol(f"_p{i}")
-            out = t.transform(out)
-            names.append(f"_p{i}")
-        pairs = F.array(*[F.struct(F.col(n).alias("p"), F.lit(w).alias("w"))
-                          for n, w in zip(names, self.weights)])
-        return out.withColumn("_tree_preds", pairs).drop(*names)
+        return tree_predictions(self.features.transform(rows), self.trees, self.weights,
+                                "_tree_preds")
 
     def predict(self, rows: DataFrame, id_col: str = "row_id") -> DataFrame:
         return self.predictions(rows).select(id_col, weighted_median("_tree_preds")
@@ -56,22 +70,40 @@ def weighted_median(pairs: str) -> Column:
 def fit_adaboost(train: DataFrame, rounds: int = 50, depth: int = 6, label: str = "price",
                  categorical: list[str] = CATEGORICAL, numeric: list[str] = NUMERIC,
                  checkpoint_every: int = 5) -> AdaBoostModel:
+    """Feature stages fitted on training rows, then :func:`fit_rounds` on their vectors."""
     rows = train.where(F.col(label).isNotNull())
     features = Pipeline(stages=feature_stages(categorical, numeric)).fit(rows)
-    data = (features.transform(rows).select("features", F.col(label).cast("double")
-                                            .alias("_y"))
+    trees, weights = fit_rounds(features.transform(rows), rounds, depth, label,
+                                checkpoint_every=checkpoint_every)
+    return AdaBoostModel(features, trees, weights)
+
+
+def fit_rounds(rows: DataFrame, rounds: int = 50, depth: int = 6, label: str = "price",
+               features: str = "features", checkpoint_every: int = 5
+               ) -> tuple[list, list[float]]:
+    """AdaBoost.R2 rounds with linear loss over an assembled ``features`` column.
+
+    Returns the trees and their weights ln(1/beta). Stops early when a tree fits
+    every row exactly or its weighted loss reaches one half.
+    """
+    data = (rows.where(F.col(label).isNotNull())
+            .select(F.col(features).alias("features"), F.col(label).cast("double").alias("_y"))
             .withColumn("_w", F.lit(1.0))).checkpoint()
     trees, weights = [], []
     for r in range(rounds):
         model = tree(depth=depth, weight="_w", label="_y", prediction="_pred").fit(data)
         scored = model.transform(data).withColumn("_err", F.abs(F.col("_y") - F.col("_pred")))
-        top = scored.agg(F.max("_err")).first()[0] or 0.0
+        # one pass: the largest error, and the weighted error sum that gives the
+        # weighted mean of the linear loss err / largest error
+        stats = scored.agg(F.max("_err"), F.sum(F.col("_w") * F.col("_err")),
+                           F.sum("_w")).first()
+        top = stats[0] or 0.0
         if top <= 0:
             trees.append(model)
             weights.append(1.0)
             break
         loss = F.col("_err") / F.lit(top)
-        avg = scored.agg((F.sum(F.col("_w") * loss) / F.sum("_w"))).first()[0]
+        avg = stats[1] / (top * stats[2])
         if avg >= 0.5:
             if not trees:
                 trees.append(model)
@@ -84,4 +116,4 @@ def fit_adaboost(train: DataFrame, rounds: int = 50, depth: int = 6, label: str
                              .alias("_w"))
         if (r + 1) % checkpoint_every == 0:
             data = data.checkpoint()
-    return AdaBoostModel(features, trees, weights)
+    return trees, weights

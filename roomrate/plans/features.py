@@ -96,14 +96,42 @@ def history_features(searches: DataFrame, quotes: DataFrame, hotels: DataFrame,
     return enrich_with_hotels(rows, safe_hotel_labels(hotels)).select(*BASE_TRAINING_COLUMNS)
 
 
+ID_COLUMNS = ["query_id", "avatar_code", "language", "city", "lead_days", "mobile",
+              "hotel_id", "stock", *HOTEL_ATTRS]
+
+
+def _id_rows(searches: DataFrame, quotes: DataFrame, hotels: DataFrame) -> DataFrame:
+    kept = first_search_per_key(searches)
+    return enrich_with_hotels(attach_quotes(kept, quotes), safe_hotel_labels(hotels))
+
+
+def avatar_codes(rows: DataFrame) -> DataFrame:
+    """(avatar_id, avatar_code): 0-based rank of each distinct avatar_id, ascending."""
+    return running_rank(rows.select("avatar_id").distinct(), [], "avatar_id", "avatar_code")
+
+
 def id_features(searches: DataFrame, quotes: DataFrame, hotels: DataFrame) -> DataFrame:
     """Training rows with request order, hotel id and a 0-based avatar code as numbers."""
-    kept = first_search_per_key(searches)
-    rows = enrich_with_hotels(attach_quotes(kept, quotes), safe_hotel_labels(hotels))
-    avatars = running_rank(rows.select("avatar_id").distinct(), [], "avatar_id", "avatar_code")
-    coded = rows.join(broadcast_if_small(avatars), "avatar_id", "left")
-    return coded.select("query_id", "avatar_code", "language", "city", "lead_days", "mobile",
-                        "hotel_id", "stock", *HOTEL_ATTRS, "price")
+    rows = _id_rows(searches, quotes, hotels)
+    coded = rows.join(broadcast_if_small(avatar_codes(rows)), "avatar_id", "left")
+    return coded.select(*ID_COLUMNS, "price")
+
+
+def id_feature_sides(searches: DataFrame, quotes: DataFrame, hotels: DataFrame,
+                     scoring: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Training id features and scoring rows with the same columns (plus row_id).
+
+    Scoring avatars take their code from the training vocabulary; an avatar that
+    training never saw gets a null code.
+    """
+    rows = _id_rows(searches, quotes, hotels)
+    codes = avatar_codes(rows)
+    train = rows.join(broadcast_if_small(codes), "avatar_id", "left").select(*ID_COLUMNS,
+                                                                             "price")
+    score = (enrich_with_hotels(scoring, safe_hotel_labels(hotels))
+             .join(broadcast_if_small(codes), "avatar_id", "left")
+             .select("row_id", *ID_COLUMNS))
+    return train, score
 
 
 # ---------------------------------------------------------------- jobs over a folder

@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomrate.models import linear, trees
-from roomrate.models.adaboost import fit_adaboost
+from roomrate.models.adaboost import fit_adaboost, fit_rounds, with_weighted_median
 from roomrate.models.mlp import NetSpec, fit_network
 from roomrate.operators import encoders, validation
 from roomrate.operators.filters import category_levels
 from roomrate.plans.features import base_features_scoring, base_features_training, \
-    history_features
+    history_features, id_feature_sides
 from roomrate.plans.modeling import DEFAULT_SEED
 from roomrate.session import scratch_path
 from roomrate.sources.sinks import record_rows, written_predictions
@@ -139,6 +139,13 @@ class StackSpec:
     ridge_alpha: float = 10.0
     lasso_alpha: float = 0.1
     passthrough: bool = True
+    # AdaBoost.R2 member: rounds (0 leaves it out) and tree depth.
+    adaboost_rounds: int = 0
+    adaboost_depth: int = 5
+    # Feature columns of the tree members and inputs of the linear members.
+    categorical: tuple = tuple(trees.CATEGORICAL)
+    numeric: tuple = tuple(trees.NUMERIC)
+    linear_inputs: tuple = tuple(LINEAR_INPUTS)
 
 
 class StackModel:
@@ -148,50 +155,57 @@ class StackModel:
     carry no label), so every member fit reads one cached, assembled frame.
     """
 
-    def __init__(self, features: PipelineModel, coefs: dict, tree_models: dict, final,
-                 spec: StackSpec):
+    def __init__(self, features: PipelineModel, members: dict, final, spec: StackSpec):
         self.features = features
-        self.coefs = coefs
-        self.tree_models = tree_models
+        self.members = members
         self.final = final
         self.spec = spec
 
     def member_columns(self, rows: DataFrame) -> DataFrame:
-        return _apply_members(_filled(self.features.transform(rows), LINEAR_INPUTS),
-                              self.coefs, self.tree_models)
+        assembled = _filled(self.features.transform(rows), list(self.spec.linear_inputs))
+        return _apply_members(assembled, self.members, self.spec)
 
     def predict(self, rows: DataFrame, id_col: str = "row_id") -> DataFrame:
         stacked = _stack_assembler(self.spec).transform(self.member_columns(rows))
         return self.final.transform(stacked).select(id_col, F.col("prediction").alias("price"))
 
 
-MEMBER_NAMES = ["m_linear", "m_ridge", "m_lasso", "m_boost", "m_extra"]
+def member_names(spec: StackSpec) -> list[str]:
+    names = ["m_linear", "m_ridge", "m_lasso", "m_boost", "m_extra"]
+    return names + (["m_ada"] if spec.adaboost_rounds > 0 else [])
 
 
 def _stack_assembler(spec: StackSpec) -> VectorAssembler:
-    cols = MEMBER_NAMES + (["features"] if spec.passthrough else [])
+    cols = member_names(spec) + (["features"] if spec.passthrough else [])
     return VectorAssembler(inputCols=cols, outputCol="stack_features", handleInvalid="keep")
 
 
-def _apply_members(assembled: DataFrame, coefs: dict, tree_models: dict) -> DataFrame:
-    names = [f"_l_{c}" for c in LINEAR_INPUTS]
+def _apply_members(assembled: DataFrame, members: dict, spec: StackSpec) -> DataFrame:
+    names = [f"_l_{c}" for c in spec.linear_inputs]
     out = assembled
-    for name, coef in coefs.items():
+    for name, coef in members["linear"].items():
         out = out.withColumn(name, linear.predict_expr(names, coef))
-    for name, model in tree_models.items():
+    for name, model in members["trees"].items():
         out = model.copy().setPredictionCol(name).transform(out)
+    if "ada" in members:
+        ada_trees, ada_weights = members["ada"]
+        out = with_weighted_median(out, ada_trees, ada_weights, "m_ada")
     return out
 
 
-def _fit_members(assembled: DataFrame, spec: StackSpec, fold_filter=None):
+def _fit_members(assembled: DataFrame, spec: StackSpec, fold_filter=None) -> dict:
     rows = assembled if fold_filter is None else assembled.where(fold_filter)
-    stats = linear.total(linear.gram_stats(rows, [f"_l_{c}" for c in LINEAR_INPUTS], "price"))
-    coefs = {"m_linear": linear.fit_ridge(stats, 0.0),
-             "m_ridge": linear.fit_ridge(stats, spec.ridge_alpha),
-             "m_lasso": linear.fit_elastic_net(stats, spec.lasso_alpha, 1.0)}
-    tree_models = {"m_boost": trees.boosted(spec.boost).fit(rows),
-                   "m_extra": trees.extra_trees(spec.extra_trees, depth=8).fit(rows)}
-    return coefs, tree_models
+    stats = linear.total(linear.gram_stats(rows, [f"_l_{c}" for c in spec.linear_inputs],
+                                           "price"))
+    members = {
+        "linear": {"m_linear": linear.fit_ridge(stats, 0.0),
+                   "m_ridge": linear.fit_ridge(stats, spec.ridge_alpha),
+                   "m_lasso": linear.fit_elastic_net(stats, spec.lasso_alpha, 1.0)},
+        "trees": {"m_boost": trees.boosted(spec.boost).fit(rows),
+                  "m_extra": trees.extra_trees(spec.extra_trees, depth=8).fit(rows)}}
+    if spec.adaboost_rounds > 0:
+        members["ada"] = fit_rounds(rows, spec.adaboost_rounds, spec.adaboost_depth)
+    return members
 
 
 def fit_stack(train: DataFrame, spec: StackSpec = StackSpec()) -> StackModel:
@@ -201,22 +215,23 @@ def fit_stack(train: DataFrame, spec: StackSpec = StackSpec()) -> StackModel:
     its search, since folds are whole searches.
     """
     rows = train.where(F.col("price").isNotNull())
-    features = Pipeline(stages=trees.feature_stages()).fit(rows)
-    assembled = _filled(features.transform(rows), LINEAR_INPUTS).persist()
+    features = Pipeline(stages=trees.feature_stages(list(spec.categorical),
+                                                    list(spec.numeric))).fit(rows)
+    assembled = _filled(features.transform(rows), list(spec.linear_inputs)).persist()
     try:
         fold = F.col("query_id") % spec.folds
         oof = None
         for f in range(spec.folds):
-            coefs, models = _fit_members(assembled, spec, fold != f)
-            part = _apply_members(assembled.where(fold == f), coefs, models)
+            members = _fit_members(assembled, spec, fold != f)
+            part = _apply_members(assembled.where(fold == f), members, spec)
             oof = part if oof is None else oof.unionByName(part)
         final_est = trees.forest(trees.ForestPreset(trees=spec.final_trees, depth=8))
         final_est.setFeaturesCol("stack_features")
         final = final_est.fit(_stack_assembler(spec).transform(oof))
-        coefs, models = _fit_members(assembled, spec)
+        members = _fit_members(assembled, spec)
     finally:
         assembled.unpersist()
-    return StackModel(features, coefs, models, final, spec)
+    return StackModel(features, members, final, spec)
 
 
 def stacked_fit_job(spark: SparkSession, root: str, spec: StackSpec = StackSpec()) -> DataFrame:
@@ -467,18 +482,33 @@ def boosted_grid_forecast_job(spark: SparkSession, root: str, grid=None,
     return written_predictions(spark, pred, f"{folder}/predictions")
 
 
-def stacked_search_forecast_job(spark: SparkSession, root: str, draws: int = 10,
-                                seed: int = DEFAULT_SEED) -> DataFrame:
-    """Seeded draws of stack settings scored by five-fold RMSE of the linear members.
+# Id-feature columns of the six-member stack: request order, avatar code and hotel id
+# are numbers; a null code (an avatar training never saw) is filled like a missing stock.
+ID_NUMERIC = ("query_id", "avatar_code", "lead_days", "mobile", "hotel_id", "stock",
+              "parking", "pool", "children_policy")
+ID_LINEAR_INPUTS = ("lead_days", "stock", "mobile", "parking", "pool", "children_policy",
+                    "avatar_code")
+ID_STACK = StackSpec(adaboost_rounds=5, numeric=ID_NUMERIC, linear_inputs=ID_LINEAR_INPUTS)
 
-    The draws vary the penalties of the linear members (scored exactly from one
-    pass of fold statistics); the best draw's full stack is fitted once.
+
+def stacked_search_forecast_job(spark: SparkSession, root: str, draws: int = 10,
+                                seed: int = DEFAULT_SEED, base: StackSpec = ID_STACK
+                                ) -> DataFrame:
+    """Six-member stack on id features, its linear settings chosen by seeded draws.
+
+    Each draw picks the ridge and lasso penalties; a draw is scored by the mean
+    five-fold RMSE (folds of searches) of those two members, computed exactly from
+    one pass of per-fold statistics. The best draw's stack (linear, ridge, lasso,
+    AdaBoost, extra trees and boosted trees under a forest) is fitted once and
+    predicts every scoring row; scoring avatars take training codes.
     """
-    train, score = _sides(spark, root)
+    t = Tables(spark, root)
+    train, score = id_feature_sides(t.searches, t.quotes, t.hotels, t.scoring)
+    train = train.persist()
+    inputs = list(base.linear_inputs)
+    names = [f"_l_{c}" for c in inputs]
+    stats = linear.gram_stats(_filled(train, inputs), names, "price", F.col("query_id") % 5)
     rng = random.Random(seed)
-    names = [f"_l_{c}" for c in LINEAR_INPUTS]
-    stats = linear.gram_stats(_filled(train, LINEAR_INPUTS), names, "price",
-                              F.col("query_id") % 5)
     best = None
     for _ in range(draws):
         ra, la = rng.choice([0.1, 1.0, 10.0, 100.0]), rng.choice([0.001, 0.01, 0.1, 1.0])
@@ -488,7 +518,7 @@ def stacked_search_forecast_job(spark: SparkSession, root: str, draws: int = 10,
                 .values())))
         if best is None or err < best[0]:
             best = (err, ra, la)
-    spec = StackSpec(ridge_alpha=best[1], lasso_alpha=best[2])
+    spec = replace(base, ridge_alpha=best[1], lasso_alpha=best[2])
     return fit_stack(train, spec).predict(score)
 
 

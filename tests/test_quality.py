@@ -76,3 +76,10 @@ def test_network_quality(spark, small):
     inputs = network_inputs(fit)
     net = fit_network(fit, inputs, "price", NetSpec())
     assert _ratio(fit, test, net.predict(test)) < 0.8
+
+
+def test_id_feature_stack_quality(spark, small):
+    from roomrate.plans.features import id_features_job
+    from roomrate.plans.forecasts import ID_STACK, fit_stack
+    fit, test = _split(id_features_job(spark, small))
+    assert _ratio(fit, test, fit_stack(fit, ID_STACK).predict(test)) < 0.6
