@@ -66,6 +66,9 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs that run Python inside tasks (mapInPandas, Pandas UDFs) pickle functions
     by module reference; the executors need the same package on their path.
+    The archive is built on the driver and handed to Spark, which copies it to
+    every executor. A cluster job submitted with the package in ``--py-files``
+    (listed in ``spark.submit.pyFiles``) needs no archive, so none is built.
     """
     import os
     import tempfile
@@ -74,6 +77,9 @@ def ship_package(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if getattr(sc, "_roomrate_shipped", False):
         return
+    if "roomrate" in (sc.getConf().get("spark.submit.pyFiles") or ""):
+        sc._roomrate_shipped = True
+        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     out = os.path.join(tempfile.mkdtemp(prefix="roomrate-pkg-"), "roomrate.zip")
     with zipfile.ZipFile(out, "w") as zf:
