@@ -9,6 +9,7 @@ are kept beside the quicker ones used by default.
 from __future__ import annotations
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -139,6 +140,8 @@ class StackSpec:
     ridge_alpha: float = 10.0
     lasso_alpha: float = 0.1
     passthrough: bool = True
+    # Fold fits run from this many driver threads at once.
+    parallelism: int = 5
     # AdaBoost.R2 member: rounds (0 leaves it out) and tree depth.
     adaboost_rounds: int = 0
     adaboost_depth: int = 5
@@ -220,11 +223,17 @@ def fit_stack(train: DataFrame, spec: StackSpec = StackSpec()) -> StackModel:
     assembled = _filled(features.transform(rows), list(spec.linear_inputs)).persist()
     try:
         fold = F.col("query_id") % spec.folds
-        oof = None
-        for f in range(spec.folds):
+
+        def out_of_fold(f: int) -> DataFrame:
             members = _fit_members(assembled, spec, fold != f)
-            part = _apply_members(assembled.where(fold == f), members, spec)
-            oof = part if oof is None else oof.unionByName(part)
+            return _apply_members(assembled.where(fold == f), members, spec)
+
+        # fold fits are independent: run them from parallel driver threads
+        with ThreadPoolExecutor(max_workers=spec.parallelism) as pool:
+            parts = list(pool.map(out_of_fold, range(spec.folds)))
+        oof = parts[0]
+        for part in parts[1:]:
+            oof = oof.unionByName(part)
         final_est = trees.forest(trees.ForestPreset(trees=spec.final_trees, depth=8))
         final_est.setFeaturesCol("stack_features")
         final = final_est.fit(_stack_assembler(spec).transform(oof))
@@ -260,12 +269,20 @@ def blend_members(train: DataFrame, score: DataFrame, presets=(QUICK_A, QUICK_B,
     out = out.withColumn("ridge", linear.predict_expr(names, linear.fit_ridge(stats,
                                                                               lp["ridge"])))
     members = out.select("row_id", "elastic_net", "lasso", "ridge")
-    for name, preset in zip(["boost_a", "boost_b", "boost_c"], presets):
-        pred = trees.predict(trees.fit_pipeline(train, trees.boosted(preset)), score,
-                             out=name)
-        members = members.join(pred, "row_id", "inner")
-    members = members.join(fit_stack(train, stack).predict(score).withColumnRenamed(
-        "price", "stack"), "row_id", "inner")
+
+    def boosted_member(name: str, preset: trees.BoostPreset) -> DataFrame:
+        model = trees.fit_pipeline(train, trees.boosted(preset))
+        return trees.predict(model, score, out=name)
+
+    # the four tree members are independent fits: run them from parallel driver threads
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        boosts = [pool.submit(boosted_member, n, p)
+                  for n, p in zip(["boost_a", "boost_b", "boost_c"], presets)]
+        stacked = pool.submit(fit_stack, train, stack)
+        for fut in boosts:
+            members = members.join(fut.result(), "row_id", "inner")
+        members = members.join(stacked.result().predict(score).withColumnRenamed(
+            "price", "stack"), "row_id", "inner")
     return members
 
 
@@ -356,17 +373,23 @@ def weighted_blend_forecast_job(spark: SparkSession, root: str, out: str | None
 
 
 def _fold_errors(train: DataFrame, estimator, k: int, categorical=trees.CATEGORICAL,
-                 numeric=trees.NUMERIC) -> list[tuple[int, float]]:
-    """(fold, RMSE) of ``estimator`` fitted without the fold (folds ``query_id % k``)."""
+                 numeric=trees.NUMERIC, parallelism: int = 3) -> list[tuple[int, float]]:
+    """(fold, RMSE) of ``estimator`` fitted without the fold (folds ``query_id % k``).
+
+    Folds are fitted from ``parallelism`` driver threads at once (as
+    ``CrossValidator(parallelism=...)`` does), so their Spark jobs share the cluster.
+    """
     fold = F.col("query_id") % k
-    errs = []
-    for f in range(k):
-        model = trees.fit_pipeline(train.where(fold != f), estimator, categorical, numeric)
+
+    def one(f: int):
+        model = trees.fit_pipeline(train.where(fold != f), estimator.copy(), categorical,
+                                   numeric)
         pred = model.transform(train.where(fold == f))
         err = pred.agg(validation.rmse_expr(F.col("price"), F.col("prediction"))).first()[0]
-        if err is not None:
-            errs.append((f, float(err)))
-    return errs
+        return (f, float(err)) if err is not None else None
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return [r for r in pool.map(one, range(k)) if r is not None]
 
 
 def _fold_rmse(train: DataFrame, estimator, k: int, categorical=trees.CATEGORICAL,
