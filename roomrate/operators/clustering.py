@@ -49,10 +49,14 @@ def _lloyd_round(vectors: DataFrame, centres: np.ndarray):
             dist = (x ** 2).sum(axis=1)[:, None] - 2 * x @ flat.T + norms[None, :]
             dist = np.maximum(dist, 0.0).reshape(len(x), starts, k)
             lab = dist.argmin(axis=2)
-            for s in range(starts):
-                cost[s] += (w * dist[np.arange(len(x)), s, lab[:, s]]).sum()
-                np.add.at(counts[s], lab[:, s], w)
-                np.add.at(sums[s], lab[:, s], x * w[:, None])
+            cost += (w[:, None] * dist.min(axis=2)).sum(axis=0)
+            # weighted assignment matrix (rows x all centres of all starts): one
+            # matrix product gives every start's centre sums
+            assign = np.zeros((len(x), starts * k))
+            assign[np.arange(len(x))[:, None], lab + (np.arange(starts) * k)[None, :]] = \
+                w[:, None]
+            sums += (assign.T @ x).reshape(starts, k, d)
+            counts += assign.sum(axis=0).reshape(starts, k)
         yield pd.DataFrame({"s": np.arange(starts), "sums": list(sums.reshape(starts, -1)),
                             "counts": list(counts), "cost": cost})
 
@@ -76,7 +80,10 @@ def fit_kmeans(df: DataFrame, exprs: list[Column], k: int = 5, starts: int = 50,
     rows nearest to it. A start that empties a cluster keeps that centre in place
     and is only chosen when every cluster holds rows.
     """
-    vectors = _vectors(df, exprs).persist()
+    # one slice of the (bounded) distinct vectors per core, so every Lloyd pass
+    # uses the whole cluster even when the vectors are few megabytes
+    slices = df.sparkSession.sparkContext.defaultParallelism
+    vectors = _vectors(df, exprs).repartition(slices).persist()
     try:
         centres = _initial_centres(vectors, k, starts, seed)
         for _ in range(max_rounds):

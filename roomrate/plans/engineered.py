@@ -6,6 +6,8 @@ rows only and is applied to scoring rows as column expressions.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -130,9 +132,15 @@ def engineered_features(train: DataFrame, score: DataFrame, threshold: float = 0
     same uninformative columns are dropped from both. ``trim_outliers`` removes
     training rows outside one deviation of price, day and stock (training only).
     """
-    train = train.where(F.col("stock").isNotNull())
+    # the training rows feed three fits; they are written once to the checkpoint
+    # folder, and the cluster and component fits (independent) run side by side
+    train = train.where(F.col("stock").isNotNull()).checkpoint()
     score = score.where(F.col("stock").isNotNull())
-    c_exprs, centres = fit_clusters(train)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        clusters = pool.submit(fit_clusters, train)
+        fitted = pool.submit(fit_components, train) if components else None
+        c_exprs, centres = clusters.result()
+        pca = fitted.result() if fitted is not None else None
     k = len(centres)
     dist_cols = [d.alias(f"_d{i}") for i, d in enumerate(clustering.distance_exprs(c_exprs,
                                                                                     centres))]
@@ -142,8 +150,8 @@ def engineered_features(train: DataFrame, score: DataFrame, threshold: float = 0
     score = score.select("*", *dist_cols).withColumn("cluster", cluster).drop(
         *[f"_d{i}" for i in range(k)])
     added = [product("lead_days", "stock").alias("date_mul_stock")]
-    if components:
-        p_exprs, _, mean, _, vecs = fit_components(train)
+    if pca is not None:
+        p_exprs, _, mean, _, vecs = pca
         added += [s.alias(f"PC{i + 1}") for i, s in
                   enumerate(clustering.score_exprs(p_exprs, mean, vecs))]
     train = train.select("*", *added)
