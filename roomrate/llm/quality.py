@@ -46,7 +46,7 @@ class QualityRule:
     labelled: int = 4_000
     steps: int = 400
     rate: float = 0.05
-    penalty: float = 1e-4
+    penalty: float = 1e-3
     threshold: float = 0.7
 
 
@@ -89,7 +89,8 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
     ones = lambda x: np.hstack([x, np.ones((len(x), 1), x.dtype)])
     p, u = ones(positive), ones(unlabelled)
     for step in range(1, rule.steps + 1):
-        mp, mu = p @ w, u @ w
+        narrow = w.astype(p.dtype)
+        mp, mu = p @ narrow, u @ narrow
         chance_p, chance_u = (1 / (1 + np.exp(-np.clip(m, -30, 30))) for m in (mp, mu))
         negative_risk = np.logaddexp(0, mu).mean() - prior * np.logaddexp(0, mp).mean()
         negative = chance_u @ u / len(u) - prior * (chance_p @ p) / len(p)

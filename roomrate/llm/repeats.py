@@ -22,6 +22,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -312,21 +313,12 @@ def _repeats(keyed: DataFrame, length: int, hot_group: int) -> DataFrame:
     return whole.union(indexed).union(counted).groupBy(*_TEXT_KEY).agg(F.collect_list(F.struct("start", "end")).alias("held"))
 
 
-def _cleaned(batch: pa.RecordBatch) -> Iterator[tuple[bytes, int, int, bytes]]:
-    """(text, removed bytes, removed runs, kept bytes) of each row."""
-    for text, held in zip(batch.column("text"), batch.column("held")):
-        text = text.as_py()
-        if not held.is_valid or not len(held):
-            yield text, 0, 0, text
-            continue
-        start, end = merge_ranges(*(held.values.field(c).to_numpy() for c in ("start", "end")))
-        kept = b"".join(text[a:b] for a, b in zip([0, *end], [*start, len(text)]))
-        yield text, len(text) - len(kept), len(start), kept
-
-
-def _with_repeats(docs: DataFrame, text_col: str, length: int, hot_group: int) -> DataFrame:
-    keyed = _keyed(docs, text_col)
-    return keyed.join(_repeats(keyed, length, hot_group), list(_TEXT_KEY), "left")
+def _kept(text: bytes, held) -> tuple[bytes, int]:
+    """What is left of a text, and how many runs went. ``held``: starts and ends of the ranges to remove."""
+    if held is None or held[0] is None or not len(held[0]):
+        return text, 0
+    start, end = merge_ranges(np.asarray(held[0]), np.asarray(held[1]))
+    return b"".join(text[a:b] for a, b in zip([0, *end], [*start, len(text)])), len(start)
 
 
 def repeat_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH,
@@ -339,32 +331,40 @@ def repeat_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(len(t), n, k, hashlib.sha256(kept).hexdigest()) for t, n, k, kept in _cleaned(batch)]
-            columns = list(zip(*rows)) or [[]] * 4
+            sizes, removed, runs, digests = [], [], [], []
+            for text, starts, ends in zip(batch.column("text"), batch.column("starts"), batch.column("ends")):
+                text = text.as_py()
+                held = (starts.values.to_numpy(), ends.values.to_numpy()) if starts.is_valid else None
+                kept, count = _kept(text, held)
+                sizes.append(len(text))
+                removed.append(len(text) - len(kept))
+                runs.append(count)
+                digests.append(hashlib.sha256(kept).hexdigest())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.string())],
+                [batch.column("id"), *(pa.array(c, pa.int64()) for c in (sizes, removed, runs)), pa.array(digests, pa.string())],
                 ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return _with_repeats(source, "text", length, hot_group).select("id", "text", "held").mapInArrow(
+    keyed = _keyed(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text")
+    ranges = _repeats(keyed, length, hot_group)
+    return keyed.join(ranges, list(_TEXT_KEY), "left").select(
+        "id", "text", F.col("held.start").alias("starts"), F.col("held.end").alias("ends")).mapInArrow(
         run, f"id {dict(docs.dtypes)[id_col]}, n_bytes long, n_removed long, n_spans long, kept_sha256 string").withColumnRenamed("id", id_col)
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH,
-                   hot_group: int = HOT_GROUP) -> DataFrame:
-    """(id, text) of every row, the repeated strings cut out of the text.
+def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH, hot_group: int = HOT_GROUP) -> DataFrame:
+    """``docs`` with the repeated strings cut out of the text; null texts become empty.
 
-    A character that loses some of its bytes is dropped.
+    Of a character that loses some of its bytes the others go too.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [kept.decode("utf-8", "ignore") for *_, kept in _cleaned(batch)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(texts, pa.string())], ["id", "text"])
-
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    cleaned = _with_repeats(source, "text", length, hot_group).select("id", "text", "held").mapInArrow(
-        run, f"id {dict(docs.dtypes)[id_col]}, text string")
-    return cleaned.withColumnsRenamed({"id": id_col, "text": text_col})
+    @F.pandas_udf("string")
+    def kept(texts: pd.Series, helds: pd.Series) -> pd.Series:
+        return pd.Series([_kept(t, h)[0].decode("utf-8", "ignore") for t, h in zip(texts, helds)], dtype=object)
+
+    keyed = _keyed(docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(text_col).alias("text")), "text")
+    repeats = _repeats(keyed.select("text", *_TEXT_KEY), length, hot_group).select(
+        *_TEXT_KEY, F.col("held.start").alias("starts"), F.col("held.end").alias("ends"))
+    return (keyed.join(repeats, list(_TEXT_KEY), "left").withColumn("cleaned", kept("text", F.array("starts", "ends")))
+            .select(*(F.col("cleaned").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns)))
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
