@@ -8,8 +8,8 @@ links are joined into components by alternating large-star and small-star.
 
 Equal sets are folded into one class before any bucket is built, and a bucket is
 first compared with its smallest member only, so a large group of copies costs one
-comparison per member and band. Members that are still in different components
-after that are compared with each other.
+comparison per member and band. Buckets whose members are still in different components
+after that are compared in blocks inside tasks, which return links but never pairs.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomrate.llm.cells import by_cell, in_block_pairs, local_groups, whole_cells
 from roomrate.llm.components import connected_components
 from roomrate.session import scratch_path
 
@@ -42,6 +43,7 @@ class NearTextRule:
     percent: int = 80
     bands: int = 30
     band_rows: int = 5
+    block_rows: int = 512
     seed: int = 7
 
 
@@ -148,6 +150,39 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
+def _compare_sets(percent: int):
+    """Links between different components of the same cell, each linked member to the first of its local group."""
+    def cell(ids, component, side, sizes, owner, shingles) -> tuple[np.ndarray, np.ndarray]:
+        _, column, count = np.unique(shingles, return_inverse=True, return_counts=True)
+        common = count[column] > 1
+        owner, (_, column) = owner[common], np.unique(column[common], return_inverse=True)
+        both = np.zeros((len(ids), len(ids)), np.float32)
+        for at in range(0, int(column.max(initial=-1)) + 1, SLICE):
+            here = (column >= at) & (column < at + SLICE)
+            held = np.zeros((len(ids), SLICE), np.float32)
+            held[owner[here], column[here] - at] = 1
+            both += held @ held.T
+        alike = both * 100 >= (sizes[:, None] + sizes[None] - both) * percent
+        alike &= component[:, None] != component[None]
+        if side.any():
+            alike &= side[:, None] != side[None]
+        one, two = np.nonzero(np.triu(alike, 1))
+        group = local_groups(one, two, len(ids))
+        linked = np.flatnonzero(group != np.arange(len(ids)))
+        return ids[linked], ids[group[linked]]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, bounds in whole_cells(batches):
+            ids, component, side = (rows.column(c).to_numpy() for c in ("id", "component", "side"))
+            lists, found = rows.column("shingles").combine_chunks(), []
+            for a, b in zip(bounds, bounds[1:]):
+                own = lists.slice(a, b - a)
+                sizes = own.value_lengths().to_numpy()
+                found.append(cell(ids[a:b], component[a:b], side[a:b], sizes, np.repeat(np.arange(b - a), sizes), own.flatten().to_numpy()))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["a", "b"])
+    return run
+
+
 def near_text_groups(docs: DataFrame, rule: NearTextRule = NearTextRule(), id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """One row per input row: id, n_shingles, component_id, kept.
@@ -197,17 +232,15 @@ def near_text_groups(docs: DataFrame, rule: NearTextRule = NearTextRule(), id_co
     links = _stored(verify(stars.union(ends).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()), "near-text-links")
     labels = connected_components(links)
 
-    open_entries = (shared.select("band", "id", "n_shingles", "bits0", "bits1")
+    open_entries = (shared.select("band", "id")
                     .join(labels, F.col("id") == F.col("node"), "left")
                     .withColumn("component", F.coalesce("component", "id")).drop("node"))
     unsettled = (open_entries.groupBy("band").agg(F.min("component").alias("c0"), F.max("component").alias("c1"))
                  .where("c0 < c1").select("band"))
     rest = _stored(open_entries.join(unsettled, "band", "left_semi"), "near-text-open")
-    x, y = rest.alias("x"), rest.alias("y")
-    crossing = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.id") > F.col("y.id"))
-                       & (F.col("x.component") != F.col("y.component")) & similar_bits("x", "y"))
-                .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
-    more = _stored(_confirmed(crossing, sets, rule.percent), "near-text-late-links")
+    met = in_block_pairs(rest, ["band"], "id", rule.block_rows)
+    more = _stored(by_cell(met.select("id", "component", "side", "cell").join(sets, "id"))
+                   .mapInArrow(_compare_sets(rule.percent), "a long, b long").distinct(), "near-text-late-links")
     if not more.isEmpty():
         labels = connected_components(links.union(more))
 

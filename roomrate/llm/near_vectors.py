@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomrate.llm.cells import by_cell, in_block_pairs, local_groups, whole_cells
 from roomrate.llm.components import connected_components
 from roomrate.llm.vectors import usable
 from roomrate.session import scratch_path
@@ -66,19 +67,6 @@ def _units(column: pa.Array) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _local_groups(one: np.ndarray, two: np.ndarray, size: int) -> np.ndarray:
-    """Smallest position linked to each position, over any number of links."""
-    group = np.arange(size)
-    while True:
-        least = group.copy()
-        np.minimum.at(least, one, group[two])
-        np.minimum.at(least, two, group[one])
-        least = least[least]
-        if (least == group).all():
-            return group
-        group = least
-
-
 def _compare(rule: NearVectorRule, rotation: np.ndarray):
     def cell(ids, copies, side, table, vectors: pa.Array) -> tuple[np.ndarray, ...]:
         order = np.argsort(ids, kind="stable")
@@ -92,32 +80,20 @@ def _compare(rule: NearVectorRule, rotation: np.ndarray):
         first = np.argmax(keys[one] == keys[two], axis=1) == table if len(one) else np.empty(0, bool)
         one, two = one[first], two[first]
         links = np.bincount(one, copies[two], len(ids)) + np.bincount(two, copies[one], len(ids))
-        group = _local_groups(one, two, len(ids))
+        group = local_groups(one, two, len(ids))
         linked = np.flatnonzero(links)
         return ids[linked], links[linked].astype(np.int64), ids[group[linked]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = None
-        def groups(last: bool, rows: pa.Table) -> Iterator[pa.RecordBatch]:
-            nonlocal waiting
-            cell_of = rows.column("cell").to_numpy()
-            cuts = np.concatenate([[0], np.flatnonzero(cell_of[1:] != cell_of[:-1]) + 1, [len(cell_of)]])
-            waiting = None if last else rows.slice(int(cuts[-2]))
-            cuts = cuts if last else cuts[:-1]
+        for rows, bounds in whole_cells(batches):
             columns = [rows.column(c).to_numpy() for c in ("id", "copies", "side", "tbl")]
             vectors, found = rows.column("v").combine_chunks(), []
-            for a, b in zip(cuts, cuts[1:]):
+            for a, b in zip(bounds, bounds[1:]):
                 if b - a > 1:
                     ids, copies, side, table = (c[a:b] for c in columns)
                     found.append(cell(ids, copies, side, table[0], vectors.slice(a, b - a)))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["id", "links", "root"])
-        for batch in batches:
-            if batch.num_rows:
-                own = pa.Table.from_batches([batch])
-                yield from groups(False, pa.concat_tables([waiting, own]) if waiting is not None else own)
-        if waiting is not None:
-            yield from groups(True, waiting)
     return run
 
 
@@ -169,15 +145,9 @@ def _links(classes: DataFrame, rule: NearVectorRule) -> DataFrame:
     kind = dict(classes.dtypes)
     entries = (classes.mapInArrow(keys, f"label {kind['label']}, v {kind['v']}, id long, copies long, keys array<long>")
                .select("id", "copies", "label", "v", F.posexplode("keys").alias("tbl", "part")))
-    cells = (entries.groupBy("label", "tbl", "part").agg(F.count("*").alias("n")).where("n > 1")
-             .select("label", "tbl", "part", F.ceil(F.col("n") / rule.block_rows).alias("blocks")))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    met = (entries.join(cells, ["label", "tbl", "part"]).withColumn("own", own)
-           .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-           .select("id", "copies", "v", "tbl", (F.col("own") > F.col("other")).cast("int").alias("side"),
-                   F.xxhash64("label", "tbl", "part", F.least("own", "other"), F.greatest("own", "other")).alias("cell")))
-    return (met.repartition("cell").sortWithinPartitions("cell")
-            .mapInArrow(_compare(rule, rotation), "id long, links long, root long"))
+    met = in_block_pairs(entries, ["label", "tbl", "part"], "id", rule.block_rows)
+    return by_cell(met.select("id", "copies", "v", "tbl", "side", "cell")).mapInArrow(
+        _compare(rule, rotation), "id long, links long, root long")
 
 
 def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
