@@ -11,6 +11,7 @@ length histogram, whose size does not depend on the number of documents.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roomrate.llm.tokens import WordTable, slices, tokenizer_file
+from roomrate.llm.tokens import kept_table, slices, tokenizer_file
 from roomrate.session import scratch_path
 
 SEQUENCE = 4096
@@ -27,6 +28,15 @@ UNIT = 16
 END_ID = 2
 
 
+def lower_words(text: bytes) -> list[bytes]:
+    """Words of a text for a tokenizer that lower-cases, drops white space and never joins letters and marks.
+
+    A-Z are lower-cased and sentence marks cut off first, so that fewer words differ. Texts that may
+    hold special tokens, which are told apart by case, are left as they are.
+    """
+    return text.split() if b"<|" in text else re.sub(rb"([a-z])([.,])(?=\s)", rb"\1 \2", text.lower()).split()
+
+
 def best_pattern(prices: np.ndarray, widths: np.ndarray, room: int) -> tuple[float, np.ndarray]:
     """Unbounded knapsack: the pattern of highest total price that fits into ``room``."""
     best, taken = np.zeros(room + 1), np.full(room + 1, -1)
@@ -115,12 +125,12 @@ def plan_places(histogram: dict[int, int], room: int) -> list[tuple[int, int, in
 
 def _pieces(content: str, room: int, end_id: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(content)
+        table = kept_table(content)
         for batch in batches:
             texts, at = [t or b"" for t in batch.column("text").to_pylist()], 0
             for part in slices(texts):
                 owner, starts, lengths, sums, totals, kept = [], [], [], [], [], []
-                for k, row in enumerate(table.encode_texts(part, bytes.split), at):
+                for k, row in enumerate(table.encode_texts(part, lower_words), at):
                     row = np.append(row, end_id).astype("<u4")
                     for start in range(0, len(row), room):
                         piece = row[start:start + room]

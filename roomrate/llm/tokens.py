@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable
+from functools import lru_cache
 
 import numpy as np
 
-TABLE_WORDS = 400_000
+TABLE_WORDS = 1_000_000
 LONG_WORD = 64
 
 
@@ -72,7 +73,7 @@ class WordTable(dict):
             words = split(text)
             rows.append(np.fromiter(map(self.__getitem__, words), np.int64, len(words)))
         if self.pending:
-            self._extend([e.ids for e in self.tokenizer.encode_batch(self.pending, add_special_tokens=False)])
+            self._extend([e.ids for e in self.tokenizer.encode_batch_fast(self.pending, add_special_tokens=False)])
             self.pending = []
         out = []
         for row in rows:
@@ -85,6 +86,12 @@ class WordTable(dict):
         return out
 
 
+@lru_cache(maxsize=1)
+def kept_table(content: str) -> WordTable:
+    """A table that stays in the worker process, so later tasks find the words of earlier ones."""
+    return WordTable(content)
+
+
 def slices(texts: list, size: int = 4_000_000) -> Iterable[list]:
     """Consecutive runs of texts of about ``size`` characters, a longer text alone."""
     run, held = [], 0
