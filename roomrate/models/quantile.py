@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import warnings
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -89,7 +91,8 @@ def fit_quantile_models(data: DataFrame, features: list[str], label: str,
                         tol: float = 1e-6) -> np.ndarray:
     """Coefficients (intercept first) of every spec, from shared majorize-minimize rounds.
 
-    Rounds stop once no model's objective improves by more than ``tol`` of itself.
+    Rounds stop once no model's objective, its penalty included, changes by more than
+    ``tol`` of itself. A warning tells when ``rounds`` end before that.
 
     ``data`` is the output of :func:`compress`. Per round and model, the
     surrogate's minimiser solves (A/n + alpha D) b = c/n, where D holds
@@ -97,26 +100,23 @@ def fit_quantile_models(data: DataFrame, features: list[str], label: str,
     """
     p = len(features) + 1
     coefs = np.zeros((len(specs), p))
-    prev_loss = np.full(len(specs), np.inf)
+    alphas = np.array([s.alpha for s in specs])
+    before = np.full(len(specs), np.inf)
     for step in range(rounds):
         stats = _round_stats(data, features, label, specs, coefs)
         new = coefs.copy()
-        losses = np.zeros(len(specs))
+        objective = alphas * np.abs(coefs[:, 1:]).sum(axis=1)
         for m, a, c, loss, n in stats:
             d = np.zeros(p)
             # the first round starts from zero slopes, so it runs unpenalised
             if specs[m].alpha > 0 and step > 0:
                 d[1:] = specs[m].alpha / np.maximum(np.abs(coefs[m, 1:]), 1e-8)
             new[m] = np.linalg.lstsq(a / n + np.diag(d), c / n, rcond=None)[0]
-            losses[m] = loss / n
-        change = np.max(np.abs(new - coefs))
-        coefs = new
-        # stop when no model's objective improves by more than ``tol`` (relative)
-        if change == 0 or np.all(prev_loss - losses <= tol * np.abs(losses)):
+            objective[m] += loss / n
+        # the unpenalised first round may raise the objective, so it is not compared
+        if step > 1 and np.all(np.abs(before - objective) <= tol * np.abs(objective)):
             break
-        prev_loss = losses
+        coefs, before = new, objective
+    else:
+        warnings.warn(f"quantile fit: objectives still changing after {rounds} rounds", stacklevel=2)
     return coefs
-
-
-def check_loss(q: float, residual):
-    return np.where(residual >= 0, q * residual, (q - 1) * residual)

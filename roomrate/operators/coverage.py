@@ -113,7 +113,9 @@ def key_weights(marginals: DataFrame, domain: DataFrame) -> DataFrame:
     The key space is the product of four small domains (the service's allowed
     values), built by exploding scalar arrays, not by joining tables.
     """
-    shares = marginals.select("feature", "value", "probability")
+    allowed = domain.select(F.col("field").alias("feature"), "value")
+    shares = (marginals.select("feature", "value", "probability")
+              .join(allowed, ["feature", "value"], "left_semi"))
 
     def arr(field: str) -> Column:
         return (shares.where(F.col("feature") == field)

@@ -400,14 +400,13 @@ def _fold_rmse(train: DataFrame, estimator, k: int, categorical=trees.CATEGORICA
 
 @dataclass(frozen=True)
 class ForestSpace:
-    trees: tuple = tuple(range(200, 2001, 200))
-    depth: tuple = (10, 15, 20, 25, 30)
+    """Settings to draw from; every drawn setting is fitted as it stands."""
+
+    trees: tuple = (5, 10, 20)
+    depth: tuple = (4, 6, 8)
     min_leaf: tuple = (1, 2, 4)
     feature_share: tuple = ("all", "sqrt")
     bootstrap: tuple = (True, False)
-    # Upper bounds applied when fitting, so a search fits in a fixed budget.
-    max_trees: int = 5
-    max_depth: int = 6
 
 
 def draw_candidates(space: ForestSpace, n: int, seed: int) -> list[trees.ForestPreset]:
@@ -439,17 +438,11 @@ def random_search_job(spark: SparkSession, root: str, space: ForestSpace = Fores
     """
     folder = out or scratch_path(spark, "random-search")
     train, _ = _sides(spark, root)
-    rows, seen, fitted_of = [], {}, {}
-    for i, c in enumerate(draw_candidates(space, n, seed)):
-        fitted = replace(c, trees=min(c.trees, space.max_trees),
-                         depth=min(c.depth, space.max_depth))
-        if fitted not in seen:
-            seen[fitted] = _fold_rmse(train, trees.forest(fitted), 3)
-        fitted_of[i] = fitted
-        rows.append((i, c.trees, c.depth, c.min_leaf, c.feature_share, c.bootstrap,
-                     seen[fitted]))
+    drawn = draw_candidates(space, n, seed)
+    rows = [(i, c.trees, c.depth, c.min_leaf, c.feature_share, c.bootstrap,
+             _fold_rmse(train, trees.forest(c), 3)) for i, c in enumerate(drawn)]
     best = min(rows, key=lambda r: (r[6], r[0]))[0]
-    trees.fit_pipeline(train, trees.forest(fitted_of[best])).write().overwrite().save(
+    trees.fit_pipeline(train, trees.forest(drawn[best])).write().overwrite().save(
         f"{folder}/model")
     return record_rows(spark, [(*r, int(r[0] == best)) for r in rows], RANDOM_SEARCH_SCHEMA,
                        f"{folder}/candidates")
@@ -473,17 +466,16 @@ def repeated_holdout_score_job(spark: SparkSession, root: str, seed: int = DEFAU
 
 
 BOOST_GRID = [trees.BoostPreset(rounds=r, rate=lr, depth=d)
-              for r in (2000, 3000, 4000) for lr in (0.2, 0.3, 0.4) for d in (15, 20)]
+              for r in (5, 10) for lr in (0.2, 0.4) for d in (4, 6)]
 
 
-BOOST_GRID_SCHEMA = ("candidate int, rounds int, rate double, depth int, fitted_rounds int, "
-                     "fitted_depth int, mean_rmse double, chosen int")
+BOOST_GRID_SCHEMA = ("candidate int, rounds int, rate double, depth int, "
+                     "mean_rmse double, chosen int")
 
 
 def boosted_grid_forecast_job(spark: SparkSession, root: str, grid=None,
-                              round_cap: int = 10, depth_cap: int = 6,
                               out: str | None = None) -> DataFrame:
-    """Grid of boosted settings by three-fold RMSE; fits are capped to a fixed budget.
+    """Grid of boosted settings by three-fold RMSE, each fitted as it stands.
 
     Each candidate's mean RMSE is recorded under ``out``, the winner is refitted on
     all rows, and its prediction file is written there and returned.
@@ -491,16 +483,10 @@ def boosted_grid_forecast_job(spark: SparkSession, root: str, grid=None,
     folder = out or scratch_path(spark, "boosted-grid")
     train, score = _sides(spark, root)
     grid = grid or BOOST_GRID
-    scored, seen = [], {}
-    for i, p in enumerate(grid):
-        fitted = replace(p, rounds=min(p.rounds, round_cap), depth=min(p.depth, depth_cap))
-        if fitted not in seen:
-            seen[fitted] = _fold_rmse(train, trees.boosted(fitted), 3)
-        scored.append((seen[fitted], i, p, fitted))
-    best_i = min(scored, key=lambda t: (t[0], t[1]))[1]
-    record_rows(spark, [(i, p.rounds, p.rate, p.depth, f.rounds, f.depth, e, int(i == best_i))
-                        for e, i, p, f in scored], BOOST_GRID_SCHEMA, f"{folder}/candidates")
-    best = scored[best_i][3]
+    scored = [(_fold_rmse(train, trees.boosted(p), 3), i, p) for i, p in enumerate(grid)]
+    _, chosen, best = min(scored, key=lambda t: t[:2])
+    record_rows(spark, [(i, p.rounds, p.rate, p.depth, e, int(i == chosen))
+                        for e, i, p in scored], BOOST_GRID_SCHEMA, f"{folder}/candidates")
     pred = trees.predict(trees.fit_pipeline(train, trees.boosted(best)), score)
     return written_predictions(spark, pred, f"{folder}/predictions")
 

@@ -8,9 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from roomrate.models import quantile
 from roomrate.operators import coverage
-from roomrate.plans import collection, engineered, modeling
+from roomrate.plans import collection, engineered, ingest, modeling
 from roomrate.plans.features import base_features_training_job
+from roomrate.sources.history import BatchLedger
+from roomrate.sources.tables import Tables
 
 
 def test_splits_do_not_depend_on_partitioning(spark, medium):
@@ -192,3 +195,43 @@ def test_feature_store_round_trip_keeps_rows_and_codes(spark, small):
     vocab = {(r.column_name, r.level): r.code for r in ordinal_encode_job(spark, small).collect()}
     langs = {r.language_code for r in back.select("language_code").distinct().collect()}
     assert langs <= {c for (col, _), c in vocab.items() if col == "language"}
+
+
+def test_penalised_quantile_fit_reaches_the_minimum(spark):
+    """One feature: the best intercept for a slope is a quantile, so slopes can be tried in turn."""
+    rng = np.random.default_rng(4)
+    x = rng.integers(0, 30, 400).astype(float)
+    y = np.round(100 - 2 * x + rng.exponential(20, 400))
+
+    def objective(q, alpha, intercept, slope):
+        r = y - intercept - slope * x
+        return np.where(r >= 0, q * r, (q - 1) * r).mean() + alpha * abs(slope)
+
+    data = quantile.compress(spark.createDataFrame(
+        [(i, float(a), float(b)) for i, (a, b) in enumerate(zip(x, y))],
+        "query_id long, x double, price double"), ["x"], "price", None)
+    specs = [(0.5, 0.0), (0.5, 1.0), (0.59, 1.0), (0.3, 10.0)]
+    fits = quantile.fit_quantile_models(data, ["x"], "price",
+                                        [quantile.QuantileSpec(*spec) for spec in specs])
+    for spec, fit in zip(specs, fits):
+        least = min(objective(*spec, np.quantile(y - s * x, spec[0]), s)
+                    for s in np.linspace(-4, 1, 2001))
+        assert objective(*spec, *fit) <= least * 1.001
+
+
+def test_appended_batches_carry_their_save_time(spark, small, tmp_path):
+    t = Tables(spark, small)
+    ingest.run_reply_ingest(spark, t.replies, t.searches, str(tmp_path))
+    ledger = BatchLedger(spark, str(tmp_path))
+    for table in ("searches", "quotes"):
+        assert ledger.read(table).where("saved_at is null").isEmpty()
+
+
+def test_planned_keys_stay_in_the_service_domain(spark):
+    shares = [("city", "rome", 0.5), ("city", "atlantis", 0.5), ("date", "3", 1.0),
+              ("language", "dutch", 1.0), ("mobile", "1", 1.0)]
+    domain = [("city", "rome"), ("date", "3"), ("language", "dutch"), ("mobile", "1")]
+    weights = coverage.key_weights(
+        spark.createDataFrame(shares, "feature string, value string, probability double"),
+        spark.createDataFrame(domain, "field string, value string"))
+    assert [r.city for r in weights.collect()] == ["rome"]
