@@ -78,6 +78,12 @@ def text_features(text: bytes | None) -> np.ndarray:
     return np.append(np.sqrt(counts / (counts.sum() + PRIOR_PAIRS)), [echoes, repeats, long]).astype(np.float32)
 
 
+def _margins(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Linear scores in the precision of ``x``, so that no wider copy of the features is made."""
+    narrow = weights.astype(x.dtype)
+    return x @ narrow[:-1] + narrow[-1]
+
+
 def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior: float, rule: QualityRule) -> np.ndarray:
     """Weights (bias last) that minimise the non-negative unbiased risk with logistic loss.
 
@@ -86,15 +92,16 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
     """
     w = np.zeros(positive.shape[1] + 1)
     first, second = np.zeros_like(w), np.zeros_like(w)
-    ones = lambda x: np.hstack([x, np.ones((len(x), 1), x.dtype)])
-    p, u = ones(positive), ones(unlabelled)
+
+    def mean_slope(chance: np.ndarray, x: np.ndarray) -> np.ndarray:
+        return np.append(chance @ x, chance.sum()) / len(x)
+
     for step in range(1, rule.steps + 1):
-        narrow = w.astype(p.dtype)
-        mp, mu = p @ narrow, u @ narrow
+        mp, mu = _margins(positive, w), _margins(unlabelled, w)
         chance_p, chance_u = (1 / (1 + np.exp(-np.clip(m, -30, 30))) for m in (mp, mu))
         negative_risk = np.logaddexp(0, mu).mean() - prior * np.logaddexp(0, mp).mean()
-        negative = chance_u @ u / len(u) - prior * (chance_p @ p) / len(p)
-        gradient = -prior * ((1 - chance_p) @ p) / len(p) + negative if negative_risk >= 0 else -negative
+        negative = mean_slope(chance_u, unlabelled) - prior * mean_slope(chance_p, positive)
+        gradient = -prior * mean_slope(1 - chance_p, positive) + negative if negative_risk >= 0 else -negative
         gradient = gradient + rule.penalty * w
         first = 0.9 * first + 0.1 * gradient
         second = 0.999 * second + 0.001 * gradient**2
@@ -119,6 +126,20 @@ def held_out(id_col: str):
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def _by_role(rows: pa.Table) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Features and labels of each role, with one copy of the features in memory beside ``rows``."""
+    role = np.array(rows.column("role").to_pylist(), str)
+    label = np.array(rows.column("label").fill_null(-1).to_pylist())
+    parts = {}
+    for name in np.unique(role):
+        at = np.flatnonzero(role == name)
+        x = np.empty((len(at), FEATURES), np.float32)
+        for k, i in enumerate(at):
+            x[k] = np.frombuffer(rows.column("x")[int(i)].as_buffer(), np.float32)
+        parts[str(name)] = x, label[at]
+    return parts
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, rule: QualityRule = QualityRule(), id_col: str = "doc_id",
                 text_col: str = "text", label_col: str = "quality") -> QualityModel:
     """Fit on ``docs`` with 0/1 ``labels``; held-out rows take no part.
@@ -149,13 +170,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rule: QualityRule = QualityR
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     got = texts.join(F.broadcast(sample), "id").select("role", "label", "text").mapInArrow(
         features, "role string, label int, x binary").toArrow()
-    role = np.array(got.column("role").to_pylist())
-    label = np.array([-1 if v is None else v for v in got.column("label").to_pylist()])
-    x = np.frombuffer(b"".join(got.column("x").to_pylist()), np.float32).reshape(-1, FEATURES)
-    unlabelled = x[role == "unlabelled"] if (role == "unlabelled").any() else x[role == "labelled"]
-    weights = fit_positive_unlabelled(x[role == "positive"], unlabelled, float(prior), rule)
-    seen = role == "labelled"
-    return QualityModel(weights, *_calibrate(x[seen] @ weights[:-1] + weights[-1], label[seen]))
+    parts = _by_role(got)
+    del got
+    if "positive" not in parts:
+        return QualityModel(np.zeros(FEATURES + 1), 1.0, 0.0)
+    seen, label = parts["labelled"]
+    unlabelled = parts["unlabelled"][0] if "unlabelled" in parts else seen
+    weights = fit_positive_unlabelled(parts["positive"][0], unlabelled, float(prior), rule)
+    return QualityModel(weights, *_calibrate(_margins(seen, weights).astype(float), label))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", name: str = "score") -> DataFrame:
