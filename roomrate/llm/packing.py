@@ -162,10 +162,10 @@ def pack_documents(docs: DataFrame, content: str, id_col: str = "doc_id", text_c
     (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
      .mapInArrow(_pieces(content, room, end_id, with_ids),
                  f"id {dict(docs.dtypes)[id_col]}, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>")
-     .withColumn("width", F.ceil(F.col("length") / unit).cast("int")).write.parquet(path))
-    pieces = spark.read.parquet(path)
-    if not with_ids:
-        pieces = pieces.drop("ids")
+     .withColumn("width", F.ceil(F.col("length") / unit).cast("int"))
+     .withColumn("piece", F.monotonically_increasing_id()).write.parquet(path))
+    stored = spark.read.parquet(path)
+    pieces = stored.drop("ids") if with_ids else stored.drop("ids", "piece")
     histogram = {r.width: r.n for r in pieces.groupBy("width").agg(F.count("*").alias("n")).collect()}
     places = spark.createDataFrame(
         plan_places(histogram, room // unit),
@@ -182,9 +182,11 @@ def pack_documents(docs: DataFrame, content: str, id_col: str = "doc_id", text_c
               .withColumn("sequence_id", F.expr("sequence + (rank - first) div each"))
               .withColumn("place", F.expr("(rank - first) % each")))
     order = Window.partitionBy("sequence_id").orderBy("slot", "place").rowsBetween(Window.unboundedPreceding, 0)
-    return placed.select(
-        F.col("id").alias(id_col), "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
-        (F.sum("length").over(order) - F.col("length")).alias("offset"), *(["ids"] if with_ids else []))
+    placed = placed.withColumn("offset", F.sum("length").over(order) - F.col("length"))
+    if with_ids:  # the ids are long: they join at the end and are moved once, not with every window
+        placed = placed.join(stored.select("piece", "ids"), "piece")
+    return placed.select(F.col("id").alias(id_col), "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset",
+                         *(["ids"] if with_ids else []))
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
