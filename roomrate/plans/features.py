@@ -45,18 +45,16 @@ def first_search_per_key(searches: DataFrame) -> DataFrame:
 def attach_quotes(kept: DataFrame, quotes: DataFrame) -> DataFrame:
     """Inner-join kept searches to their distinct quotes on query_id.
 
-    The kept side is checkpointed, then broadcast when its size check passes, so
-    quotes are filtered in the scan stage and only kept quotes reach the
-    de-duplicating shuffle.
-    Otherwise both sides are hash-partitioned on query_id and the de-duplication
-    reuses that partitioning (no second shuffle).
+    Quotes of other searches are dropped first, in the scan stage when the kept side
+    passes its size check. The rest is made distinct on its four numeric columns
+    alone, so it needs neither a sort nor the searches' text columns, which join last.
     """
-    q = quotes.select("query_id", "hotel_id", "price", "stock")
     # kept searches are written once to the checkpoint folder: the size check and
-    # the join then read that small table instead of re-running the search plan
-    kept = kept.checkpoint()
-    return q.join(broadcast_if_small(kept), "query_id", "inner").dropDuplicates(
-        ["query_id", "hotel_id", "price", "stock"])
+    # the joins then read that small table instead of re-running the search plan
+    kept = broadcast_if_small(kept.checkpoint())
+    own = (quotes.select("query_id", "hotel_id", "price", "stock")
+           .join(kept.select("query_id"), "query_id", "left_semi").distinct())
+    return own.join(kept, "query_id", "inner")
 
 
 def training_table(searches: DataFrame, quotes: DataFrame, hotels: DataFrame) -> DataFrame:

@@ -90,3 +90,15 @@ def test_grid_search_saves_the_refitted_choice(spark, small, tmp_path):
     assert scores.where("chosen = 1").count() == 1
     coef = spark.read.parquet(os.path.join(folder, "model"))
     assert coef.count() == 3
+
+
+def test_ingested_batches_join_the_history_once(spark, small, tmp_path):
+    root, ingested = small, str(tmp_path / "ingest")
+    added = ingest.ingest_replies_job(spark, root, ingested).select("query_id").distinct()
+    before = ingest.load_history_job(spark, root)
+    first = ingest.load_history_job(spark, root, ingested=ingested)
+    again = ingest.load_history_job(spark, root, ingested=ingested)
+    new = first.join(added, "query_id", "left_semi")
+    assert new.count() > 0 and first.count() == before.count() + new.count() == again.count()
+    per_search = first.select("query_id", "search_saved_at").distinct().groupBy("query_id").count()
+    assert per_search.where("count > 1").count() == 0
