@@ -15,7 +15,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomrate.models.trees import CATEGORICAL, NUMERIC, feature_stages, tree
+from roomrate.models.trees import CATEGORICAL, NUMERIC, feature_stages, fit_assembled, tree
 
 
 def tree_predictions(rows: DataFrame, trees: list, weights: list[float], out: str,
@@ -91,7 +91,7 @@ def fit_rounds(rows: DataFrame, rounds: int = 50, depth: int = 6, label: str = "
             .withColumn("_w", F.lit(1.0))).checkpoint()
     trees, weights = [], []
     for r in range(rounds):
-        model = tree(depth=depth, weight="_w", label="_y", prediction="_pred").fit(data)
+        model = fit_assembled(tree(depth=depth, weight="_w", label="_y", prediction="_pred"), data)
         scored = model.transform(data).withColumn("_err", F.abs(F.col("_y") - F.col("_pred")))
         # one pass: the largest error, and the weighted error sum that gives the
         # weighted mean of the linear loss err / largest error

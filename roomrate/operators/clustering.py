@@ -9,6 +9,8 @@ expression, so scoring rows never leave their partitions.
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -94,6 +96,8 @@ def fit_kmeans(df: DataFrame, exprs: list[Column], k: int = 5, starts: int = 50,
             centres = new
             if moved == 0:
                 break
+        else:
+            warnings.warn(f"centres still move by {moved:.3g} after {max_rounds} rounds")
         sums, counts, cost = _lloyd_round(vectors, centres)
     finally:
         vectors.unpersist()

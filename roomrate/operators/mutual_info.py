@@ -7,7 +7,7 @@ over an unpivoted (feature, x, y) table, so the work is one pass plus small join
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomrate.operators.joins import broadcast_if_small
@@ -37,6 +37,25 @@ def _bins_of_histogram(hist: DataFrame, label: str, bins: int, out: str) -> Data
                         .cast("int").alias(out))
 
 
+def bin_values(df: DataFrame, columns: list[str], bins: int = 10) -> DataFrame:
+    """``df`` with each numeric column replaced by its bin, cut at approximate quantiles.
+
+    A column of real numbers must be binned before it is scored: taken as they are, nearly
+    all its values differ, and each would seem to tell the label. NULL stays NULL.
+    """
+    if not columns:
+        return df
+    shares = [k / bins for k in range(1, bins)]
+    cuts = df.agg(*[F.percentile_approx(c, shares, 1000).alias(c) for c in columns]).first()
+
+    def place(c: str) -> Column:
+        above = F.when(F.col(c).isNotNull(), F.lit(0))
+        for cut in cuts[c] or []:
+            above = above + (F.col(c) > F.lit(cut)).cast("int")
+        return above
+    return df.withColumns({c: place(c) for c in columns})
+
+
 def mutual_information(df: DataFrame, features: list[str], label: str,
                        bins: int = 10) -> DataFrame:
     """(feature, mi): mutual information in nats of each feature with the binned label.
@@ -73,8 +92,8 @@ def ranked(scores: DataFrame) -> DataFrame:
     return scores.select("feature", "mi", r.cast("int").alias("rank"))
 
 
-def keep_informative(scores: DataFrame, threshold: float) -> DataFrame:
-    """(feature, mi, kept): kept = 1 when mi reaches the threshold."""
+def keep_informative(scores: DataFrame, threshold: float | Column) -> DataFrame:
+    """(feature, mi, kept): kept = 1 when mi reaches the threshold (a number, or one per feature)."""
     return scores.select("feature", "mi", (F.col("mi") >= threshold).cast("int").alias("kept"))
 
 

@@ -16,7 +16,7 @@ from roomrate.functions.scalars import product
 from roomrate.operators import clustering, encoders
 from roomrate.operators.filters import category_levels, zscore_filter
 from roomrate.operators.joins import broadcast_if_small
-from roomrate.operators.mutual_info import drop_uninformative, keep_informative, \
+from roomrate.operators.mutual_info import bin_values, drop_uninformative, keep_informative, \
     mutual_information
 from roomrate.operators.profile import group_median, group_zscore
 from roomrate.plans.features import (BASE_TRAINING_COLUMNS, base_features_scoring,
@@ -124,40 +124,47 @@ def pca_loadings_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def engineered_features(train: DataFrame, score: DataFrame, threshold: float = 0.01,
-                        trim_outliers: bool = False, components: bool = True
-                        ) -> tuple[DataFrame, DataFrame]:
+                        trim_outliers: bool = False, components: bool = True,
+                        component_threshold: float = 1.0) -> tuple[DataFrame, DataFrame]:
     """Flagship features plus day x stock, cluster and components, pruned by mutual information.
 
     Each addition is fitted on the training side and applied to both sides; the
-    same uninformative columns are dropped from both. ``trim_outliers`` removes
-    training rows outside one deviation of price, day and stock (training only).
+    same uninformative columns are dropped from both; components must reach a limit of
+    their own. Hotels are described by their attributes, so ``hotel_id`` is left out. Every
+    row is kept: one without a stock takes the median training stock for its cluster and
+    components. ``trim_outliers`` removes training rows outside one deviation of price,
+    day and stock (training only).
     """
     # the training rows feed three fits; they are written once to the checkpoint
     # folder, and the cluster and component fits (independent) run side by side
-    train = train.where(F.col("stock").isNotNull()).checkpoint()
-    score = score.where(F.col("stock").isNotNull())
+    train, score = train.drop("hotel_id").checkpoint(), score.drop("hotel_id")
+    typical = train.agg(F.percentile_approx("stock", 0.5)).first()[0]
     with ThreadPoolExecutor(max_workers=2) as pool:
         clusters = pool.submit(fit_clusters, train)
         fitted = pool.submit(fit_components, train) if components else None
         c_exprs, centres = clusters.result()
         pca = fitted.result() if fitted is not None else None
-    k = len(centres)
-    dist_cols = [d.alias(f"_d{i}") for i, d in enumerate(clustering.distance_exprs(c_exprs,
-                                                                                    centres))]
-    cluster = clustering.nearest_expr([F.col(f"_d{i}") for i in range(k)])
-    train = train.select("*", *dist_cols).withColumn("cluster", cluster).drop(
-        *[f"_d{i}" for i in range(k)])
-    score = score.select("*", *dist_cols).withColumn("cluster", cluster).drop(
-        *[f"_d{i}" for i in range(k)])
-    added = [product("lead_days", "stock").alias("date_mul_stock")]
+    distances = {f"_d{i}": d for i, d in enumerate(clustering.distance_exprs(c_exprs, centres))}
+    scores = {}
     if pca is not None:
         p_exprs, _, mean, _, vecs = pca
-        added += [s.alias(f"PC{i + 1}") for i, s in
-                  enumerate(clustering.score_exprs(p_exprs, mean, vecs))]
-    train = train.select("*", *added)
-    score = score.select("*", *added)
+        scores = {f"PC{i + 1}": s for i, s in
+                  enumerate(clustering.score_exprs(p_exprs, mean, vecs))}
+
+    def extended(rows: DataFrame) -> DataFrame:
+        full = rows.withColumn("_stock", F.col("stock")).withColumn(
+            "stock", F.coalesce("stock", F.lit(typical)))
+        full = full.withColumns(distances | scores).withColumn(
+            "cluster", clustering.nearest_expr([F.col(d) for d in distances]))
+        return full.withColumn("stock", F.col("_stock")).drop("_stock", *distances).withColumn(
+            "date_mul_stock", product("lead_days", "stock"))
+
+    train, score = extended(train), extended(score)
     features = [c for c in train.columns if c not in ("query_id", "avatar_id", "price")]
-    decisions = keep_informative(mutual_information(train, features, "price"), threshold)
+    real = [c for c, kind in train.dtypes if c in features and kind in ("double", "float")]
+    limit = F.when(F.col("feature").isin(list(scores)), component_threshold).otherwise(threshold)
+    decisions = keep_informative(
+        mutual_information(bin_values(train, real), features, "price"), limit)
     train, score = drop_uninformative([train, score], decisions)
     if trim_outliers:
         train = zscore_filter(train, ["price", "lead_days", "stock"])
@@ -193,20 +200,18 @@ def grouped_features(train: DataFrame, score: DataFrame) -> tuple[DataFrame, Dat
     return engineered_features(add(train), add(score))
 
 
-def grouped_features_job(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    train, _ = grouped_features(base_features_training(t.searches, t.quotes, t.hotels),
-                                base_features_scoring(t.scoring, t.hotels))
-    return train
+def grouped_features_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Save both sides under ``out`` for later fits; the stored training side is returned.
 
-
-def save_grouped_features(spark: SparkSession, root: str, out: str) -> None:
-    """Write both engineered sides for later fits."""
+    ``out`` defaults to a fresh folder under the checkpoint folder.
+    """
+    folder = out or scratch_path(spark, "grouped-features")
     t = Tables(spark, root)
     train, score = grouped_features(base_features_training(t.searches, t.quotes, t.hotels),
                                     base_features_scoring(t.scoring, t.hotels))
-    train.write.mode("overwrite").parquet(f"{out}/training")
-    score.write.mode("overwrite").parquet(f"{out}/scoring")
+    train.write.mode("overwrite").parquet(f"{folder}/training")
+    score.write.mode("overwrite").parquet(f"{folder}/scoring")
+    return spark.read.parquet(f"{folder}/training")
 
 
 # ------------------------------------------------------------------ feature store

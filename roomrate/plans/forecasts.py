@@ -50,10 +50,22 @@ def _sides(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return train, score
 
 
-def _filled(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Numeric inputs of the linear members with a missing stock as -1."""
-    return df.select("*", *[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(f"_l_{c}")
-                            for c in cols])
+def _filled(df: DataFrame, cols: list[str], scales: dict | None = None) -> DataFrame:
+    """Numeric inputs of the linear members with a missing stock as -1.
+
+    With ``scales`` (centre and width per column) they are centred and divided by the width.
+    """
+    def value(c: str):
+        centre, width = (scales or {}).get(c, (0.0, 1.0))
+        return (F.coalesce(F.col(c).cast("double"), F.lit(-1.0)) - F.lit(centre)) / F.lit(width)
+    return df.select("*", *[value(c).alias(f"_l_{c}") for c in cols])
+
+
+def robust_scales(train: DataFrame, cols: list[str]) -> dict[str, tuple[float, float]]:
+    """Median and interquartile range of each training column; a range of 0 counts as 1."""
+    row = encoders.fit_quartiles(train, cols, approx_accuracy=10_000).first()
+    quartiles = {c: row[f"{c}_q"] or (0.0, 0.0, 0.0) for c in cols}
+    return {c: (float(mid), float(high - low) or 1.0) for c, (low, mid, high) in quartiles.items()}
 
 
 def random_forest_fit_job(spark: SparkSession, root: str,
@@ -204,8 +216,9 @@ def _fit_members(assembled: DataFrame, spec: StackSpec, fold_filter=None) -> dic
         "linear": {"m_linear": linear.fit_ridge(stats, 0.0),
                    "m_ridge": linear.fit_ridge(stats, spec.ridge_alpha),
                    "m_lasso": linear.fit_elastic_net(stats, spec.lasso_alpha, 1.0)},
-        "trees": {"m_boost": trees.boosted(spec.boost).fit(rows),
-                  "m_extra": trees.extra_trees(spec.extra_trees, depth=8).fit(rows)}}
+        "trees": {"m_boost": trees.fit_assembled(trees.boosted(spec.boost), rows),
+                  "m_extra": trees.fit_assembled(trees.extra_trees(spec.extra_trees, depth=8),
+                                                 rows)}}
     if spec.adaboost_rounds > 0:
         members["ada"] = fit_rounds(rows, spec.adaboost_rounds, spec.adaboost_depth)
     return members
@@ -236,7 +249,7 @@ def fit_stack(train: DataFrame, spec: StackSpec = StackSpec()) -> StackModel:
             oof = oof.unionByName(part)
         final_est = trees.forest(trees.ForestPreset(trees=spec.final_trees, depth=8))
         final_est.setFeaturesCol("stack_features")
-        final = final_est.fit(_stack_assembler(spec).transform(oof))
+        final = trees.fit_assembled(final_est, _stack_assembler(spec).transform(oof))
         members = _fit_members(assembled, spec)
     finally:
         assembled.unpersist()
@@ -257,11 +270,16 @@ BLEND_WEIGHTS = {"elastic_net": 0.1, "lasso": 0.05, "ridge": 0.05, "boost_a": 0.
 def blend_members(train: DataFrame, score: DataFrame, presets=(QUICK_A, QUICK_B, QUICK_C),
                   stack: StackSpec = StackSpec(), linear_params: dict | None = None
                   ) -> DataFrame:
-    """One row per scoring row with every member's prediction as a column."""
+    """One row per scoring row with every member's prediction as a column.
+
+    Inputs of the linear members are scaled by training quartiles, so their penalties
+    weigh all inputs alike.
+    """
+    scales = robust_scales(train, LINEAR_INPUTS)
     lp = linear_params or {"elastic_net": (0.1, 0.9), "lasso": (0.1, 1.0), "ridge": 10.0}
     names = [f"_l_{c}" for c in LINEAR_INPUTS]
-    stats = linear.total(linear.gram_stats(_filled(train, LINEAR_INPUTS), names, "price"))
-    out = _filled(score, LINEAR_INPUTS)
+    stats = linear.total(linear.gram_stats(_filled(train, LINEAR_INPUTS, scales), names, "price"))
+    out = _filled(score, LINEAR_INPUTS, scales)
     out = out.withColumn("elastic_net", linear.predict_expr(
         names, linear.fit_elastic_net(stats, *lp["elastic_net"])))
     out = out.withColumn("lasso", linear.predict_expr(
@@ -344,7 +362,7 @@ def weighted_blend_forecast_job(spark: SparkSession, root: str, out: str | None
     folder = out or scratch_path(spark, "weighted-blend")
     train, score = _sides(spark, root)
     names = [f"_l_{c}" for c in LINEAR_INPUTS]
-    filled = _filled(train, LINEAR_INPUTS)
+    filled = _filled(train, LINEAR_INPUTS, robust_scales(train, LINEAR_INPUTS))
     stats = linear.gram_stats(filled, names, "price", F.col("query_id") % 10)
 
     def cv(fit):
@@ -531,17 +549,27 @@ def stacked_search_forecast_job(spark: SparkSession, root: str, draws: int = 10,
     return fit_stack(train, spec).predict(score)
 
 
-def engineered_boosted_forecast_job(spark: SparkSession, root: str,
-                                    preset: trees.BoostPreset = QUICK_A) -> DataFrame:
-    """Boosted trees on engineered features (product, cluster, components, pruning)."""
+ENGINEERED_GRID = [trees.BoostPreset(rounds=20, rate=0.3, depth=d) for d in (4, 6)]
+
+
+def engineered_boosted_forecast_job(spark: SparkSession, root: str, grid=None) -> DataFrame:
+    """Boosted trees on engineered features (product, cluster, components, pruning).
+
+    The setting with the lowest three-fold RMSE of ``grid`` is refitted on all rows.
+    """
     from roomrate.plans.engineered import engineered_features
 
     t = Tables(spark, root)
     train, score = engineered_features(base_features_training(t.searches, t.quotes, t.hotels),
                                        base_features_scoring(t.scoring, t.hotels))
     train = train.persist()
-    cats = [c for c in trees.CATEGORICAL if c in train.columns]
-    nums = [c for c in train.columns if c not in cats and c not in
-            ("query_id", "avatar_id", "price", "row_id")]
-    model = trees.fit_pipeline(train, trees.boosted(preset), cats, nums)
+    try:
+        cats = [c for c in trees.CATEGORICAL if c in train.columns]
+        nums = [c for c in train.columns if c not in cats and c not in
+                ("query_id", "avatar_id", "price", "row_id")]
+        best = min(grid or ENGINEERED_GRID,
+                   key=lambda p: _fold_rmse(train, trees.boosted(p), 3, cats, nums))
+        model = trees.fit_pipeline(train, trees.boosted(best), cats, nums)
+    finally:
+        train.unpersist()
     return trees.predict(model, score)
