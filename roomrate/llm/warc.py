@@ -34,11 +34,13 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 def train_dictionary(pages: DataFrame) -> bytes:
     """A dictionary from up to ``SAMPLE_ROWS`` payloads chosen by hash, each read up to ``SAMPLE_BYTES``.
 
+    Ids are drawn first, so that only the payloads drawn leave their tasks.
     Empty when the sample is too small to learn from; records are then compressed without one.
     """
-    rows = (pages.select(F.col("id"), F.substring("payload", 1, SAMPLE_BYTES).alias("payload"))
-            .where("length(payload) > 0").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("payload").collect())
-    samples = [record_head(str(k), "", "response", "", len(r.payload), None) + bytes(r.payload) for k, r in enumerate(rows)]
+    chosen = pages.where("size > 0 and id is not null").select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS)
+    rows = (pages.where("size > 0").join(F.broadcast(chosen), "id").select("id", F.substring("payload", 1, SAMPLE_BYTES).alias("payload"))
+            .dropDuplicates(["id"]).collect())
+    samples = [record_head(str(r.id), "", "response", "", len(r.payload), None) + bytes(r.payload) for r in sorted(rows, key=lambda r: r.id)]
     try:
         return zstandard.train_dictionary(DICTIONARY_SIZE, samples).as_bytes()
     except zstandard.ZstdError:
