@@ -21,6 +21,8 @@ from roomrate.llm.vectors import usable
 
 BLOCK_ROWS = 4096
 PROBED_AT_ONCE = 8
+#: Pairs of blocks are dealt over up to this many tasks.
+MOST_TASKS = 10_000
 
 
 class Block:
@@ -83,13 +85,18 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int, block_rows: int
     size, n_vectors, n_queries = both.agg(F.max("n"), F.sum("a"), F.sum("q")).first()
     parts = [max(1, -(-(n or 0) // block_rows)) for n in (n_vectors, n_queries)]
 
-    def blocks(rows: DataFrame, count: int, name: str) -> DataFrame:
+    tasks = min(4 * parts[0] * parts[1], MOST_TASKS)
+
+    def blocks(rows: DataFrame, count: int, others: int, name: str, cell: str) -> DataFrame:
+        """Blocks of ``rows``, each once for every block of the other table, dealt by the pair's number."""
         full = F.concat("v", F.array_repeat(F.lit(0).cast("long"), F.lit(size or 0) - F.size("v")))
-        return (rows.select("id", full.alias("v")).groupBy(F.pmod(F.xxhash64("id", "v"), F.lit(count)).alias(f"{name}_block"))
-                .agg(F.collect_list(F.struct("id", "v")).alias(name)))
+        return (rows.select("id", full.alias("v")).groupBy(F.pmod(F.xxhash64("id", "v"), F.lit(count)).alias("own"))
+                .agg(F.collect_list(F.struct("id", "v")).alias(name))
+                .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
+                .select(F.expr(cell).cast("long").alias("cell"), name).repartition(tasks, "cell"))
 
-    pairs = (blocks(vectors, parts[0], "rows").withColumn("queries_block", F.explode(F.sequence(F.lit(0), F.lit(parts[1] - 1))))
-             .join(blocks(queries, parts[1], "queries"), "queries_block"))
+    pairs = (blocks(vectors, parts[0], parts[1], "rows", f"own * {parts[1]} + other")
+             .join(blocks(queries, parts[1], parts[0], "queries", f"other * {parts[1]}L + own"), "cell"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         floors: dict[int, float] = {}
