@@ -1,10 +1,11 @@
 """Personal data in texts, by fixed forms and by contexts learned from them.
 
 Mail addresses, network addresses, card numbers and phone numbers have fixed forms.
-What stands after a label ("mail:", "card no =") often has none, so labels are learned:
-finds of fixed form are the seeds, the labels before them are patterns, and labels
-and labelled values are scored against each other in a few rounds. Values with
-digits or an at sign after trusted labels are reported as further finds.
+What stands after a label ("mail:", "card no =") or a phrase ("call me on") often has
+none, so these contexts are learned: finds of fixed form are the seeds, the one to three
+words before them are patterns, and patterns and the values after them are scored against
+each other in a few rounds. Values with digits or an at sign after trusted patterns are
+reported as further finds.
 
 Only DataFrame functions are used. Positions count characters from 0, ends exclusive.
 """
@@ -12,6 +13,8 @@ Only DataFrame functions are used. Positions count characters from 0, ends exclu
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,15 +33,26 @@ FORMS = {
 #: Cheap signs that a text can hold a kind at all.
 SIGNS = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){13}", "phone": r"\+[0-9]"}
 BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-#: The word before a label's mark, the mark, and the value that follows.
-LABELLED = r"(?<![A-Za-z])([A-Za-z]{2,20}+) ?[:=#] ?([^\s,;]{4,80})"
-LABEL_SIGN = r"[A-Za-z] ?[:=#]"
+#: Where a value can begin, and what shows that a number goes on as a word.
+EDGE = r"(?<![^\s,;:=#(<\[\"'])"
+GOES_ON = r"(?![.:/_@-]*+[\p{L}_@])"
+#: Values: numbers with spaces, brackets, dots and hyphens inside; whatever follows a mark; words with a digit or an at sign.
+VALUE = (rf"{EDGE}(?=[ ().+0-9-]{{6}})\+?+(?:\([0-9]++\)|[0-9]++{GOES_ON})(?:[ ().-]++[0-9]++{GOES_ON})*+{GOES_ON}"
+         r"|(?<=\p{L} ?[:=#] ?)[^\s,;]{3,}[^\s,;.!?)\]>\"']"
+         rf"|{EDGE}(?=[^\s,;:=#(<\[\"'0-9@]*+[0-9@])[^\s,;:=#(<\[\"']{{5,}}[^\s,;:=#(<\[\"'.!?)\]>](?![:=#])")
+VALUE_SIGN = r"[0-9@]|\p{L} ?[:=#]"
+#: Up to three words right before a value, and the mark of a label. They fit into the last ``REACH`` characters.
+CONTEXT = r"(?<!\p{L})(?:\p{L}{1,20}+\s){0,2}\p{L}{1,20}+(?: ?[:=#])?\s?[(<\[\"']?$"
+REACH = 80
+#: The form of values that stand after a phrase without a mark.
+SHAPES = {"email": r"\p{L}|@", "ip": r"^[0-9]+(?:\.[0-9]+){3}$", "card": r"^(?:[^0-9]*[0-9]){12,19}[^0-9]*$",
+          "phone": r"^(?=[^\p{L}@]*$)(?:[^0-9]*[0-9]){7,15}[^0-9]*$"}
 SPAN = "array<struct<start:int,end:int,kind:string,value:string>>"
 
 
 @dataclass(frozen=True)
 class ContextRule:
-    """When a label is trusted: enough different seeds after it, and a high share of all its values."""
+    """When a pattern is trusted: enough different seeds after it, and a high share of all its values."""
 
     seeds: int = 3
     share: float = 0.6
@@ -56,18 +70,19 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _places(text: Column, form: str, sign: str, kind: Column | str, valid) -> Column:
+def _places(text: Column, form: str, sign: str, kind, valid) -> Column:
     """Valid matches of a form, left to right without overlap.
 
-    The text between matches and the matches themselves give the positions.
+    The text between matches and the matches themselves give the positions. ``kind`` is
+    a name, or a function of the text between a match and the one before.
     """
     pairs = F.arrays_zip(F.split(text, form, -1).alias("gap"), F.regexp_extract_all(text, F.lit(form), F.lit(0)).alias("hit"))
-    name = F.lit(kind) if isinstance(kind, str) else kind
     empty = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
 
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.coalesce(F.length(pair["hit"]), F.lit(0))
+        name = F.lit(kind) if isinstance(kind, str) else kind(pair["gap"])
         span = F.struct(start.alias("start"), end.alias("end"), name.alias("kind"), pair["hit"].alias("value"))
         found = F.when(pair["hit"].isNotNull() & valid(pair["hit"]), F.concat(state["found"], F.array(span))).otherwise(state["found"])
         return F.struct(end.alias("at"), found.alias("found"))
@@ -76,15 +91,30 @@ def _places(text: Column, form: str, sign: str, kind: Column | str, valid) -> Co
 
 
 def _with_forms(docs: DataFrame, text_col: str) -> DataFrame:
-    """``docs`` with finds of fixed form per kind, and labelled values."""
+    """``docs`` with finds of fixed form per kind, and values with the words before them as their kind."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     for kind in KINDS:
         docs = docs.withColumn(f"_{kind}", _places(text, FORMS[kind], SIGNS[kind], kind, lambda v, k=kind: _valid(k, v)))
-    return docs.withColumn("_labelled", _places(text, LABELLED, LABEL_SIGN, "label", lambda v: F.lit(True)))
+    before = lambda gap: F.lower(F.regexp_extract(F.right(gap, F.lit(REACH)), CONTEXT, 0))
+    values = _places(text, VALUE, VALUE_SIGN, before, lambda v: F.lit(True))
+    return docs.withColumn("_labelled", F.filter(values, lambda v: v["kind"] != ""))
+
+
+def _patterns(context: Column) -> Column:
+    """The last one, two and three words of a context; those of a label end in a colon."""
+    words = F.regexp_extract_all(context, F.lit(r"\p{L}+"), F.lit(0))
+    mark = F.when(context.rlike("[:=#]"), ":").otherwise("")
+    return F.transform(F.sequence(F.lit(1), F.size(words)), lambda n: F.concat(F.array_join(F.slice(words, -n, n), " "), mark))
+
+
+def _fits(label: str, kind: str, value: str) -> Column:
+    """Whether a value can be of a kind: any after a label, those of its shape after a phrase."""
+    shaped = [(F.col(kind) == name) & F.col(value).rlike(shape) for name, shape in SHAPES.items()]
+    return F.col(label).endswith(":") | reduce(or_, shaped)
 
 
 def learn_contexts(values: DataFrame, rule: ContextRule = ContextRule()) -> DataFrame:
-    """(label, kind) of trusted labels from ``values`` (label, value, kind or null).
+    """(label, kind) of trusted patterns from ``values`` (label, value, kind or null).
 
     Each round scores labels by the share of their different values whose kind is
     known, then passes the kind on to identifier-like values of the trusted labels, which
@@ -104,7 +134,7 @@ def learn_contexts(values: DataFrame, rule: ContextRule = ContextRule()) -> Data
         if (size := trusted.count()) == count:
             break
         count = size
-        passed = graph.where("identifier").join(trusted, "label").select("value", F.coalesce("kind", "found").alias("known"))
+        passed = graph.where("identifier").join(trusted, "label").where(_fits("label", "found", "value")).select("value", F.coalesce("kind", "found").alias("known"))
         known = known.union(passed).groupBy("value").agg(F.max("known").alias("known"))
     return trusted.select("label", F.col("found").alias("kind"))
 
@@ -123,21 +153,18 @@ def find_private(docs: DataFrame, text_col: str = "text", rule: ContextRule = Co
     (kept if keep_text else kept.drop(text_col)).write.parquet(at)
     rows = spark.read.parquet(at)
 
-    label = F.lower(F.regexp_extract("l.value", LABELLED, 1))
-    value = F.regexp_extract("l.value", LABELLED, 2)
     forms = F.concat(*(f"_{kind}" for kind in KINDS))
-    start = F.col("l.end") - F.length("value")
     covering = F.filter("forms", lambda f: (f["start"] < F.col("end")) & (f["end"] > F.col("start")))
     values = (rows.where(F.size("_labelled") > 0).select("_row", forms.alias("forms"), F.explode("_labelled").alias("l"))
-              .withColumn("label", label).withColumn("value", value)
-              .select("_row", "forms", "label", "value", start.alias("start"), F.col("l.end").alias("end"))
+              .select("_row", "forms", F.explode(_patterns(F.col("l.kind"))).alias("label"), "l.value", "l.start", "l.end")
               .select("_row", "label", "value", "start", "end", F.get(covering, F.lit(0))["kind"].alias("kind"),
                       (F.col("value").rlike("[0-9@]") & (F.length("value") >= 6)).alias("identifier")))
     values_at = scratch_path(spark, "private-values")
     values.write.parquet(values_at)
     values = spark.read.parquet(values_at)
     trusted = learn_contexts(values, rule)
-    further = (values.where("kind is null and identifier").drop("kind").join(trusted, "label")
+    further = (values.where("kind is null and identifier").drop("kind").join(trusted, "label").where(_fits("label", "kind", "value"))
+               .groupBy("_row", "start", "end", "value").agg(F.max_by("kind", F.struct(F.length("label"), "kind")).alias("kind"))
                .groupBy("_row").agg(F.collect_list(F.struct("start", "end", "kind", "value")).alias("_further")))
 
     def ordered(spans: Column) -> Column:

@@ -141,6 +141,20 @@ def test_private_data_of_fixed_form_and_by_context(spark):
     assert re.fullmatch(r"\[PHONE\] é \[CARD\] or 4111 1111 1111 1112", masked[2].text)
 
 
+def test_contexts_of_numbers_phrases_and_long_values(spark):
+    """All addresses and numbers are made up."""
+    seeds = [f"phone: +1 (415) 555-26{k}" for k in range(10, 15)] + [f"just call me on +1 415 555 37{k} today" for k in range(10, 15)]
+    seeds += [f"card: {n}" for n in ("4111 1111 1111 1111", "5500 0000 0000 0004", "3400 0000 0000 009", "6011 0000 0000 0004")]
+    seeds += [f"mail: user{k}@mail.org" for k in range(5)]
+    cases = {"phone: 020 7946 0123.": ("phone", "020 7946 0123"), "Call me on (020) 7946-0199, please": ("phone", "(020) 7946-0199"),
+             "card: 4111 1111 1111 1112": ("card", "4111 1111 1111 1112"), "mail: " + "u7" * 90 + " end": ("email", "u7" * 90),
+             "call me on 24 May 2024": None, "order 020 7946 0123": None}
+    texts = seeds + list(cases)
+    found = by_id(private.find_private(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    for k, want in enumerate(cases.values(), len(seeds)):
+        assert [(s.kind, texts[k][s.start:s.end]) for s in found[k].spans] == ([want] if want else [])
+
+
 def test_quality_is_learned_for_unseen_rows(spark):
     draw = random.Random(5)
     word = lambda: "".join(draw.choices("aeinrst", k=draw.randint(2, 8)))
