@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 from roomrate.llm.near_text import near_text_groups
 from roomrate.llm.packing import pack_documents
 from roomrate.llm.private import mask_private
-from roomrate.llm.quality import QualityRule, fit_quality, score_quality
+from roomrate.llm.quality import fit_quality, keep_clean, rejection_limits
 from roomrate.llm.repeats import remove_repeats
 from roomrate.llm.tokens import tokenizer_file
 from roomrate.session import scratch_path, ship_package
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose quality score reaches the threshold."""
-    rule = QualityRule()
-    model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), rule)
-    return score_quality(docs, model, name="_score").where(F.col("_score") >= rule.threshold).drop("_score")
+    """Documents whose quality score reaches the limit for texts of their length."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    model = fit_quality(docs, labels)
+    return keep_clean(docs, model, rejection_limits(docs, labels, model))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

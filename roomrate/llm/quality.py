@@ -26,6 +26,8 @@ FEATURES = CLASSES * CLASSES + 3
 #: Character pairs by which shares are shrunk, so that a short text says little.
 PRIOR_PAIRS = 200
 PIECE = 4_000_000
+#: Upper ends, in bytes, of the lengths that have a rejection limit of their own; longer texts share one.
+LENGTHS = (25, 50, 100, 200, 400, 1_000)
 
 
 def _byte_class(b: int) -> int:
@@ -48,6 +50,10 @@ class QualityRule:
     rate: float = 0.05
     penalty: float = 1e-3
     threshold: float = 0.7
+    #: Share of the labelled clean texts of a length that rejection may lose.
+    lost: float = 0.005
+    #: With so many labelled clean texts of a length, the odds of its limit are halved; with more they are lowered less.
+    doubt: int = 200
 
 
 @dataclass(frozen=True)
@@ -172,6 +178,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rule: QualityRule = QualityR
         features, "role string, label int, x binary").toArrow()
     parts = _by_role(got)
     del got
+    pa.default_memory_pool().release_unused()
     if "positive" not in parts:
         return QualityModel(np.zeros(FEATURES + 1), 1.0, 0.0)
     seen, label = parts["labelled"]
@@ -191,6 +198,40 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
     return docs.select(*fields, score(F.col(text_col).cast("binary")).alias(name))
 
 
+def _length_band(text_col: str):
+    size = F.coalesce(F.octet_length(text_col), F.lit(0))
+    return sum(((size > end).cast("int") for end in LENGTHS), F.lit(0))
+
+
+def rejection_limits(docs: DataFrame, labels: DataFrame, model: QualityModel, rule: QualityRule = QualityRule(),
+                     id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> list[float]:
+    """Scores below which texts are rejected, one for each band of ``LENGTHS`` and one for longer texts.
+
+    Short texts say little, so clean ones can score low. Each limit keeps the labelled clean
+    texts of its length that are not held out, but for the share ``rule.lost``, and is lowered
+    further where few are labelled. None is above ``rule.threshold`` or above the limit of
+    longer texts.
+    """
+    scored = score_quality(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), _length_band(text_col).alias("band")), model)
+    clean = labels.where(F.col(label_col) == 1).select(F.col(id_col).alias("id")).where(~held_out("id")).distinct()
+    found = (scored.select("id", "band", "score").join(clean, "id").groupBy("band")
+             .agg(F.percentile_approx("score", rule.lost, 10_000), F.count("*")).collect())
+    lowest = {}
+    for band, score, count in found:
+        trust = count / (count + rule.doubt)
+        lowest[band] = score * trust / (score * trust + 1 - score)
+    limits = [rule.threshold]
+    for band in range(len(LENGTHS), -1, -1):
+        limits.append(min(limits[-1], lowest.get(band, limits[-1])))
+    return limits[:0:-1]
+
+
+def keep_clean(docs: DataFrame, model: QualityModel, limits: list[float], text_col: str = "text") -> DataFrame:
+    """``docs`` whose score reaches the limit of their length."""
+    limit = F.element_at(F.array(*map(F.lit, limits)), _length_band(text_col) + 1)
+    return score_quality(docs, model, text_col, "_score").where(F.col("_score") >= limit).drop("_score")
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality of all ``documents``, learned from the rows of ``labels`` that are not held out."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")

@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from roomrate.llm import bpe, licenses, near_text, packing, private, quality, repeats
 from roomrate.llm.tokens import load_tokenizer, tokenizer_file
 
@@ -173,6 +174,18 @@ def test_quality_is_learned_for_unseen_rows(spark):
     assert all(0 <= r.score <= 1 for r in scored.values())
 
 
+def test_short_clean_texts_are_kept(spark, tmp_path, monkeypatch):
+    """The model made up here knows clean text by its pairs of a, of which short texts have few."""
+    weights = np.zeros(quality.FEATURES + 1)
+    weights[0], weights[-1] = 10, -5
+    monkeypatch.setattr(corpus_pipeline, "fit_quality", lambda *_: quality.QualityModel(weights, 1.0, 0.0))
+    texts = ["aaaa", "a" * 500, "b" * 500] * 40
+    spark.createDataFrame([(k, int("a" in t)) for k, t in enumerate(texts)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = Counter(r.text for r in corpus_pipeline.keep_good_text(spark, docs, str(tmp_path)).collect())
+    assert kept == {"aaaa": 40, "a" * 500: 40}
+
+
 def test_empty_tables_give_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int")
