@@ -57,7 +57,7 @@ class _Notice:
                 at = text.find(part, at + 1)
         done = 0
         for start, end in sorted(windows):
-            if start >= done and (m := self.pattern.search(text, start, min(end, len(text)))):
+            if end > done and (m := self.pattern.search(text, max(start, done), min(end, len(text)))):
                 yield m.start(), m.end(), sum(m.fuzzy_counts)
                 done = m.end()
 

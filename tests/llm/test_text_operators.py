@@ -126,6 +126,12 @@ def test_license_names_and_notices_with_errors(spark):
     assert found[4].labels == "apache"
 
 
+def test_notices_back_to_back_are_all_found():
+    notice = licenses._Notice(b"released under the mit license", "mit")
+    spans = licenses.find_notices(b"Released under the MIT license.\n" * 4, [notice])["spans"]
+    assert [(s["first_word"], s["last_word"], s["similarity"]) for s in spans] == [(k, k + 4, 1.0) for k in (0, 5, 10, 15)]
+
+
 def test_private_data_of_fixed_form_and_by_context(spark):
     """All addresses and numbers are made up."""
     texts = ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8 and 256.1.1.1", "+1 (415) 555-2671 é 4111 1111 1111 1111 or 4111 1111 1111 1112", None, "", "9" * 20_000]
