@@ -4,7 +4,8 @@ Counting. Texts are cut into pieces at punctuation and pieces into words. Prefix
 polynomials over the bytes give every word a fingerprint, prefix polynomials over the
 words give one to every phrase of up to three words. Each task sends one row for each
 different fingerprint of a run of texts: its count, a check value and a pointer to a text
-that holds the phrase. Spark adds them up by fingerprint.
+that holds the phrase. Spark adds them up by fingerprint. Three words are only counted
+where both pairs in them are frequent, by a table of bits that may keep a few too many.
 
 Reading. Only phrases that are frequent enough are read from the texts behind their
 pointers. Different phrases under one fingerprint show by their check values; these few
@@ -69,20 +70,37 @@ class _Rolling:
         return _mix((sums[end] - sums[start]) * self.inverse[start] + (end - start).astype(np.uint64))
 
 
+class KnownMarks:
+    """Bits of frequent fingerprints, about eight for each and 16 MB at most. Says yes to all of them and to a few others."""
+
+    def __init__(self, marks: DataFrame) -> None:
+        self.size = 1 << min(max((8 * marks.count()).bit_length(), 10), 27)
+        place = F.col("mark").bitwiseAND(self.size - 1)
+        one = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
+        found = marks.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(one).alias("bits")).toArrow()
+        self.bits = np.zeros(self.size >> 6, np.uint64)
+        self.bits[found.column("at").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
+
+    def __call__(self, marks: np.ndarray) -> np.ndarray:
+        place = marks & np.uint64(self.size - 1)
+        return (self.bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
 class PhraseHasher:
-    """Fingerprints of ``bits`` bits and check values of all phrases of a text."""
+    """Fingerprints of ``bits`` bits, the last one set for the longest phrases, and check values of all phrases of a text."""
 
     def __init__(self, bits: int = 64) -> None:
         self.over_bytes = [_Rolling(_ODD[0]), _Rolling(_ODD[1])]
         self.over_words = [_Rolling(_ODD[2]), _Rolling(_ODD[3])]
-        self.mask = np.uint64(2**bits - 1)
+        self.mask = np.uint64(2**bits - 2)
 
-    def phrases(self, body: bytes, tags: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """(fingerprint, check, text number, first byte, end byte) of all phrases: first those of no words, one for
-        each word, then those of one word, of two and so on.
+    def phrases(self, body: bytes, tags: np.ndarray, ends: np.ndarray, sizes: range = range(LONGEST + 1),
+                known: KnownMarks | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+        """(fingerprint, check, text number, first byte, end byte) of all phrases, one result for each of ``sizes``.
 
-        ``body`` holds texts one after the other, each with a piece end behind it at ``ends``. Their ``tags`` keep phrases
-        of different languages apart.
+        Phrases of no words stand at every word. ``body`` holds texts one after the other, each with a piece end
+        behind it at ``ends``. Their ``tags`` keep phrases of different languages apart. With ``known``, phrases with a
+        shorter phrase inside that is not known are left out.
         """
         codes = np.frombuffer(body, np.uint8)
         inside = np.concatenate([[False], _IN_WORD[codes], [False]])
@@ -90,11 +108,19 @@ class PhraseHasher:
         text = np.searchsorted(ends, start)
         piece = np.cumsum(_ENDS_PIECE[codes])[start]
         words = [rolling(table[codes], start, end) for rolling, table in zip(self.over_bytes, _BYTES)]
-        for size in range(LONGEST + 1):
+        hashed = lambda k, first, size: _mix(self.over_words[k](words[k], first, first + size) ^ tags[text[first]])
+        for size in sizes if known is None else range(1, sizes.stop):
             last = max(size - 1, 0)
             first = np.flatnonzero(piece[last:] == piece[:max(len(piece) - last, 0)])
-            mark, check = (_mix(rolling(word, first, first + size) ^ tags[text[first]]) for rolling, word in zip(self.over_words, words))
-            yield mark & self.mask, (check >> np.uint64(32)).astype(np.uint32), text[first], start[first], end[first + last]
+            if known and last:
+                first = first[alive[first] & alive[first + 1]]
+            mark = hashed(0, first, size) & self.mask | np.uint64(size == LONGEST)
+            if size in sizes:
+                check = (hashed(1, first, size) >> np.uint64(32)).astype(np.uint32)
+                yield mark, check, text[first], start[first], end[first + last]
+            if known:
+                alive = np.zeros(len(start) + 1, bool)
+                alive[first] = known(mark)
 
 
 def text_slices(text: bytes) -> Iterator[bytes]:
@@ -136,25 +162,25 @@ def _added_up(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.Reco
                                       ["mark", "key", "fact"])
 
 
-def _count(bits: int):
+def _count(bits: int, sizes: range, known: KnownMarks | None = None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, found, held = PhraseHasher(bits), [[] for _ in range(LONGEST + 1)], 0
+        hasher, found, held = PhraseHasher(bits), [[] for _ in sizes], 0
         for batch in batches:
             tags, keys = batch.column("tag").to_numpy().view(np.uint64), batch.column("key").to_numpy()
             for body, ends, rows in _slices(batch):
-                for size, (mark, check, text, _, _) in enumerate(hasher.phrases(body, tags[rows], ends)):
-                    found[size].append((mark, check, keys[rows[text]]))
+                for part, (mark, check, text, _, _) in zip(found, hasher.phrases(body, tags[rows], ends, sizes, known)):
+                    part.append((mark, check, keys[rows[text]]))
                 held += len(body)
                 if held >= RUN_BYTES:
                     yield from map(_added_up, found)
-                    found, held = [[] for _ in range(LONGEST + 1)], 0
+                    found, held = [[] for _ in sizes], 0
         if held:
             yield from map(_added_up, found)
     return run
 
 
 def _read(bits: int, wanted: np.ndarray | None = None):
-    """(mark, lang, size, phrase, places) of the phrases in a text that are in its column ``marks``, or in ``wanted``."""
+    """(mark, check, lang, size, phrase, places) of the phrases in a text that are in its column ``marks``, or in ``wanted``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = PhraseHasher(bits)
         for batch in batches:
@@ -164,15 +190,15 @@ def _read(bits: int, wanted: np.ndarray | None = None):
                 marks = wanted if wanted is not None else row.column("marks").flatten().to_numpy().view(np.uint64)
                 counts: dict[tuple, int] = {}
                 for body, ends, rows in _slices(row):
-                    for size, (mark, _, _, start, end) in enumerate(hasher.phrases(body, tags[rows], ends)):
+                    for size, (mark, check, _, start, end) in enumerate(hasher.phrases(body, tags[rows], ends)):
                         for i in np.flatnonzero(np.isin(mark, marks)):
                             phrase = WORD_GAP.sub(b" ", body[start[i]:end[i]]) if size else b""
-                            at = (int(mark[i].view(np.int64)), size, phrase)
+                            at = (int(mark[i].view(np.int64)), int(check[i]), size, phrase)
                             counts[at] = counts.get(at, 0) + 1
-                mark, size, phrase = zip(*counts) if counts else ((), (), ())
+                mark, check, size, phrase = zip(*counts) if counts else ((), (), (), ())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(mark, pa.int64()), pa.array([lang] * len(mark), pa.string()), pa.array(size, pa.int32()),
-                     pa.array(phrase, pa.binary()), pa.array(counts.values(), pa.int64())], ["mark", "lang", "size", "phrase", "places"])
+                    [pa.array(mark, pa.int64()), pa.array(check, pa.int64()), pa.array([lang] * len(mark), pa.string()), pa.array(size, pa.int32()),
+                     pa.array(phrase, pa.binary()), pa.array(counts.values(), pa.int64())], ["mark", "check", "lang", "size", "phrase", "places"])
     return run
 
 
@@ -187,21 +213,26 @@ def frequent_phrases(docs: DataFrame, least: int = 10, text_col: str = "text", l
     lang = F.coalesce(F.col(lang_col), F.lit("und"))
     texts = docs.select(F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"), lang.alias("lang"),
                         F.xxhash64(lang).alias("tag"), F.xxhash64(lang, text_col).alias("key"))
-    rows = texts.select("text", "tag", "key").mapInArrow(_count(bits), "mark long, key long, fact long")
     check = F.col("fact").bitwiseAND(0xFFFFFFFF)
-    counted = (rows.repartition("mark").groupBy("mark")
-               .agg(F.sum(F.shiftrightunsigned("fact", 32)).alias("a"), F.min("key").alias("key"), (F.min(check) != F.max(check)).alias("mixed"))
-               .where(F.col("a") >= least))
-    at = scratch_path(spark, "phrase-counts")
-    counted.write.parquet(at)
-    counted = spark.read.parquet(at)
-
-    row = "mark long, lang string, size int, phrase binary, places long"
-    pointers = counted.where("not mixed").groupBy("key").agg(F.collect_list("mark").alias("marks"))
+
+    def counted(sizes: range, known: KnownMarks | None = None) -> DataFrame:
+        rows = texts.select("text", "tag", "key").mapInArrow(_count(bits, sizes, known), "mark long, key long, fact long")
+        sums = rows.repartition("mark").groupBy("mark").agg(
+            F.sum(F.shiftrightunsigned("fact", 32)).alias("a"), F.min("key").alias("key"), F.min(check).alias("check"), (F.min(check) != F.max(check)).alias("mixed"))
+        at = scratch_path(spark, "phrase-counts")
+        sums.where(F.col("a") >= least).write.parquet(at)
+        return spark.read.parquet(at)
+
+    short = counted(range(LONGEST))
+    long = counted(range(LONGEST, LONGEST + 1), KnownMarks(short.select("mark")))
+    found = short.union(long)
+
+    row = "mark long, check long, lang string, size int, phrase binary, places long"
+    pointers = found.where("not mixed").groupBy("key").agg(F.collect_list("mark").alias("marks"))
     read = (texts.join(pointers, "key").select("text", "lang", "tag", "marks").mapInArrow(_read(bits), row)
-            .dropDuplicates(["mark"]).join(counted, "mark").select("lang", "size", "phrase", "a"))
+            .join(found, ["mark", "check"]).dropDuplicates(["mark"]).select("lang", "size", "phrase", "a"))
     # Two frequent phrases share all 64 bits about once in a corpus of a billion different phrases.
-    mixed = np.array([r.mark for r in counted.where("mixed").select("mark").collect()], np.int64).view(np.uint64)
+    mixed = np.array([r.mark for r in found.where("mixed").select("mark").collect()], np.int64).view(np.uint64)
     if len(mixed):
         again = texts.select("text", "lang", "tag").mapInArrow(_read(bits, mixed), row).groupBy("lang", "size", "phrase").agg(F.sum("places").alias("a"))
         read = read.union(again.where(F.col("a") >= least))
