@@ -264,9 +264,11 @@ def collocations(docs: DataFrame, rule: PhraseRule = PhraseRule(), text_col: str
     inner = (long.where("size > 2").select("lang", F.col("a").alias("longer"), F.explode(F.array(part(F.lit(1), F.lit(2)), part(F.lit(2), F.lit(2)))).alias("phrase"))
              .groupBy("lang", "phrase").agg(F.max("longer").alias("longer")))
     held = F.coalesce(F.col("longer") >= F.col("a") * rule.inside, F.lit(False))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    order = [F.desc("score"), F.desc("a"), F.col("phrase")]
+    place = lambda *group: F.row_number().over(Window.partitionBy("lang", *group).orderBy(*order))
     return (scored.join(inner, ["lang", "phrase"], "left").where(~held).select("lang", "phrase", "a", "cut.*")
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rule.top)
+            .withColumn("part", F.pmod(F.hash("phrase"), F.lit(64))).withColumn("rank", place("part")).where(F.col("rank") <= rule.top)
+            .withColumn("rank", place()).where(F.col("rank") <= rule.top)
             .join(found.where("size = 0").select("lang", F.col("a").alias("n")), "lang")
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
 
