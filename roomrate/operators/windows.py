@@ -129,3 +129,22 @@ def nested_sequence(df: DataFrame, outer_col: str, order_col: str, out_col: str,
     return (join_null_safe(inner, offsets, [outer_col], "inner")
             .withColumn(out_col, (F.col("_outer_offset") + F.col("_inner")).cast("long"))
             .drop("_outer_offset", "_inner"))
+
+
+def order_number(df: DataFrame, order_cols: list[str], out_col: str) -> DataFrame:
+    """Add ``out_col``: the 0-based position of each row in the order of ``order_cols``.
+
+    Rows are dealt to tasks in ranges of about equal size, whatever the values are, and
+    numbered there; the small table of range sizes gives each range its offset. The
+    columns must tell all rows apart for the positions to be the same on every run.
+    """
+    dealt = (df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+             .withColumn("_at", F.monotonically_increasing_id()).checkpoint())
+    # the id holds the task above 33 bits and the row's place in the task below
+    placed = dealt.withColumn("_task", F.shiftright("_at", 33))
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy("_task").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_task", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    return (placed.join(offsets, "_task")
+            .withColumn(out_col, F.col("_offset") + F.col("_at").bitwiseAND((1 << 33) - 1))
+            .drop("_task", "_at", "_offset"))

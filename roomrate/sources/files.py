@@ -21,16 +21,20 @@ QUOTE_FILES = "*prices*"
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
-                   index_col: bool = False) -> DataFrame:
+                   index_col: bool = False, name_glob: str | None = None) -> DataFrame:
     """A headered CSV table with a declared schema.
 
     With ``index_col`` the files carry an unnamed leading index column, which is
-    read and dropped, so the declared columns line up.
+    read and dropped, so the declared columns line up. With ``name_glob`` only matching
+    files are read, from any sub-folder.
     """
     full = T.StructType([T.StructField("_index", T.LongType()), *schema.fields]) \
         if index_col else schema
-    rows = (spark.read.schema(full).option("header", True).option("mode", "FAILFAST")
-            .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS][XXX]").csv(path))
+    reader = (spark.read.schema(full).option("header", True)
+              .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS][XXX]"))
+    if name_glob:
+        reader = reader.option("recursiveFileLookup", True).option("pathGlobFilter", name_glob)
+    rows = reader.csv(path)
     return rows.drop("_index") if index_col else rows
 
 
@@ -41,15 +45,8 @@ def read_batches(spark: SparkSession, root: str, index_col: bool = False
     Files are told apart by name, so one scan per table reads only its own files;
     backup copies (``backup_`` prefix) are read like the others.
     """
-    def scan(glob: str, schema: T.StructType) -> DataFrame:
-        full = T.StructType([T.StructField("_index", T.LongType()), *schema.fields]) \
-            if index_col else schema
-        rows = (spark.read.schema(full).option("header", True)
-                .option("recursiveFileLookup", True).option("pathGlobFilter", glob)
-                .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS][XXX]").csv(root))
-        return rows.drop("_index") if index_col else rows
-
-    return scan(SEARCH_FILES, SEARCHES), scan(QUOTE_FILES, QUOTES)
+    return (read_csv_table(spark, root, SEARCHES, index_col, SEARCH_FILES),
+            read_csv_table(spark, root, QUOTES, index_col, QUOTE_FILES))
 
 
 def append_batch(searches: DataFrame, quotes: DataFrame, root: str, run_stamp: str,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roomrate.sources.logs import RECORD_COLUMNS, parse_records
 from roomrate.sources.replies import classify_replies, flatten_parsed
+from roomrate.sources.sinks import is_folder
 from roomrate.sources.tables import REPLIES, RUN_LOGS
 
 REPLY_ROW_COLUMNS = ["reply_name", "received_at", "avatar_name", "avatar_id", "language",
@@ -23,8 +24,11 @@ def read_stream(spark: SparkSession, folder: str, schema, name_glob: str | None
                 max_files: int = 64) -> DataFrame:
     """A file stream over the Parquet files arriving in ``folder`` (declared schema).
 
-    ``name_glob`` keeps only matching file names, so one folder can feed several streams.
+    ``name_glob`` keeps only matching file names, so one folder can feed several streams. Where
+    it is the name of a sub-folder, as of a table stored in parts, all files there are read.
     """
+    if name_glob and is_folder(spark, f"{folder}/{name_glob}"):
+        folder, name_glob = f"{folder}/{name_glob}", None
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
