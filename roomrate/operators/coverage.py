@@ -235,3 +235,33 @@ def covering_sample(df: DataFrame, unit: str, fields: list[str], seed: int) -> D
     picks = [F.element_at(F.col(f"_{f}"), (F.col("_i") % F.size(f"_{f}") + 1).cast("int"))
              .alias(f) for f in fields]
     return rows.select(unit, *picks)
+
+
+def planned_sessions(units: DataFrame, unit: str, profiles: DataFrame, rows: DataFrame,
+                     fields: dict[str, str], seed: int) -> DataFrame:
+    """Searches of new users who behave like the users behind ``profiles``.
+
+    Every unit draws a profile by its ``prob``: how many different values of each field
+    it uses. Then it draws that many values of each field by their shares of ``rows``, without
+    replacement. Its searches are as many combinations as the largest number, all different,
+    which use every drawn value. ``fields`` maps a field to its count column in ``profiles``.
+    All value domains are small and travel as arrays, so units are neither joined nor shuffled.
+    """
+    drawn = weighted_draw(units, unit, profiles, "prob", list(fields.values()), seed)
+
+    def domain(field: str) -> Column:
+        shares = rows.where(F.col(field).isNotNull()).groupBy(field).agg(F.count("*").alias("w"))
+        return shares.select(F.array_sort(F.collect_list(F.struct(F.col(field).alias("v"), "w")))).scalar()
+
+    def sample(field: str, size: str) -> Column:
+        key = lambda e: exponential_key(seed, e["w"], unit, e["v"].cast("string"), stream=f"pick {field}")
+        first = F.slice(F.array_sort(F.transform(f"_all_{field}", lambda e: F.struct(key(e).alias("k"), e["v"].alias("v")))), 1, F.col(size))
+        # mixed once more: common values, drawn first, would else be paired with each other
+        mixed = lambda e: F.struct(uniform(seed, unit, e["v"].cast("string"), stream=f"mix {field}").alias("k"), e["v"].alias("v"))
+        return F.transform(F.array_sort(F.transform(first, mixed)), lambda e: e["v"])
+
+    drawn = drawn.select("*", *(domain(field).alias(f"_all_{field}") for field in fields))
+    sets = drawn.select(unit, *(sample(field, size).alias(f"_{field}") for field, size in fields.items()))
+    most = F.greatest(*(F.size(f"_{field}") for field in fields))
+    pick = lambda i: F.struct(*(F.get(f"_{field}", (i % F.size(f"_{field}")).cast("int")).alias(field) for field in fields))
+    return sets.select(unit, F.explode(F.transform(F.sequence(F.lit(0), most - 1), pick)).alias("_s")).select(unit, "_s.*")

@@ -119,10 +119,25 @@ def group_zscore(df: DataFrame, group: list[str], value: str, id_col: str,
     return joined.select(id_col, z.alias(name))
 
 
-def covers_levels(df: DataFrame, group: list[str], levels: dict[str, int]) -> DataFrame:
-    """Per group, 1 when every field uses as many distinct values as ``levels`` asks."""
-    checks = [F.countDistinct(c) == F.lit(n) for c, n in levels.items()]
-    cond = checks[0]
-    for c in checks[1:]:
-        cond = cond & c
-    return df.groupBy(*group).agg(cond.cast("int").alias("covers"))
+def field_values(df: DataFrame, fields: dict[str, Column], *keep: str) -> DataFrame:
+    """One row per row and field: the ``keep`` columns, the field's name and its value as text."""
+    pairs = [F.struct(F.lit(name).alias("field"), value.cast("string").alias("value"))
+             for name, value in fields.items()]
+    return df.select(*keep, F.explode(F.array(*pairs)).alias("_f")).select(*keep, "_f.*")
+
+
+def coverage_of_levels(wanted: DataFrame, stored: DataFrame, group: str,
+                       fields: dict[str, Column], search: str = "query_id") -> DataFrame:
+    """How many stored searches use each value that ``wanted`` rows use, per group and field.
+
+    ``complete`` is 1 on all rows of a (group, field) whose every wanted value has a stored
+    search. Values that only stored rows use are left out.
+    """
+    level = [group, "field", "value"]
+    levels = field_values(wanted, fields, group).distinct()
+    used = (field_values(stored, fields, group, search).groupBy(*level)
+            .agg(F.count_distinct(search).alias("searches")))
+    counted = levels.join(used, level, "left").withColumn(
+        "searches", F.coalesce("searches", F.lit(0)))
+    least = F.min("searches").over(Window.partitionBy(group, "field"))
+    return counted.withColumn("complete", (least > 0).cast("int"))

@@ -9,7 +9,7 @@ marked submitted, so every earlier state stays readable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomrate.operators import coverage, profile
@@ -124,6 +124,28 @@ def sample_per_group_job(spark: SparkSession, root: str, seed: int = DEFAULT_SEE
                                      "lead_days", "w", seed)
 
 
+def plan_user_sessions_job(spark: SparkSession, root: str, users: int = 15,
+                           seed: int = DEFAULT_SEED) -> DataFrame:
+    """Sessions of ``users`` new users who search like the scoring users with several searches.
+
+    Positions replay a session from the latest stay to the soonest.
+    """
+    scoring = Tables(spark, root).scoring
+    units = spark.range(1, users + 1).select(F.col("id").cast("int").alias("user_no"))
+    sizes = {"city": "cities", "language": "languages", "lead_days": "dates", "mobile": "mobile"}
+    plan = coverage.planned_sessions(units, "user_no", profile.user_profiles(scoring), scoring,
+                                     sizes, seed)
+    order = Window.partitionBy("user_no").orderBy(F.desc("lead_days"), "city", "language", "mobile")
+    return plan.select("user_no", F.row_number().over(order).alias("position"), *FIELDS)
+
+
+def coverage_check_job(spark: SparkSession, root: str) -> DataFrame:
+    """Whether stored searches use every language, day and device that scoring rows use, per city."""
+    t = Tables(spark, root)
+    fields = {"language": F.col("language"), "date": F.col("lead_days"), "mobile": F.col("mobile")}
+    return profile.coverage_of_levels(t.scoring, t.searches, "city", fields)
+
+
 def session_grid_job(spark: SparkSession, root: str) -> DataFrame:
     scoring = Tables(spark, root).scoring
     return coverage.session_grid(scoring, "avatar_id", FIELDS)
@@ -223,3 +245,19 @@ m AS (SELECT DISTINCT avatar_id, mobile FROM scoring WHERE avatar_id IN (SELECT
 SELECT c.avatar_id, c.city, l.language, d.lead_days, m.mobile
 FROM c JOIN l USING (avatar_id) JOIN d USING (avatar_id) JOIN m USING (avatar_id)
 """
+
+COVERAGE_CHECK_SQL = """
+WITH wanted AS (
+  SELECT DISTINCT city, field, value FROM (
+    SELECT city, unnest(['language', 'date', 'mobile']) AS field,
+           unnest([language, lead_days::VARCHAR, mobile::VARCHAR]) AS value FROM scoring)),
+stored AS (
+  SELECT city, field, value, count(DISTINCT query_id) AS searches FROM (
+    SELECT query_id, city, unnest(['language', 'date', 'mobile']) AS field,
+           unnest([language, lead_days::VARCHAR, mobile::VARCHAR]) AS value FROM searches)
+  GROUP BY ALL),
+counted AS (SELECT w.*, coalesce(searches, 0) AS searches FROM wanted w
+            LEFT JOIN stored USING (city, field, value))
+SELECT *, CAST(min(searches) OVER (PARTITION BY city, field) > 0 AS INTEGER) AS complete
+FROM counted
+"""

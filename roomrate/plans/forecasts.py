@@ -23,6 +23,7 @@ from roomrate.models.adaboost import fit_adaboost, fit_rounds, with_weighted_med
 from roomrate.models.mlp import NetSpec, fit_network
 from roomrate.operators import encoders, validation
 from roomrate.operators.filters import category_levels
+from roomrate.operators.profile import field_values
 from roomrate.plans.features import base_features_scoring, base_features_training, \
     history_features, id_feature_sides
 from roomrate.plans.modeling import DEFAULT_SEED
@@ -110,6 +111,54 @@ def save_and_reload(model: PipelineModel, path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def out_of_fold_predictions(rows: DataFrame, fit, path: str, folds: int = 5) -> DataFrame:
+    """``rows`` with a ``prediction`` by a model fitted without any row of the same fold.
+
+    Folds hold whole searches. ``fit`` takes the rows of the other folds and returns a fitted
+    pipeline. Each fold is stored under ``path`` as soon as it is done; folds are fitted side by side.
+    """
+    fold = F.col("query_id") % folds
+
+    def store(f: int) -> None:
+        fit(rows.where(fold != f)).transform(rows.where(fold == f)).select(
+            *rows.columns, "prediction").write.parquet(f"{path}/fold={f}")
+
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        list(pool.map(store, range(folds)))
+    return rows.sparkSession.read.parquet(path).drop("fold")
+
+
+def forecast_errors_job(spark: SparkSession, root: str, out: str | None = None,
+                        preset: trees.BoostPreset = QUICK_A) -> DataFrame:
+    """Out-of-fold error of boosted trees by city, language, lead day, device, group and brand.
+
+    The predictions behind the report stay under ``out`` (default: a fresh folder under the
+    checkpoint folder).
+    """
+    t = Tables(spark, root)
+    rows = base_features_training(t.searches, t.quotes, t.hotels).persist()
+    try:
+        predicted = out_of_fold_predictions(
+            rows, lambda others: trees.fit_pipeline(others, trees.boosted(preset)),
+            out or scratch_path(spark, "out-of-fold"))
+    finally:
+        rows.unpersist()
+    return errors_by_level(predicted, ERROR_COLUMNS)
+
+
+ERROR_COLUMNS = ["city", "language", "lead_days", "mobile", "hotel_group", "brand"]
+
+
+def errors_by_level(predicted: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows, mean price, RMSE and bias (prediction minus price) for every level of the columns."""
+    error = F.col("prediction") - F.col("price")
+    levels = field_values(predicted.withColumn("_e", error), {c: F.col(c) for c in columns},
+                          "price", "_e")
+    return levels.groupBy(F.col("field").alias("column_name"), F.col("value").alias("level")).agg(
+        F.count("*").alias("rows"), F.avg("price").alias("mean_price"),
+        F.sqrt(F.avg(F.col("_e") * F.col("_e"))).alias("rmse"), F.avg("_e").alias("bias"))
+
+
 def adaboost_fit_job(spark: SparkSession, root: str, rounds: int = 50,
                      depth: int = 6) -> DataFrame:
     train, score = _sides(spark, root)
