@@ -12,14 +12,17 @@ the run ends. The length of a suffix's match with its neighbour in suffix order
 needs to be measured at run ends; inside a run it follows from the sample before it
 in text order, one byte shorter per step. Matches of ``length`` bytes or more are marked.
 
-A group with very many different segments is not gathered in one task: its windows
-are counted by hash instead, with partial sums.
+A group with very many different segments is not gathered in one task. It is split by
+more of what its windows have in common: all hold the same short string, so windows that have
+about as much before it are filed under the text that they all must hold. Each further split
+halves what is open, until the groups are small.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -72,6 +75,15 @@ class _Powers:
         return self.powers, self.inverse
 
 
+def _short_hashes(padded: bytes, at: int, count: int, seed: int) -> np.ndarray:
+    """Hashes of the ``count`` strings of ``seed`` bytes from ``at`` on, above 24 zero bits; eight further bytes must follow."""
+    words = np.ndarray(count + seed, "<u8", padded, at, (1,))
+    h = np.zeros(count, np.uint64)
+    for k, step in enumerate([*range(0, seed - 7, 8), *([seed - 8] if seed % 8 and seed > 8 else [])] or [0]):
+        h += words[step:step + count] * _ODD[k % 5]
+    return _mix(h) & np.uint64(0xFFFFFFFFFF000000)
+
+
 def segments(text: bytes, length: int, powers: _Powers) -> tuple[np.ndarray, ...]:
     """(group, content hash, start, end, weight) of the segments of one text.
 
@@ -87,11 +99,7 @@ def segments(text: bytes, length: int, powers: _Powers) -> tuple[np.ndarray, ...
     for at in range(0, windows, SLICE_WINDOWS):
         count = min(SLICE_WINDOWS, windows - at)
         grams = count + length - seed
-        words = np.ndarray(grams + seed, "<u8", padded, at, (1,))
-        h = np.zeros(grams, np.uint64)
-        for k, step in enumerate([*range(0, seed - 7, 8), *([seed - 8] if seed % 8 and seed > 8 else [])] or [0]):
-            h += words[step:step + grams] * _ODD[k % 5]
-        h = (_mix(h) & np.uint64(0xFFFFFFFFFF000000)) | np.arange(grams, dtype=np.uint64)
+        h = _short_hashes(padded, at, grams, seed) | np.arange(grams, dtype=np.uint64)
         width, span = length - seed + 1, 1
         while 2 * span <= width:
             h = np.minimum(h[:-span], h[span:])
@@ -112,6 +120,29 @@ def segments(text: bytes, length: int, powers: _Powers) -> tuple[np.ndarray, ...
     return group, content.view(np.int64), start, end, weight
 
 
+def split_segment(piece: bytes, short: int, width: int, length: int, powers: _Powers) -> tuple[np.ndarray, ...]:
+    """(group, content hash, start, end) of the parts of a segment, for a split of its group.
+
+    ``short`` is the hash of the string that all its windows hold. Windows go together if they have the same
+    first place of it, and as many bytes before it up to a multiple of ``width``. Their group is the text that any such window
+    holds, so equal windows stay together; with a width of 1 a group is one string.
+    """
+    seed, windows = min(SEED_BYTES, length), len(piece) - length + 1
+    found = np.flatnonzero(_short_hashes(piece + bytes(8), 0, windows + length - seed, seed) >> np.uint64(24) == np.uint64(short))
+    first = np.arange(windows)
+    place = found[np.searchsorted(found, first)]
+    band = (place - first) // width
+    cut = np.ones(windows, bool)
+    cut[1:] = (place[1:] != place[:-1]) | (band[1:] != band[:-1])
+    start, place, band = first[cut], place[cut], band[cut]
+    end = np.append(start[1:], windows) - 1 + length
+    power, inverse = powers.upto(len(piece) + 1)
+    sums = _string_hashes(piece, power)
+    most = np.minimum((band + 1) * width, length - seed + 1) - 1
+    group = _mix(_substring_hash(sums, place - band * width, place - most + length, inverse) + band.astype(np.uint64) * _ODD[6])
+    return group.view(np.int64), _substring_hash(sums, start, end, inverse).view(np.int64), start, end
+
+
 def suffix_order(codes: np.ndarray, left: np.ndarray) -> np.ndarray:
     """Suffix array of pieces that end in 0, each end mark smaller than the next.
 
@@ -226,8 +257,8 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pieces = [text[a:b] for a, b in zip(held.field("start").to_pylist(), held.field("end").to_pylist())]
             same = lambda c: pa.array([batch.column(c)[k].as_py()] * len(pieces), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [same("t0"), same("t1"), held.field("grp"), held.field("start"), held.field("places"), held.field("hot"),
-                 pa.array(pieces, pa.binary())], ["t0", "t1", "grp", "start", "places", "hot", "piece"])
+                [same("t0"), same("t1"), *(held.field(c) for c in ("grp", "short", "start", "places", "hot")), pa.array(pieces, pa.binary())],
+                ["t0", "t1", "grp", "short", "start", "places", "hot", "piece"])
 
 
 def _index_groups(length: int):
@@ -261,22 +292,23 @@ def _index_groups(length: int):
     return run
 
 
-def _count_windows(length: int):
+def _split_pieces(length: int, width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = _Powers()
         for batch in batches:
             for k, piece in enumerate(batch.column("piece")):
-                text = piece.as_py()
-                power, inverse = powers.upto(len(text) + 1)
-                first = np.arange(len(text) - length + 1)
-                window = _substring_hash(_string_hashes(text, power), first, first + length, inverse)
-                same = lambda c: pa.array(np.full(len(first), batch.column(c)[k].as_py()), pa.int64())
+                of = {c: batch.column(c)[k].as_py() for c in ("t0", "t1", "short", "start", "places")}
+                group, content, start, end = split_segment(piece.as_py(), of["short"], width, length, powers)
+                same = lambda value: pa.array(np.full(len(group), value, np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [same("t0"), same("t1"), same("grp"), same("places"), pa.array(window.view(np.int64)),
-                     pa.array(first + batch.column("start")[k].as_py())], ["t0", "t1", "grp", "places", "window", "start"])
+                    [same(of["t0"]), same(of["t1"]), pa.array(group), same(of["short"]), pa.array(content), pa.array(start + of["start"]),
+                     pa.array(end + of["start"]), same(1), same(of["places"])], SEGMENT)
     return run
 
 
+SEGMENT = ["t0", "t1", "grp", "short", "content", "start", "end", "weight", "places"]
+
+
 def _repeats(keyed: DataFrame, length: int, hot_group: int) -> DataFrame:
     """(t0, t1, held): for each text key with repeats, the byte ranges to remove, which may overlap."""
     spark = keyed.sparkSession
@@ -287,30 +319,35 @@ def _repeats(keyed: DataFrame, length: int, hot_group: int) -> DataFrame:
         return spark.read.parquet(path)
 
     row = "t0 long, t1 long, grp long, content long, start long, end long, weight long"
-    every = stored(keyed.select("text", *_TEXT_KEY).mapInArrow(_emit_segments(length), row), "segments")
-    shared = every.groupBy("grp").agg(F.sum("weight").alias("n")).where("n > 1").select("grp")
-    repeated = stored(every.join(shared, "grp", "left_semi"), "shared-segments")
-    distinct = stored(repeated.groupBy("grp", "content").agg(
-        F.count("*").alias("places"), F.sum("weight").alias("weight"), F.min(F.struct("t0", "t1", "start", "end")).alias("own")), "distinct-segments")
-    whole = repeated.join(distinct.where("places > 1").select("grp", "content"), ["grp", "content"], "left_semi").select(*_TEXT_KEY, "start", "end").distinct()
-
-    open_groups = (distinct.groupBy("grp").agg(F.count("*").alias("n"), F.sum("weight").alias("weight"), F.min("places").alias("least"))
-                   .where("least = 1 and (n > 1 or weight > 1)").select("grp", (F.col("n") > hot_group).alias("hot")))
-    wanted = (distinct.join(open_groups, "grp").select("own.*", "grp", "places", "hot").groupBy(*_TEXT_KEY)
-              .agg(F.collect_list(F.struct("grp", "start", "end", "places", "hot")).alias("held")))
-    pieces = stored(keyed.select("text", *_TEXT_KEY).join(wanted, list(_TEXT_KEY)).mapInArrow(
-        _cut_pieces, "t0 long, t1 long, grp long, start long, places long, hot boolean, piece binary")
-        .dropDuplicates(["t0", "t1", "grp", "start"]), "segment-texts")
-
-    mark = "t0 long, t1 long, start long, end long"
-    indexed = (pieces.where("not hot").repartition("grp").sortWithinPartitions("grp")
-               .select(*_TEXT_KEY, "grp", "start", "places", "piece").mapInArrow(_index_groups(length), mark))
-    windows = pieces.where("hot").mapInArrow(
-        _count_windows(length), "t0 long, t1 long, grp long, places long, window long, start long")
-    common = windows.groupBy("grp", "window").agg(F.sum("places").alias("n")).where("n > 1").select("grp", "window")
-    counted = windows.where("places = 1").join(common, ["grp", "window"], "left_semi").select(
-        *_TEXT_KEY, "start", (F.col("start") + length).alias("end"))
-    return whole.union(indexed).union(counted).groupBy(*_TEXT_KEY).agg(F.collect_list(F.struct("start", "end")).alias("held"))
+    every = keyed.select("text", *_TEXT_KEY).mapInArrow(_emit_segments(length), row).select(
+        "*", F.col("grp").alias("short"), F.lit(1).cast("long").alias("places")).select(*SEGMENT)
+    marks, width = [], length
+    while True:
+        every = stored(every, "segments")
+        shared = every.groupBy("grp").agg(F.sum(F.greatest("weight", "places")).alias("n")).where("n > 1").select("grp")
+        repeated = stored(every.join(shared, "grp", "left_semi"), "shared-segments")
+        distinct = stored(repeated.groupBy("grp", "content").agg(
+            F.sum("places").alias("places"), F.sum("weight").alias("weight"), F.min("short").alias("short"),
+            F.min(F.struct("t0", "t1", "start", "end")).alias("own")), "distinct-segments")
+        marks.append(repeated.join(distinct.where("places > 1").select("grp", "content"), ["grp", "content"], "left_semi")
+                     .select(*_TEXT_KEY, "start", "end").distinct())
+
+        open_groups = (distinct.groupBy("grp").agg(F.count("*").alias("n"), F.sum("weight").alias("weight"), F.min("places").alias("least"))
+                       .where("least = 1 and (n > 1 or weight > 1)").select("grp", (F.col("n") > hot_group).alias("hot")))
+        wanted = (distinct.join(open_groups, "grp").select("own.*", "grp", "short", "places", "hot").groupBy(*_TEXT_KEY)
+                  .agg(F.collect_list(F.struct("grp", "short", "start", "end", "places", "hot")).alias("held")))
+        pieces = stored(keyed.select("text", *_TEXT_KEY).join(wanted, list(_TEXT_KEY)).mapInArrow(
+            _cut_pieces, "t0 long, t1 long, grp long, short long, start long, places long, hot boolean, piece binary")
+            .dropDuplicates(["t0", "t1", "grp", "start"]), "segment-texts")
+        marks.append(pieces.where("not hot").repartition("grp").sortWithinPartitions("grp")
+                     .select(*_TEXT_KEY, "grp", "start", "places", "piece")
+                     .mapInArrow(_index_groups(length), "t0 long, t1 long, start long, end long"))
+        hot = pieces.where("hot")
+        if hot.isEmpty():
+            break
+        width = (width + 1) // 2
+        every = hot.mapInArrow(_split_pieces(length, width), ", ".join(f"{c} long" for c in SEGMENT))
+    return reduce(DataFrame.union, marks).groupBy(*_TEXT_KEY).agg(F.collect_list(F.struct("start", "end")).alias("held"))
 
 
 def _kept(text: bytes, held) -> tuple[bytes, int]:
