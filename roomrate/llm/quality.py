@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomrate.session import scratch_path
+
 LETTERS = {c: k for k, c in enumerate("abcdefghijklmnopqrstuvwxyz")}
 #: Character classes after the letters: capitals, digits, white space, line ends, sentence marks, other marks, bytes above ASCII.
 CLASSES = len(LETTERS) + 7
@@ -132,18 +134,16 @@ def held_out(id_col: str):
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def _by_role(rows: pa.Table) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Features and labels of each role, with one copy of the features in memory beside ``rows``."""
-    role = np.array(rows.column("role").to_pylist(), str)
-    label = np.array(rows.column("label").fill_null(-1).to_pylist())
-    parts = {}
-    for name in np.unique(role):
-        at = np.flatnonzero(role == name)
-        x = np.empty((len(at), FEATURES), np.float32)
-        for k, i in enumerate(at):
-            x[k] = np.frombuffer(rows.column("x")[int(i)].as_buffer(), np.float32)
-        parts[str(name)] = x, label[at]
-    return parts
+def _role(sample: DataFrame, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels of the sampled rows of one role; the other roles are not read."""
+    rows = sample.where(F.col("role") == name).select("label", "x").toArrow()
+    x = np.empty((len(rows), FEATURES), np.float32)
+    at = 0
+    for batch in rows.to_batches():
+        for value in batch.column("x"):
+            x[at] = np.frombuffer(value.as_buffer(), np.float16)
+            at += 1
+    return x, rows.column("label").fill_null(-1).to_numpy()
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, rule: QualityRule = QualityRule(), id_col: str = "doc_id",
@@ -170,20 +170,21 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rule: QualityRule = QualityR
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [text_features(t.as_py()).tobytes() for t in batch.column("text")]
+            rows = [text_features(t.as_py()).astype(np.float16).tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("role"), batch.column("label"), pa.array(rows, pa.binary())], ["role", "label", "x"])
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    got = texts.join(F.broadcast(sample), "id").select("role", "label", "text").mapInArrow(
-        features, "role string, label int, x binary").toArrow()
-    parts = _by_role(got)
-    del got
-    pa.default_memory_pool().release_unused()
-    if "positive" not in parts:
+    at = scratch_path(docs.sparkSession, "quality-sample")
+    (texts.join(F.broadcast(sample), "id").select("role", "label", "text")
+     .mapInArrow(features, "role string, label int, x binary").write.parquet(at))
+    drawn_rows = docs.sparkSession.read.parquet(at)
+    positive, _ = _role(drawn_rows, "positive")
+    if not len(positive):
         return QualityModel(np.zeros(FEATURES + 1), 1.0, 0.0)
-    seen, label = parts["labelled"]
-    unlabelled = parts["unlabelled"][0] if "unlabelled" in parts else seen
-    weights = fit_positive_unlabelled(parts["positive"][0], unlabelled, float(prior), rule)
+    unlabelled, _ = _role(drawn_rows, "unlabelled")
+    seen, label = _role(drawn_rows, "labelled")
+    pa.default_memory_pool().release_unused()
+    weights = fit_positive_unlabelled(positive, unlabelled if len(unlabelled) else seen, float(prior), rule)
     return QualityModel(weights, *_calibrate(_margins(seen, weights).astype(float), label))
 
 
@@ -228,8 +229,10 @@ def rejection_limits(docs: DataFrame, labels: DataFrame, model: QualityModel, ru
 
 def keep_clean(docs: DataFrame, model: QualityModel, limits: list[float], text_col: str = "text") -> DataFrame:
     """``docs`` whose score reaches the limit of their length."""
-    limit = F.element_at(F.array(*map(F.lit, limits)), _length_band(text_col) + 1)
-    return score_quality(docs, model, text_col, "_score").where(F.col("_score") >= limit).drop("_score")
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    limit = F.element_at(F.array(*map(F.lit, limits)), _length_band(text_col) + 1).alias("limit")
+    scored = score_quality(docs.select(row, F.col(f"`{text_col}`").alias("text"), limit), model)
+    return scored.where("score >= limit").select("row.*")
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
