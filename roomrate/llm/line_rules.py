@@ -10,12 +10,13 @@ nothing is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomrate.llm.columns import let
+
 BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]+"
 #: Menus and link bars: short items between these marks.
@@ -43,11 +44,6 @@ class LineRule:
     repeated: float = 0.5
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, which is computed once however often the body uses it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def words_of(text: Column) -> Column:
     """Runs of characters other than ASCII blanks."""
     return F.array_remove(F.split(text, BLANKS), "")
@@ -61,10 +57,10 @@ def repeated_words(words: Column) -> Column:
     def covered(windows: Column) -> Column:
         placed = F.sort_array(F.transform(windows, lambda w, i: F.struct(w.alias("w"), i.alias("i"))))
         same = lambda s, x, k: F.coalesce(F.get(s, k)["w"] == x["w"], F.lit(False))
-        again = _let(placed, lambda s: F.filter(s, lambda x, k: same(s, x, k - 1) | same(s, x, k + 1)))
+        again = let(placed, lambda s: F.filter(s, lambda x, k: same(s, x, k - 1) | same(s, x, k + 1)))
         return F.size(F.array_distinct(F.flatten(F.transform(again, lambda x: F.array(x["i"], x["i"] + 1, x["i"] + 2)))))
 
-    return _let(windows, lambda w: F.when(F.size(F.array_distinct(w)) < F.size(w), covered(w)).otherwise(0))
+    return let(windows, lambda w: F.when(F.size(F.array_distinct(w)) < F.size(w), covered(w)).otherwise(0))
 
 
 def _good_line(line: Column, rule: LineRule) -> Column:
@@ -82,7 +78,7 @@ def _good_line(line: Column, rule: LineRule) -> Column:
         dull = (words > rule.short_line) & (F.size(F.array_distinct(F.split(line, " "))) < words * rule.variety)
         return ~(symbols | navigation | shouting | furniture | dull)
 
-    return _let(words, judged)
+    return let(words, judged)
 
 
 def _judged(text: Column, rule: LineRule) -> Column:
@@ -97,7 +93,7 @@ def _judged(text: Column, rule: LineRule) -> Column:
             repeated_words(words).cast("long").alias("n_repeat_words"),
             F.array_join(F.filter(different, lambda x: _good_line(x, rule)), "\n").alias("left"))
 
-    found = _let(words_of(text), lambda w: _let(lines, lambda x: _let(F.array_distinct(x), lambda d: counted(w, x, d))))
+    found = let(words_of(text), lambda w: let(lines, lambda x: let(F.array_distinct(x), lambda d: counted(w, x, d))))
 
     def verdict(c: Column) -> Column:
         left_chars = F.length(F.regexp_replace(c["left"], BLANKS, ""))
@@ -105,7 +101,7 @@ def _judged(text: Column, rule: LineRule) -> Column:
         return F.struct(*(c[name].alias(name) for name in COUNTS), c["left"].alias("left"), failed.alias("base_failed"),
                         (~failed & (left_chars >= c["word_chars"] * (1 - rule.lost))).alias("kept"))
 
-    return _let(found, verdict)
+    return let(found, verdict)
 
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

@@ -16,9 +16,10 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roomrate.llm.columns import let, scan
 from roomrate.session import scratch_path
 
 KINDS = ("email", "ip", "card", "phone")
@@ -47,7 +48,8 @@ REACH = 80
 #: The form of values that stand after a phrase without a mark.
 SHAPES = {"email": r"\p{L}|@", "ip": r"^[0-9]+(?:\.[0-9]+){3}$", "card": r"^(?:[^0-9]*[0-9]){12,19}[^0-9]*$",
           "phone": r"^(?=[^\p{L}@]*$)(?:[^0-9]*[0-9]){7,15}[^0-9]*$"}
-SPAN = "array<struct<start:int,end:int,kind:string,value:string>>"
+ONE_SPAN = "struct<start:int,end:int,kind:string,value:string>"
+SPAN = f"array<{ONE_SPAN}>"
 
 
 @dataclass(frozen=True)
@@ -77,27 +79,25 @@ def _places(text: Column, form: str, sign: str, kind, valid) -> Column:
     a name, or a function of the text between a match and the one before.
     """
     pairs = F.arrays_zip(F.split(text, form, -1).alias("gap"), F.regexp_extract_all(text, F.lit(form), F.lit(0)).alias("hit"))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
+    none = F.array().cast(SPAN)
 
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
+    def step(at: Column, pair: Column, _: Column) -> tuple[Column, Column]:
+        start = at + F.length(pair["gap"])
         end = start + F.coalesce(F.length(pair["hit"]), F.lit(0))
         name = F.lit(kind) if isinstance(kind, str) else kind(pair["gap"])
         span = F.struct(start.alias("start"), end.alias("end"), name.alias("kind"), pair["hit"].alias("value"))
-        found = F.when(pair["hit"].isNotNull() & valid(pair["hit"]), F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
+        return end, F.when(pair["hit"].isNotNull() & valid(pair["hit"]), F.array(span)).otherwise(none)
 
-    return F.when(text.rlike(sign), F.aggregate(pairs, empty, step, lambda s: s["found"])).otherwise(F.array().cast(SPAN))
+    return F.when(text.rlike(sign), scan(pairs, F.lit(0), step, ONE_SPAN)["out"]).otherwise(none)
 
 
-def _with_forms(docs: DataFrame, text_col: str) -> DataFrame:
-    """``docs`` with finds of fixed form per kind, and values with the words before them as their kind."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    for kind in KINDS:
-        docs = docs.withColumn(f"_{kind}", _places(text, FORMS[kind], SIGNS[kind], kind, lambda v, k=kind: _valid(k, v)))
+def _with_forms(texts: DataFrame) -> DataFrame:
+    """``texts`` with finds of fixed form per kind, and values with the words before them as their kind."""
+    text = F.coalesce("text", F.lit(""))
     before = lambda gap: F.lower(F.regexp_extract(F.right(gap, F.lit(REACH)), CONTEXT, 0))
     values = _places(text, VALUE, VALUE_SIGN, before, lambda v: F.lit(True))
-    return docs.withColumn("_labelled", F.filter(values, lambda v: v["kind"] != ""))
+    return texts.select("*", *(_places(text, FORMS[kind], SIGNS[kind], kind, lambda v, k=kind: _valid(k, v)).alias(kind) for kind in KINDS),
+                        F.filter(values, lambda v: v["kind"] != "").alias("labelled"))
 
 
 def _patterns(context: Column) -> Column:
@@ -139,43 +139,61 @@ def learn_contexts(values: DataFrame, rule: ContextRule = ContextRule()) -> Data
     return trusted.select("label", F.col("found").alias("kind"))
 
 
-def find_private(docs: DataFrame, text_col: str = "text", rule: ContextRule = ContextRule(), keep_text: bool = True) -> DataFrame:
-    """``docs`` with further columns: ``forms`` (finds of fixed form), ``spans`` (all finds) and their numbers per kind.
+def _known_values(rows: DataFrame) -> DataFrame:
+    """(id, label, value, start, end, kind, identifier): values after words, with the kind of the first form that overlaps them, if any.
 
-    The text itself is left out unless ``keep_text``.
-    Both hold start, end, kind and value, ordered by start and then by kind as in
-    ``KINDS``. Finds from contexts never overlap those of fixed form. Null texts have
-    none. Rows may repeat.
+    A value overlaps a form of a kind if, of the forms that begin before it ends, the furthest end lies behind its start. So one
+    ordered pass over the finds of a text tells, however many there are.
     """
-    spark, columns = docs.sparkSession, [F.col(f"`{c}`") for c in docs.columns if c not in ("forms", "spans")]
+    found = rows.where(F.size("labelled") > 0)
+    forms = found.select("id", F.explode(F.concat(*KINDS)).alias("s")).select("id", F.col("s.start").alias("at"), F.lit(0).alias("seeks"), "s")
+    values = found.select("id", F.explode("labelled").alias("s")).select("id", (F.col("s.end") - 1).alias("at"), F.lit(1).alias("seeks"), "s")
+    before = Window.partitionBy("id").orderBy("at", "seeks").rowsBetween(Window.unboundedPreceding, 0)
+    reach = {kind: F.max(F.when((F.col("seeks") == 0) & (F.col("s.kind") == kind), F.col("s.end"))).over(before) for kind in KINDS}
+    kind = F.coalesce(*(F.when(F.col(f"to_{kind}") > F.col("s.start"), kind) for kind in KINDS))
+    return (forms.union(values).select("*", *(end.alias(f"to_{kind}") for kind, end in reach.items())).where("seeks = 1")
+            .select("id", F.explode(_patterns(F.col("s.kind"))).alias("label"), "s.value", "s.start", "s.end", kind.alias("kind"),
+                    (F.col("s.value").rlike("[0-9@]") & (F.length("s.value") >= 6)).alias("identifier")))
+
+
+def _found(docs: DataFrame, text_col: str, rule: ContextRule, keep_text: bool) -> DataFrame:
+    """``row`` (a struct of all columns but the text), ``text`` if kept, ``forms``, ``spans`` and the finds of each kind."""
+    spark, others = docs.sparkSession, [F.col(f"`{c}`") for c in docs.columns if c != text_col]
+    row = F.struct(*others) if others else F.lit(0)
+    kept = _with_forms(docs.select(row.alias("row"), F.col(f"`{text_col}`").alias("text"))).withColumn("id", F.monotonically_increasing_id())
     at = scratch_path(spark, "private-forms")
-    kept = _with_forms(docs.select(*columns), text_col).withColumn("_row", F.monotonically_increasing_id())
-    (kept if keep_text else kept.drop(text_col)).write.parquet(at)
+    (kept if keep_text else kept.drop("text")).write.parquet(at)
     rows = spark.read.parquet(at)
-
-    forms = F.concat(*(f"_{kind}" for kind in KINDS))
-    covering = F.filter("forms", lambda f: (f["start"] < F.col("end")) & (f["end"] > F.col("start")))
-    values = (rows.where(F.size("_labelled") > 0).select("_row", forms.alias("forms"), F.explode("_labelled").alias("l"))
-              .select("_row", "forms", F.explode(_patterns(F.col("l.kind"))).alias("label"), "l.value", "l.start", "l.end")
-              .select("_row", "label", "value", "start", "end", F.get(covering, F.lit(0))["kind"].alias("kind"),
-                      (F.col("value").rlike("[0-9@]") & (F.length("value") >= 6)).alias("identifier")))
     values_at = scratch_path(spark, "private-values")
-    values.write.parquet(values_at)
+    _known_values(rows).write.parquet(values_at)
     values = spark.read.parquet(values_at)
     trusted = learn_contexts(values, rule)
     further = (values.where("kind is null and identifier").drop("kind").join(trusted, "label").where(_fits("label", "kind", "value"))
-               .groupBy("_row", "start", "end", "value").agg(F.max_by("kind", F.struct(F.length("label"), "kind")).alias("kind"))
-               .groupBy("_row").agg(F.collect_list(F.struct("start", "end", "kind", "value")).alias("_further")))
+               .groupBy("id", "start", "end", "value").agg(F.max_by("kind", F.struct(F.length("label"), "kind")).alias("kind"))
+               .groupBy("id").agg(F.collect_list(F.struct("start", "end", "kind", "value")).alias("further")))
 
     def ordered(spans: Column) -> Column:
         keyed = F.transform(spans, lambda s: F.struct(
             s["start"].alias("start"), F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]).alias("k"), s.alias("s")))
-        return F.transform(F.array_sort(keyed), lambda x: x["s"])
+        return F.transform(F.sort_array(keyed), lambda x: x["s"])
+
+    forms = F.concat(*KINDS)
+    return rows.join(further, "id", "left").select(
+        "row", *(["text"] if keep_text else []), *KINDS, ordered(forms).alias("forms"),
+        ordered(F.concat(forms, F.coalesce("further", F.array().cast(SPAN)))).alias("spans"))
+
+
+def find_private(docs: DataFrame, text_col: str = "text", rule: ContextRule = ContextRule(), keep_text: bool = True) -> DataFrame:
+    """``docs`` with further columns: ``forms`` (finds of fixed form), ``spans`` (all finds) and their numbers per kind.
 
-    joined = rows.join(further, "_row", "left").withColumn("_further", F.coalesce("_further", F.array().cast(SPAN)))
-    left = [F.col(f"`{c}`") for c in docs.columns if c not in ("forms", "spans") and (keep_text or c != text_col)]
-    return joined.select(*left, ordered(forms).alias("forms"), ordered(F.concat(forms, "_further")).alias("spans"),
-                         *(F.size(f"_{kind}").cast("long").alias(f"n_{kind}") for kind in KINDS))
+    The text itself is left out unless ``keep_text``. Columns of ``docs`` with the names of these further columns are
+    replaced. ``forms`` and ``spans`` hold start, end, kind and value, ordered by start and then by kind as in ``KINDS``.
+    Finds from contexts never overlap those of fixed form. Null texts have none. Rows may repeat.
+    """
+    added = {"forms": F.col("forms"), "spans": F.col("spans"), **{f"n_{kind}": F.size(kind).cast("long") for kind in KINDS}}
+    left = [F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns
+            if c not in added and (keep_text or c != text_col)]
+    return _found(docs, text_col, rule, keep_text).select(*left, *(value.alias(name) for name, value in added.items()))
 
 
 def listed(spans: str) -> Column:
@@ -184,22 +202,25 @@ def listed(spans: str) -> Column:
 
 
 def mask_private(docs: DataFrame, text_col: str = "text", rule: ContextRule = ContextRule()) -> DataFrame:
-    """``docs`` with every find replaced by its kind in brackets, such as [EMAIL]; overlapping finds become one."""
-    found = find_private(docs, text_col, rule)
-    text = F.col(text_col)
-
-    def join(state: Column, s: Column) -> Column:
-        gap = F.substring(s["text"], state["at"] + 1, s["start"] - state["at"])
-        inside = s["start"] < state["at"]
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
-                        F.when(inside, state["parts"]).otherwise(F.concat(state["parts"], F.array(gap, F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))))).alias("parts"))
-
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    spans = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), text.alias("text")))
-    state = F.aggregate(spans, empty, join)
-    masked = found.withColumn("_state", F.when(F.size("spans") > 0, state))
-    rest = F.array_join(F.concat("_state.parts", F.array(F.substring(text, F.col("_state.at") + 1, F.length(text)))), "")
-    return masked.withColumn(text_col, F.when(F.col("_state").isNull(), text).otherwise(rest)).select(*(F.col(f"`{c}`") for c in docs.columns))
+    """``docs`` with every find replaced by its kind in brackets, such as [EMAIL]; overlapping finds become one.
+
+    All other columns stay as they are, whatever their names.
+    """
+    text = F.col("text")
+
+    def part(at: Column, block: Column) -> Column:
+        """The text of a block of finds, so that no find is looked up from the start of a long text."""
+        return F.struct(at.alias("from"), F.substring(text, at + 1, F.array_max(F.transform(block, lambda s: s["end"])) - at).alias("text"))
+
+    def step(at: Column, s: Column, near: Column) -> tuple[Column, Column]:
+        gap = F.substring(near["text"], at - near["from"] + 1, s["start"] - at)
+        name = F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))
+        return F.greatest(at, s["end"]), F.when(s["start"] < at, F.array().cast("array<string>")).otherwise(F.array(gap, name))
+
+    masked = let(scan(F.col("spans"), F.lit(0), step, "string", part), lambda done: F.concat(
+        F.array_join(done["out"], ""), F.substring(text, done["state"] + 1, F.length(text))))
+    cleaned = F.when(F.size("spans") > 0, masked).otherwise(text)
+    return _found(docs, text_col, rule, True).select(*(cleaned.alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def private_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
