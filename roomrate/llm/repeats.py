@@ -37,7 +37,7 @@ SEED_BYTES = 32
 SLICE_WINDOWS = 1 << 22
 SEGMENT_WINDOWS = 1 << 16
 HOT_GROUP = 2_000
-INDEX_BYTES = 4_000_000
+INDEX_BYTES = 2_000_000
 _ODD = np.random.default_rng(11).integers(0, 2**63, 8, np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE_VALUES = np.random.default_rng(12).integers(0, 2**63, 256, np.uint64)
 
