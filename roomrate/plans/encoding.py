@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from roomrate.operators import encoders
 from roomrate.operators.mutual_info import keep_informative, mutual_information, ranked
-from roomrate.plans.features import (BASE_TRAINING_CTES, TRAINING_CTES,
+from roomrate.plans.features import (BASE_TRAINING_CTES, TRAINING_CTES, base_features_scoring,
                                      base_features_training, scoring_table, training_table)
+from roomrate.session import scratch_path
 from roomrate.sources.tables import Tables
 
 TEXT_CATEGORIES = ["language", "city", "hotel_group", "brand"]
@@ -84,11 +85,24 @@ def mutual_information_job(spark: SparkSession, root: str) -> DataFrame:
     return ranked(mutual_information(rows, MI_FEATURES, "price"))
 
 
-def informative_features_job(spark: SparkSession, root: str,
-                             threshold: float = 0.01) -> DataFrame:
+def informative_features_job(spark: SparkSession, root: str, threshold: float = 0.01,
+                             out: str | None = None) -> DataFrame:
+    """Judge each feature by its mutual information with the price and drop the others.
+
+    The pruned ``training`` and ``scoring`` features are written under ``out`` (default: a fresh
+    folder under the checkpoint folder). Returns the score of and the decision on every feature.
+    """
+    folder = out or scratch_path(spark, "informative-features")
     t = Tables(spark, root)
     rows = base_features_training(t.searches, t.quotes, t.hotels)
-    return keep_informative(mutual_information(rows, MI_FEATURES, "price"), threshold)
+    keep_informative(mutual_information(rows, MI_FEATURES, "price"), threshold).write.mode(
+        "overwrite").parquet(f"{folder}/decisions")
+    decisions = spark.read.parquet(f"{folder}/decisions")
+    unkept = [r.feature for r in decisions.where("kept = 0").collect()]
+    rows.drop(*unkept).write.mode("overwrite").parquet(f"{folder}/training")
+    base_features_scoring(t.scoring, t.hotels).drop(*unkept).write.mode("overwrite").parquet(
+        f"{folder}/scoring")
+    return decisions
 
 
 # ------------------------------------------------------- reference SQL (DuckDB views)

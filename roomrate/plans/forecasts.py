@@ -188,6 +188,36 @@ def mlp_fit_job(spark: SparkSession, root: str, spec: NetSpec = NetSpec()) -> Da
     return net.predict(base_features_scoring(t.scoring, t.hotels))
 
 
+LEVEL_INPUTS = ["user_history", "city", "language", "hotel_group", "brand", "parking", "pool",
+                "children_policy"]
+ABSOLUTE_NET = NetSpec(hidden=(64, 64, 64), batch=64, loss="absolute")
+
+
+def polynomial_inputs(train: DataFrame) -> list:
+    """Scaled lead days and stock with their products up to degree three, and one indicator per
+    training level of the other features; a missing stock counts as the smallest."""
+    bounds = encoders.fit_minmax_values(train, ["lead_days", "stock"])
+    days, stock = (F.coalesce(encoders.minmax_literal_expr(c, *bounds[c]), F.lit(0.0))
+                   for c in ("lead_days", "stock"))
+    levels = category_levels(train, LEVEL_INPUTS).orderBy("column_name", "level").collect()
+    return [*encoders.polynomial_terms(days, stock),
+            *(F.coalesce((F.col(r.column_name).cast("string") == r.level).cast("double"), F.lit(0.0))
+              for r in levels)]
+
+
+def network_forecast_job(spark: SparkSession, root: str, out: str | None = None,
+                         spec: NetSpec = ABSOLUTE_NET) -> DataFrame:
+    """Train a network on absolute error over all searches of an avatar; write the prediction file."""
+    t = Tables(spark, root)
+    train = history_features(t.searches, t.quotes, t.hotels).persist()
+    try:
+        net = fit_network(train, polynomial_inputs(train), "price", spec)
+    finally:
+        train.unpersist()
+    return written_predictions(spark, net.predict(base_features_scoring(t.scoring, t.hotels)),
+                               out or scratch_path(spark, "network-forecast"))
+
+
 # ------------------------------------------------------------------ stacking
 
 

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from roomrate.plans import collection, forecasts, ingest, modeling
+from roomrate.plans import collection, encoding, forecasts, ingest, modeling
 from roomrate.sources import sinks
 from roomrate.sources.tables import Tables
 
@@ -102,3 +102,13 @@ def test_ingested_batches_join_the_history_once(spark, small, tmp_path):
     assert new.count() > 0 and first.count() == before.count() + new.count() == again.count()
     per_search = first.select("query_id", "search_saved_at").distinct().groupBy("query_id").count()
     assert per_search.where("count > 1").count() == 0
+
+
+def test_uninformative_features_are_dropped_on_both_sides(spark, small, tmp_path):
+    folder = str(tmp_path / "informative")
+    decisions = encoding.informative_features_job(spark, small, 0.05, folder).collect()
+    dropped = {r.feature for r in decisions if not r.kept}
+    assert dropped and len(dropped) < len(decisions)
+    for side in ("training", "scoring"):
+        columns = set(spark.read.parquet(f"{folder}/{side}").columns)
+        assert not columns & dropped and {r.feature for r in decisions if r.kept} <= columns

@@ -78,6 +78,18 @@ def test_network_quality(spark, small):
     assert _ratio(fit, test, net.predict(test)) < 0.8
 
 
+def test_absolute_error_network_beats_the_median(spark, small, monkeypatch):
+    from roomrate.models import mlp
+    from roomrate.plans.forecasts import ABSOLUTE_NET, polynomial_inputs
+    monkeypatch.setattr(mlp, "FAN_IN", 3)  # several levels of sums
+    rows = history_features_job(spark, small)
+    fit, test = rows.where("query_id % 5 <> 0"), rows.where("query_id % 5 = 0").withColumn("row_id", F.monotonically_increasing_id()).cache()
+    predicted = mlp.fit_network(fit, polynomial_inputs(fit), "price", ABSOLUTE_NET).predict(test)
+    error = predicted.withColumnRenamed("price", "p").join(test, "row_id").agg(F.avg(F.abs(F.col("p") - F.col("price")))).first()[0]
+    middle = fit.agg(F.median("price")).first()[0]
+    assert error < 0.7 * test.agg(F.avg(F.abs(F.col("price") - middle))).first()[0]
+
+
 def test_id_feature_stack_quality(spark, small):
     from roomrate.plans.features import id_features_job
     from roomrate.plans.forecasts import ID_STACK, fit_stack
