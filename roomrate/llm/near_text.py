@@ -27,7 +27,7 @@ from roomrate.llm.cells import by_cell, in_block_pairs, local_groups, whole_cell
 from roomrate.llm.components import connected_components
 from roomrate.session import scratch_path
 
-WORD_TABLE_SIZE = 1_000_000
+WORD_TABLE_SIZE = 250_000
 SLICE = 4096
 
 
