@@ -34,11 +34,11 @@ def singleton_keys(df: DataFrame, key: list[str], id_col: str) -> DataFrame:
             .where("_n = 1").drop("_n"))
 
 
-def field_values(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
-    """Unpivot to (feature, value) text pairs, one per row and field."""
-    pairs = F.array(*[F.struct(F.lit(name).alias("feature"), expr.cast("string").alias("value"))
-                      for name, expr in fields.items()])
-    return df.select(F.inline(pairs))
+def field_values(df: DataFrame, fields: dict[str, Column], *keep: str) -> DataFrame:
+    """One row per row and field: the ``keep`` columns, the field's name and its value as text."""
+    pairs = [F.struct(F.lit(name).alias("field"), value.cast("string").alias("value"))
+             for name, value in fields.items()]
+    return df.select(*keep, F.explode(F.array(*pairs)).alias("_f")).select(*keep, "_f.*")
 
 
 def marginals(df: DataFrame, fields: dict[str, Column], domain: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def marginals(df: DataFrame, fields: dict[str, Column], domain: DataFrame) -> Da
     ``domain`` has columns (field, value). The per-value counts are a partial
     aggregate; the total comes from the same aggregate, so ``df`` is read once.
     """
-    counts = field_values(df, fields).groupBy("feature", "value").agg(
+    counts = field_values(df, fields).groupBy(F.col("field").alias("feature"), "value").agg(
         F.count(F.lit(1)).alias("_n"))
     dom = domain.select(F.col("field").alias("feature"), "value").distinct()
     both = counts.join(dom, ["feature", "value"], "full")
@@ -119,13 +119,6 @@ def group_zscore(df: DataFrame, group: list[str], value: str, id_col: str,
     return joined.select(id_col, z.alias(name))
 
 
-def field_values(df: DataFrame, fields: dict[str, Column], *keep: str) -> DataFrame:
-    """One row per row and field: the ``keep`` columns, the field's name and its value as text."""
-    pairs = [F.struct(F.lit(name).alias("field"), value.cast("string").alias("value"))
-             for name, value in fields.items()]
-    return df.select(*keep, F.explode(F.array(*pairs)).alias("_f")).select(*keep, "_f.*")
-
-
 def coverage_of_levels(wanted: DataFrame, stored: DataFrame, group: str,
                        fields: dict[str, Column], search: str = "query_id") -> DataFrame:
     """How many stored searches use each value that ``wanted`` rows use, per group and field.
