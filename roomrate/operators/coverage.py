@@ -265,3 +265,31 @@ def planned_sessions(units: DataFrame, unit: str, profiles: DataFrame, rows: Dat
     most = F.greatest(*(F.size(f"_{field}") for field in fields))
     pick = lambda i: F.struct(*(F.get(f"_{field}", (i % F.size(f"_{field}")).cast("int")).alias(field) for field in fields))
     return sets.select(unit, F.explode(F.transform(F.sequence(F.lit(0), most - 1), pick)).alias("_s")).select(unit, "_s.*")
+
+
+# How likely a session makes one, two, three or four searches before the wanted one.
+LEADUP_SHARES = (0.4, 0.3, 0.2, 0.1)
+
+
+def leadup_sessions(targets: DataFrame, domain: DataFrame, seed: int,
+                    shares: tuple[float, ...] = LEADUP_SHARES) -> DataFrame:
+    """One session per target key: a few searches for later stays, then the target itself.
+
+    The service refuses a stay sooner than one asked before, so a session runs from the latest
+    stay to the soonest. The number of earlier searches follows ``shares``; their days are drawn
+    evenly from the allowed days after the target's, all of them where too few exist.
+    Every draw depends on the target and the seed alone.
+    """
+    ends = [sum(shares[:i + 1]) for i in range(len(shares) - 1)]
+    drawn = uniform(seed, *KEY, stream="lead-up searches")
+    count = F.lit(1) + sum((drawn >= end).cast("int") for end in ends)
+    later = F.filter(F.array_distinct("_days"), lambda day: day > F.col("lead_days"))
+    keyed = F.transform(later, lambda day: F.struct(
+        uniform(seed, *KEY, day, stream="lead-up day").alias("k"), day.alias("day")))
+    chosen = F.transform(F.slice(F.array_sort(keyed), 1, count), lambda e: e["day"])
+    days = F.sort_array(F.array_append(chosen, F.col("lead_days")), asc=False)
+    rows = targets.select(*KEY, domain_values(domain, "date").cast("array<int>").alias("_days"))
+    return rows.select("city", "language", "mobile", F.col("lead_days").alias("target_days"),
+                       F.posexplode(days).alias("_at", "_day")).select(
+        "city", "language", "mobile", "target_days", (F.col("_at") + 1).alias("position"),
+        F.col("_day").alias("lead_days"))

@@ -148,3 +148,22 @@ def order_number(df: DataFrame, order_cols: list[str], out_col: str) -> DataFram
     return (placed.join(offsets, "_task")
             .withColumn(out_col, F.col("_offset") + F.col("_at").bitwiseAND((1 << 33) - 1))
             .drop("_task", "_at", "_offset"))
+
+
+def events_until(events: DataFrame, times: DataFrame, count_col: str) -> DataFrame:
+    """For each distinct time in ``times``, the sum of ``count_col`` over events up to and at it.
+
+    Both tables hold their time in ``at``. Times are summed up first, then each day is run
+    through by itself, and the table of days gives it the sum of the days before.
+    """
+    asked = times.select("at", F.lit(0).cast("long").alias(count_col), F.lit(True).alias("_asked"))
+    points = (events.select("at", count_col, F.lit(False).alias("_asked")).unionByName(asked)
+              .where(F.col("at").isNotNull()).groupBy("at")
+              .agg(F.sum(count_col).alias("_n"), F.max("_asked").alias("_asked"))
+              .withColumn("_day", F.to_date("at")))
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = points.groupBy("_day").agg(F.sum("_n").alias("_n")).select(
+        "_day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    return (points.withColumn("_sum", F.sum("_n").over(within)).where("_asked").join(days, "_day")
+            .select("at", (F.col("_sum") + F.col("_offset")).alias(count_col)))

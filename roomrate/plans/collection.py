@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomrate.operators import coverage, profile
+from roomrate.operators.raking import matching_weights
 from roomrate.plans.profile import scoring_fields
 from roomrate.session import scratch_path
 from roomrate.sources.sinks import latest_version, read_version, write_new_version
@@ -139,6 +140,19 @@ def plan_user_sessions_job(spark: SparkSession, root: str, users: int = 15,
     return plan.select("user_no", F.row_number().over(order).alias("position"), *FIELDS)
 
 
+def plan_leadup_sessions_job(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Sessions that reach every worklist key still to collect by a user with earlier searches."""
+    t = Tables(spark, root)
+    pending = coverage.collection_worklist(t.scoring, t.searches).where("submitted = 0")
+    return coverage.leadup_sessions(pending, t.api_domain, seed)
+
+
+def training_weights_job(spark: SparkSession, root: str) -> DataFrame:
+    """Weights of the collected search keys, so that together they resemble the scoring rows."""
+    t = Tables(spark, root)
+    return matching_weights(t.searches, t.scoring, FIELDS)
+
+
 def coverage_check_job(spark: SparkSession, root: str) -> DataFrame:
     """Whether stored searches use every language, day and device that scoring rows use, per city."""
     t = Tables(spark, root)

@@ -98,6 +98,25 @@ def history_features(searches: DataFrame, quotes: DataFrame, hotels: DataFrame,
     return enrich_with_hotels(rows, safe_hotel_labels(hotels)).select(*BASE_TRAINING_COLUMNS)
 
 
+def repeat_visit_effect(rows: DataFrame, max_history: int = 3) -> DataFrame:
+    """Prices quoted to returning users against those of first-time users, per number of visits.
+
+    Only like is compared with like: an offer (hotel and search key) counts for a number of
+    earlier searches when it was also quoted to a user without any, and it counts once,
+    however often it was quoted. ``rows`` are history features; rows without a price do not count.
+    """
+    visits = range(1, max_history + 1)
+    mean = lambda n: F.avg(F.when(F.col("user_history") == n, F.col("price")))
+    offers = rows.groupBy("hotel_id", *SEARCH_KEY).agg(
+        mean(0).alias("first"), F.array(*(F.struct(F.lit(n).alias("user_history"), mean(n).alias("again"))
+                                          for n in visits)).alias("_visits"))
+    pairs = offers.where(F.col("first").isNotNull()).select("first", F.inline("_visits")).where(
+        F.col("again").isNotNull())
+    return pairs.groupBy("user_history").agg(
+        F.count("*").alias("matches"), F.avg("first").alias("first_price"),
+        F.avg("again").alias("return_price")).withColumn("ratio", F.try_divide("return_price", "first_price"))
+
+
 ID_COLUMNS = ["query_id", "avatar_code", "language", "city", "lead_days", "mobile",
               "hotel_id", "stock", *HOTEL_ATTRS]
 
@@ -163,6 +182,11 @@ def history_features_job(spark: SparkSession, root: str) -> DataFrame:
     return history_features(t.searches, t.quotes, t.hotels)
 
 
+def repeat_visit_effect_job(spark: SparkSession, root: str) -> DataFrame:
+    """Whether returning users are quoted other prices than first-time users for the same offer."""
+    return repeat_visit_effect(history_features_job(spark, root))
+
+
 def id_features_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return id_features(t.searches, t.quotes, t.hotels)
@@ -250,6 +274,16 @@ FROM hist k JOIN dq ON dq.query_id = k.query_id JOIN sh h ON h.hotel_id = dq.hot
 WHERE k.user_history <= 3
 """
 
+REPEAT_VISIT_EFFECT_SQL = f"""
+WITH offers AS (
+  SELECT hotel_id, city, language, lead_days, mobile, user_history, avg(price) AS price
+  FROM ({HISTORY_FEATURES_SQL}) GROUP BY ALL)
+SELECT b.user_history, count(*) AS matches, avg(a.price) AS first_price, avg(b.price) AS return_price,
+       avg(b.price) / nullif(avg(a.price), 0) AS ratio
+FROM offers a JOIN offers b USING (hotel_id, city, language, lead_days, mobile)
+WHERE a.user_history = 0 AND b.user_history > 0 GROUP BY b.user_history
+"""
+
 ID_FEATURES_SQL = "WITH " + TRAINING_CTES + "," + SAFE_HOTELS_CTES + r""",
 rows AS (
   SELECT k.query_id, k.avatar_id, k.language, k.city, k.lead_days, k.mobile, dq.hotel_id,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roomrate.functions.stamps import LOG_RECORD_PATTERN, parse_log_time
-from roomrate.operators.windows import forward_fill, nested_sequence
+from roomrate.operators.windows import events_until, forward_fill, nested_sequence
 from roomrate.sources.replies import PRICE_ITEM, REQUEST, max_query_id
 
 # Message prefixes and the record kind each one marks, longest first.
@@ -56,22 +56,28 @@ def _payload(message: Column, kind: Column) -> Column:
     return expr
 
 
+def with_message(lines: DataFrame) -> DataFrame:
+    """Lines with the time (UTC), level and message of their record.
+
+    Continuation lines (no leading time) have none of the three.
+    """
+    part = lambda i: F.regexp_extract("line", LOG_RECORD_PATTERN, i)
+    at = parse_log_time(F.nullif(part(1), F.lit("")))
+    return lines.select("log_file", "line_no", at.alias("logged_at"), part(2).alias("_level"),
+                        part(3).alias("_message")).select(
+        "log_file", "line_no", "logged_at",
+        *(F.when(F.col("logged_at").isNotNull(), F.col(f"_{c}")).alias(c) for c in ("level", "message")))
+
+
 def parse_records(lines: DataFrame) -> DataFrame:
     """One row per record line: time (UTC), level, kind, payload text and status code.
 
     Continuation lines (no leading time) give no row. Pure column expressions,
     so this works on a streaming DataFrame as well.
     """
-    m = F.regexp_extract("line", LOG_RECORD_PATTERN, 3)
-    with_parts = lines.select(
-        "log_file", "line_no",
-        F.regexp_extract("line", LOG_RECORD_PATTERN, 1).alias("_time"),
-        F.regexp_extract("line", LOG_RECORD_PATTERN, 2).alias("level"),
-        m.alias("_msg"))
-    records = with_parts.where(F.col("_time") != "").withColumn(
-        "logged_at", parse_log_time("_time")).where(F.col("logged_at").isNotNull())
-    kind = _kind(F.col("_msg"))
-    payload = _payload(F.col("_msg"), kind)
+    records = with_message(lines).where(F.col("logged_at").isNotNull())
+    kind = _kind(F.col("message"))
+    payload = _payload(F.col("message"), kind)
     status = F.when(kind == "status", F.regexp_extract(payload, r"^\s*(\d+)", 1))
     return records.select(
         "log_file", "line_no", "logged_at", "level", kind.alias("kind"),
@@ -86,6 +92,12 @@ def parse_payload(text: Column | str) -> Column:
                                       "columnNameOfCorruptRecord": "_corrupt_record"})
 
 
+def gives_search(payload: Column) -> Column:
+    """Whether a parsed reply holds a request and a list of prices, which may be empty."""
+    return (payload.isNotNull() & payload["_corrupt_record"].isNull()
+            & payload["request"].isNotNull() & payload["prices"].isNotNull())
+
+
 def payload_columns(records: DataFrame) -> DataFrame:
     """Typed fields of query, random-query and response records.
 
@@ -126,8 +138,7 @@ def recover_from_logs(lines: DataFrame, searches: DataFrame) -> DataFrame:
     marked = events.select(
         "log_file", "line_no", "kind", "_p",
         F.when((F.col("kind") == "query") & ok, F.col("_p.avatar_name")).alias("_query_name"),
-        ((F.col("kind") == "response") & ok & F.col("_p.request").isNotNull()
-         & F.col("_p.prices").isNotNull()).alias("_reply"))
+        ((F.col("kind") == "response") & gives_search(F.col("_p"))).alias("_reply"))
     named = forward_fill(marked.withColumn(
         "_name_struct", F.when(F.col("kind") == "query",
                                F.struct(F.col("_query_name").alias("v")))),
@@ -149,6 +160,40 @@ def recover_from_logs(lines: DataFrame, searches: DataFrame) -> DataFrame:
         F.col("_item.stock").alias("stock"))
 
 
+SKIPPED = "Generated query has already been submitted, need of generating a new one"
+
+
+def run_report(lines: DataFrame, quota_days: int = 7) -> DataFrame:
+    """One row per log file: its times, requests, refusals, skipped keys and yield.
+
+    ``week_requests`` counts the requests of all files in the ``quota_days`` up to the end of
+    the run, which is what the service's quota looks at. Lines are parsed once, into one
+    small row per file and second; all further steps read those.
+    """
+    message, payload = F.col("message"), F.col("_p")
+    status = F.regexp_extract("message", r"^Response status: (\d+)$", 1)
+    reply = F.when(message.startswith("Response: "), F.substring(message, len("Response: ") + 1, 1 << 30))
+    good = F.coalesce(gives_search(payload), F.lit(False))
+    seconds = (with_message(lines).withColumn("_p", parse_payload(reply)).groupBy("log_file", "logged_at").agg(
+        F.count_if(status != "").alias("requests"),
+        F.count_if((status != "") & ~status.rlike("^0*200$")).alias("refused"),
+        F.count_if(message == SKIPPED).alias("skipped"),
+        F.count_if(good).alias("searches"),
+        F.coalesce(F.sum(F.when(good, F.size(payload["prices"]))), F.lit(0)).alias("quotes"))
+        .checkpoint())
+    runs = seconds.groupBy("log_file").agg(
+        F.min("logged_at").alias("started_at"), F.max("logged_at").alias("ended_at"),
+        *(F.sum(c).alias(c) for c in ("requests", "refused", "skipped", "searches", "quotes")))
+    window_start = F.col("ended_at") - F.make_dt_interval(F.lit(quota_days))
+    bounds = runs.select(F.explode(F.array("ended_at", window_start)).alias("at"))
+    total = events_until(seconds.select(F.col("logged_at").alias("at"), "requests"), bounds, "requests")
+    runs = runs.withColumn("_from", window_start)
+    return (runs.join(total.select(F.col("at").alias("ended_at"), F.col("requests").alias("_all")), "ended_at", "left")
+            .join(total.select(F.col("at").alias("_from"), F.col("requests").alias("_before")), "_from", "left")
+            .select("log_file", "started_at", "ended_at", "requests", "refused", "skipped", "searches",
+                    "quotes", (F.col("_all") - F.col("_before")).alias("week_requests")))
+
+
 def unparsed_replies(lines: DataFrame) -> DataFrame:
     """Reply records whose payload does not parse into a reply, for inspection."""
     records = parse_records(lines).where(F.col("kind") == "response")
@@ -242,3 +287,25 @@ SELECT CAST(query_id AS BIGINT) AS query_id,
   CAST(json_extract(item, '$.stock') AS INTEGER) AS stock
 FROM items
 """
+
+# Each file's own counts, and the requests of all files in the week before its last record.
+COLLECTION_RUNS_SQL = "WITH " + RECORDS_CTE + r""",
+marked AS (
+  SELECT *, regexp_extract(msg, '^Response status: (\d+)$', 1) AS status,
+    CASE WHEN kind = 'response' THEN replace(payload, '''', '"') END AS js FROM rec3),
+replied AS (
+  SELECT *, CASE WHEN json_valid(js) AND json_type(CAST(js AS JSON), '$.request') = 'OBJECT'
+                  AND json_type(CAST(js AS JSON), '$.prices') = 'ARRAY'
+                 THEN json_array_length(js, '$.prices') END AS items FROM marked),
+runs AS (
+  SELECT log_file, min(logged_at) AS started_at, max(logged_at) AS ended_at,
+    count(*) FILTER (status <> '') AS requests,
+    count(*) FILTER (TRY_CAST(status AS BIGINT) <> 200) AS refused,
+    count(*) FILTER (msg = 'Generated query has already been submitted, need of generating a new one') AS skipped,
+    count(items) AS searches, CAST(coalesce(sum(items), 0) AS BIGINT) AS quotes
+  FROM (SELECT DISTINCT log_file FROM run_logs) LEFT JOIN replied USING (log_file) GROUP BY log_file)
+SELECT *, CASE WHEN ended_at IS NOT NULL THEN (
+    SELECT count(*) FROM marked m WHERE m.status <> '' AND m.logged_at <= r.ended_at
+      AND m.logged_at > r.ended_at - INTERVAL 7 DAY) END AS week_requests
+FROM runs r
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roomrate.models import trees
 from roomrate.operators import coverage, profile
+from roomrate.operators.raking import matching_weights
 from roomrate.plans import collection, forecasts
 from roomrate.sources.tables import Tables
 from tests.helpers import assert_same, rows_of
@@ -81,3 +82,65 @@ def test_forecast_errors_agree_across_columns(spark, small, tmp_path):
     assert stored.where("query_id % 5 <> fold").isEmpty()
     spread = stored.agg(F.stddev_pop("price")).first()[0]
     assert math.sqrt(squares / n) < 0.6 * spread
+
+
+def _gaps(weights, shares, fields):
+    """ln(weight) minus what the fields' factors explain, per key; equal for all keys when the weights are right."""
+    held = {}
+    for r in weights:
+        for f in fields:
+            held[f, r[f]] = held.get((f, r[f]), 0.0) + r.weight
+    return [math.log(r.weight) - sum((shares.get((f, r[f]), 0.0) - held[f, r[f]]) / 0.001 for f in fields)
+            for r in weights if r.weight > 1e-12]
+
+
+def _shares(rows, fields):
+    n = rows.count()
+    return {(f, r[f]): r["count"] / n for f in fields for r in rows.groupBy(f).count().collect()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_training_weights_follow_their_factors(spark, data_root, folder):
+    t = Tables(spark, f"{data_root}/{folder}")
+    weights = collection.training_weights_job(spark, f"{data_root}/{folder}").collect()
+    assert len(weights) == t.searches.select(*collection.FIELDS).distinct().count()
+    assert sum(r.weight for r in weights) == pytest.approx(1, abs=1e-9) and min(r.weight for r in weights) >= 0
+    gaps = _gaps(weights, _shares(t.scoring, collection.FIELDS), collection.FIELDS)
+    assert max(gaps) - min(gaps) < 1e-5
+
+
+def test_matching_weights_of_matching_keys_are_equal(spark):
+    keys = spark.createDataFrame([("a", 1), ("a", 2), ("A", 1), ("A", 2), ("A", 2)], "city string, mobile int")
+    wanted = keys.distinct()
+    assert {round(r.weight, 12) for r in matching_weights(keys, wanted, ["city", "mobile"]).collect()} == {0.25}
+    assert matching_weights(keys, wanted.limit(0), ["city", "mobile"]).count() == 0
+    assert matching_weights(keys.limit(0), wanted, ["city", "mobile"]).count() == 0
+    # no weights of these keys could give the value a half of the rows and 2 none
+    apart = spark.createDataFrame([("a", 2), ("A", 2), ("b", 1)], "city string, mobile int")
+    found = matching_weights(apart, wanted.where("mobile = 1"), ["city", "mobile"]).collect()
+    gaps = _gaps(found, _shares(wanted.where("mobile = 1"), ["city", "mobile"]), ["city", "mobile"])
+    assert max(gaps) - min(gaps) < 1e-5
+
+
+def test_leadup_sessions_end_with_their_target(spark):
+    days = spark.createDataFrame([("date", str(d)) for d in [*range(12), 100]], "field string, value string")
+    targets = spark.range(20_000).selectExpr("concat('c', id) AS city", "cast(id % 12 AS int) AS lead_days",
+                                             "'l' AS language", "cast(id % 2 AS int) AS mobile")
+    plan = coverage.leadup_sessions(targets, days, 3).cache()
+    sessions = plan.groupBy("city", "target_days").agg(
+        F.count("*").alias("n"), F.max("position").alias("last"), F.count_distinct("lead_days").alias("days"),
+        F.transform(F.array_sort(F.collect_list(F.struct("position", "lead_days"))), lambda e: e["lead_days"]).alias("order"))
+    assert sessions.count() == 20_000
+    assert sessions.where("n <> last OR n <> days OR element_at(order, -1) <> target_days"
+                          " OR order <> sort_array(order, false)").isEmpty()
+    assert sessions.where("target_days = 11 AND n <> 2").isEmpty()
+    free = {r.n - 1: r["count"] for r in sessions.where("target_days < 9").groupBy("n").count().collect()}
+    total = sum(free.values())
+    assert all(abs(free[k] - total * p) < 4 * math.sqrt(total * p * (1 - p))
+               for k, p in enumerate(coverage.LEADUP_SHARES, 1))
+    first = {r.lead_days: r["count"] for r in plan.where("target_days = 0 AND lead_days > 0")
+             .groupBy("lead_days").count().collect()}
+    mean = sum(first.values()) / 12
+    assert len(first) == 12 and all(abs(c - mean) < 5 * math.sqrt(mean) for c in first.values())
+    again = coverage.leadup_sessions(targets.repartition(7), days.repartition(3), 3)
+    assert again.exceptAll(plan).isEmpty()

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from roomrate.models import trees
 from roomrate.sources.tables import Tables
+from roomrate.streaming import forecast_check
 from roomrate.streaming import ingest as streaming
 
 
@@ -37,3 +39,23 @@ def test_log_stream_restarts_without_repeating(spark, small, tmp_path):
     first = streaming.run_log_stream(spark, inbox, None, work).count()
     again = streaming.run_log_stream(spark, inbox, None, work).count()
     assert first == again > 0
+
+
+def test_forecast_check_restarts_and_beats_the_mean_price(spark, small, tmp_path):
+    t = Tables(spark, small)
+    inbox, work, preset = str(tmp_path / "inbox"), str(tmp_path / "work"), trees.BoostPreset(rounds=8, rate=0.3, depth=6)
+    _arrive(t.replies, inbox, 0)
+    first = forecast_check.run_forecast_check(t, inbox, None, work, preset).agg(F.sum("quotes")).first()[0]
+    _arrive(t.replies, inbox, 1)
+    days = {r.day: r for r in forecast_check.run_forecast_check(t, inbox, None, work, preset).collect()}
+    new = (streaming.reply_rows(t.replies).where("price IS NOT NULL")
+           .join(t.hotels.select("hotel_id"), "hotel_id").withColumn("day", F.to_date("received_at")))
+    want = {r.day: r for r in new.groupBy("day").agg(F.count("*").alias("quotes"), F.avg("price").alias("price")).collect()}
+    assert 0 < first < sum(r.quotes for r in days.values())
+    assert {d: (r.quotes, round(r.mean_price, 6)) for d, r in days.items()} == {
+        d: (r.quotes, round(r.price, 6)) for d, r in want.items()}
+    mean = t.quotes.agg(F.avg("price")).first()[0]
+    plain = new.agg(F.avg((F.col("price") - mean) ** 2)).first()[0]
+    total = sum(r.quotes for r in days.values())
+    assert sum(r.quotes * r.rmse ** 2 for r in days.values()) / total < 0.6 ** 2 * plain
+    assert all(abs(r.bias) <= r.rmse for r in days.values())
