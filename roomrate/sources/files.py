@@ -10,10 +10,11 @@ readers turn such folders into the typed tables the jobs read, and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roomrate.operators.joins import broadcast_if_small
 from roomrate.sources.tables import QUOTES, SEARCHES
 
 SEARCH_FILES = "*queries*"
@@ -79,16 +80,19 @@ def read_appended(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_log_files(spark: SparkSession, folder: str, glob: str = "*.log") -> DataFrame:
     """Raw run logs as (log_file, line_no, line), line numbers 1-based within each file.
 
-    Each file is read whole by one task, which keeps its line order; log files
-    are written by one run each, so a file is small next to the folder.
+    A large file is read in blocks by many tasks. Lines are stored with their order
+    within the block; the table of blocks then tells how many lines come before each.
     """
     files = (spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", True)
-             .text(folder, wholetext=True))
-    named = files.select(F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1)
-                         .alias("log_file"), F.split("value", r"\r?\n").alias("_lines"))
-    lines = named.select("log_file", F.size("_lines").alias("_n"),
-                         F.posexplode("_lines").alias("_pos", "line"))
-    # a final newline leaves one empty trailing piece, which is no line
-    trailing = (F.col("_pos") == F.col("_n") - 1) & (F.col("line") == "")
-    return lines.where(~trailing).select(
-        "log_file", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+             .option("lineSep", "\n").text(folder))
+    lines = files.select(
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_name").alias("log_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_at"),
+        F.regexp_replace("value", r"\r$", "").alias("line")).checkpoint()
+    blocks = lines.groupBy("_file", "_block").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1
+    starts = blocks.select("_file", "_block", shift.alias("_shift"))
+    return lines.join(broadcast_if_small(starts), ["_file", "_block"]).select(
+        "log_file", (F.col("_at") + F.col("_shift")).cast("int").alias("line_no"), "line")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from roomrate.sources import files
 from roomrate.sources.tables import Tables
 
@@ -50,7 +52,8 @@ def test_appended_batches_partition_by_day(spark, small, tmp_path):
     assert days == {r[0] for r in t.quotes.selectExpr("to_date(saved_at)").distinct().collect()}
 
 
-def test_log_files_read_back_with_line_numbers(spark, small, tmp_path):
+@pytest.mark.parametrize("block_bytes", ["128m", "20000"])
+def test_log_files_read_back_with_line_numbers(spark, small, tmp_path, block_bytes):
     logs = Tables(spark, small).run_logs
     rows = logs.collect()
     by_file = {}
@@ -62,6 +65,10 @@ def test_log_files_read_back_with_line_numbers(spark, small, tmp_path):
         with open(folder / name, "w", newline="") as f:
             f.write("\n".join(lines[i] for i in sorted(lines)) + "\n")
     names = list(by_file)
-    back = files.read_log_files(spark, str(folder), glob="*")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    try:
+        back = files.read_log_files(spark, str(folder), glob="*").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     want = sorted((n, i, by_file[n][i]) for n in names for i in by_file[n])
-    assert sorted(tuple(r) for r in back.collect()) == want
+    assert sorted(tuple(r) for r in back) == want
