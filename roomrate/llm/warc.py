@@ -9,6 +9,7 @@ a record is a value, and the line separator is an empty skippable frame.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import struct
 from collections.abc import Iterator
@@ -31,7 +32,7 @@ REVISIT_BYTES = 100
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def train_dictionary(pages: DataFrame) -> bytes:
+def train_dictionary(pages: DataFrame, date: str) -> bytes:
     """A dictionary from up to ``SAMPLE_ROWS`` payloads chosen by hash, each read up to ``SAMPLE_BYTES``.
 
     Ids are drawn first, so that only the payloads drawn leave their tasks.
@@ -40,24 +41,26 @@ def train_dictionary(pages: DataFrame) -> bytes:
     chosen = pages.where("size > 0 and id is not null").select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS)
     rows = (pages.where("size > 0").join(F.broadcast(chosen), "id").select("id", F.substring("payload", 1, SAMPLE_BYTES).alias("payload"))
             .dropDuplicates(["id"]).collect())
-    samples = [record_head(str(r.id), "", "response", "", len(r.payload), None) + bytes(r.payload) for r in sorted(rows, key=lambda r: r.id)]
+    samples = [record_head(str(r.id), "", "response", "", len(r.payload), None, date) + bytes(r.payload) for r in sorted(rows, key=lambda r: r.id)]
     try:
         return zstandard.train_dictionary(DICTIONARY_SIZE, samples).as_bytes()
     except zstandard.ZstdError:
         return b""
 
 
-def record_head(page: str, url: str, kind: str, digest: str, size: int, refers_to: int | None) -> bytes:
+def record_head(page: str, url: str, kind: str, digest: str, size: int, refers_to: int | None, date: str) -> bytes:
     """Header lines of one record, up to and with the empty line."""
-    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{page}>",
+    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{page}>", f"WARC-Date: {date}",
              f"WARC-Target-URI: {' '.join(url.split())}", f"WARC-Payload-Digest: sha256:{digest}"]
     if kind == "revisit":
         lines += [f"WARC-Profile: {REVISIT_PROFILE}", f"WARC-Refers-To: <urn:page:{refers_to}>"]
+    else:
+        lines.append("Content-Type: text/html")
     return "\r\n".join([*lines, f"WARC-Payload-Length: {size}",
                         f"Content-Length: {size if kind == 'response' else 0}", "", ""]).encode()
 
 
-def _write(dictionary: bytes):
+def _write(dictionary: bytes, date: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         packer = zstandard.ZstdCompressor(level=3, dict_data=own)
@@ -68,7 +71,7 @@ def _write(dictionary: bytes):
             for r in zip(*(batch.column(c).to_pylist() for c in ("id", "url", "kind", "digest", "size", "refers_to", "payload"))):
                 page, url, kind, digest, size, refers_to, payload = r
                 body = payload or b"" if kind == "response" else b""
-                head = record_head("" if page is None else str(page), url or "", kind, digest, size, refers_to)
+                head = record_head("" if page is None else str(page), url or "", kind, digest, size, refers_to, date)
                 frames.append(packer.compress(head + body + b"\r\n\r\n"))
             yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], ["value"])
     return run
@@ -98,14 +101,17 @@ def read_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         yield fields, rest[:int(fields["Content-Length"])]
 
 
-def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> None:
+def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
+                   written_at: dt.datetime | None = None) -> None:
     """Write one record per row as archive files under ``path``.
 
     The payload is the html in UTF-8; null counts as empty. Of equal payloads of at
     least ``REVISIT_BYTES`` bytes the one with the smallest id is a response and the
     others are revisits of it; shorter ones are all responses. Rows without an id
-    are responses, and so are repeated rows of the smallest id. Extra columns are ignored.
+    are responses, and so are repeated rows of the smallest id. Extra columns are ignored. All records bear the
+    time ``written_at`` (now by default), as tables of pages do not tell when a page was fetched.
     """
+    date = (written_at or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col(html_col).cast("binary"), F.lit(b""))
     source = (pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"))
               .withColumn("size", F.length("payload").cast("long")).withColumn("digest", F.sha2("payload", 256)))
@@ -114,7 +120,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     kind = F.when(F.col("id") > F.col("first_id"), "revisit").otherwise("response")
     records = (source.join(first, "digest", "left").withColumn("kind", kind)
                .withColumn("refers_to", F.when(F.col("kind") == "revisit", F.col("first_id"))))
-    records.mapInArrow(_write(train_dictionary(source)), "value binary").select(
+    records.mapInArrow(_write(train_dictionary(source, date), date), "value binary").select(
         F.col("value").cast("string")).write.option("lineSep", SEPARATOR).text(path)
 
 

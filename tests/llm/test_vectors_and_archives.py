@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 
 import numpy as np
 
@@ -80,5 +81,10 @@ def test_archives_give_back_every_page(spark):
         assert found[page].refers_to == (None if original == page else original)
         assert original != page or found[page].payload == body
     assert len(found) == len(pages)
-    head = bytes(spark.read.format("binaryFile").load(path).first().content[:4])
-    assert int.from_bytes(head, "little") == warc.DICTIONARY_FRAME
+    files = [bytes(r.content) for r in spark.read.format("binaryFile").load(path).collect()]
+    assert all(int.from_bytes(f[:4], "little") == warc.DICTIONARY_FRAME for f in files)
+    heads = [head for f in files for head, _ in warc.read_records(f)]
+    required = {"WARC-Record-ID", "Content-Length", "WARC-Date", "WARC-Type"}
+    assert len(heads) == len(pages) and all(required <= head.keys() for head in heads)
+    assert all(re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", head["WARC-Date"]) for head in heads)
+    assert all(head["Content-Type"] == "text/html" for head in heads if head["WARC-Type"] == "response")
