@@ -94,3 +94,8 @@ def test_grouped_features_are_saved_for_both_sides(spark, small, tmp_path):
     score = spark.read.parquet(f"{tmp_path}/scoring")
     assert "hotel_id" not in train.columns and train.count() > 0
     assert set(train.columns) - set(score.columns) <= {"query_id", "avatar_id", "price"}
+
+
+def test_boosted_trees_keep_no_node_ids(spark):
+    """Writing node ids anew for every level took longer than finding them."""
+    assert not trees.boosted(trees.BoostPreset()).getCacheNodeIds()
