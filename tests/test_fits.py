@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from roomrate.models import trees
+from roomrate.models import mlp, trees
 from roomrate.operators.mutual_info import bin_values, mutual_information
 from roomrate.plans import engineered, forecasts, modeling
 from roomrate.plans.features import base_features_training_job
@@ -99,3 +100,19 @@ def test_grouped_features_are_saved_for_both_sides(spark, small, tmp_path):
 def test_boosted_trees_keep_no_node_ids(spark):
     """Writing node ids anew for every level took longer than finding them."""
     assert not trees.boosted(trees.BoostPreset()).getCacheNodeIds()
+
+
+def test_network_rows_are_kept_as_blocks_and_steps_follow_adam():
+    rng = np.random.default_rng(3)
+    x, y = rng.random((40, 3)), rng.random(40)
+    spec = mlp.NetSpec(hidden=(4,), batch=40)
+    params = mlp._init([3, 4, 1], 0)
+    zeros = [np.zeros_like(p) for p in params]
+    block = pd.concat(mlp._packed([pd.DataFrame({"x": list(x), "y": y})]))
+    assert len(block) == 1
+    run, _ = mlp._epoch_fn(params, (zeros, zeros), 0, spec, 0)
+    done = next(run([block]))
+    # the first step of Adam moves every weight with a slope by the rate
+    moved = done["p"][0] / 40 - mlp._flat(params)
+    sloped = np.abs(done["m"][0]) > 1e-4
+    assert sloped.any() and np.abs(moved[sloped]) == pytest.approx(spec.rate, rel=1e-2)
