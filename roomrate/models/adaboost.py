@@ -58,13 +58,16 @@ class AdaBoostModel:
 
 def weighted_median(pairs: str) -> Column:
     """Smallest prediction whose cumulative weight (in sorted order) reaches half the total."""
-    ordered = F.array_sort(F.col(pairs))
-    total = F.aggregate(ordered, F.lit(0.0), lambda acc, e: acc + e["w"])
-    cum = F.transform(ordered, lambda e, i: F.struct(
-        e["p"].alias("p"),
-        F.aggregate(F.slice(ordered, 1, i + 1), F.lit(0.0), lambda acc, x: acc + x["w"])
-        .alias("c")))
-    return F.filter(cum, lambda e: e["c"] >= total / 2)[0]["p"]
+    def median(ordered: Column) -> Column:
+        total = F.aggregate(ordered, F.lit(0.0), lambda acc, e: acc + e["w"])
+        return F.transform(F.array(total), lambda whole: F.aggregate(
+            ordered, F.struct(F.lit(0.0).alias("c"), F.lit(None).cast("double").alias("p")),
+            lambda acc, e: F.struct((acc["c"] + e["w"]).alias("c"), F.coalesce(
+                acc["p"], F.when(acc["c"] + e["w"] >= whole / 2, e["p"])).alias("p")),
+            lambda acc: acc["p"]))[0]
+
+    # one-element arrays hold the sorted pairs and their total, so each is worked out once a row
+    return F.transform(F.array(F.array_sort(F.col(pairs))), median)[0]
 
 
 def fit_adaboost(train: DataFrame, rounds: int = 50, depth: int = 6, label: str = "price",

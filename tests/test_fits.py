@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from roomrate.models import mlp, trees
+from roomrate.models import adaboost, mlp, trees
 from roomrate.operators.mutual_info import bin_values, mutual_information
 from roomrate.plans import engineered, forecasts, modeling
 from roomrate.plans.features import base_features_training_job
@@ -97,6 +97,18 @@ def test_grouped_features_are_saved_for_both_sides(spark, small, tmp_path):
     assert set(train.columns) - set(score.columns) <= {"query_id", "avatar_id", "price"}
 
 
+def test_weighted_median_sorts_a_row_once(spark):
+    rng = np.random.default_rng(5)
+    rows = [([(float(p), float(w)) for p, w in zip(rng.integers(0, 20, 9), rng.random(9))],) for _ in range(50)]
+    df = spark.createDataFrame(rows, "pairs array<struct<p double, w double>>").select(
+        "pairs", adaboost.weighted_median("pairs").alias("median"))
+    assert df._jdf.queryExecution().analyzed().toString().count("array_sort") == 1
+    for pairs, median in df.collect():
+        ordered = sorted((r.p, r.w) for r in pairs)
+        sums = np.cumsum([w for _, w in ordered])
+        assert median == ordered[int(np.argmax(sums >= sums[-1] / 2))][0]
+
+
 def test_boosted_trees_keep_no_node_ids(spark):
     """Writing node ids anew for every level took longer than finding them."""
     assert not trees.boosted(trees.BoostPreset()).getCacheNodeIds()
