@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from roomrate.operators.windows import order_number
 from roomrate.plans import ingest
+from roomrate.sources import history
 from roomrate.sources.tables import Tables
 from tests.helpers import assert_same, rows_of
 
@@ -48,3 +49,12 @@ def test_order_numbers_do_not_depend_on_partitions(spark):
     for parts in (1, 9):
         found = order_number(rows.repartition(parts), ["a"], "at")
         assert found.where("a <> at").isEmpty() and found.count() == 1000
+
+
+def test_merged_quotes_are_stored_without_search_fields(spark, small, tmp_path, monkeypatch):
+    """Every quote once carried its search's texts through the stored rows, which neither output has."""
+    stored, kept = history._stored, []
+    monkeypatch.setattr(history, "_stored", lambda rows: kept.append(rows.columns) or stored(rows))
+    t = Tables(spark, small)
+    history.write_merged(spark, [(t.searches, t.quotes)], t.hotels, str(tmp_path))
+    assert kept == [["query_id", "hotel_id", "price", "stock", "saved_at", "reason"]]
