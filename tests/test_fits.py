@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from roomrate.models import adaboost, mlp, trees
+from roomrate.models import adaboost, mlp, parts, trees
 from roomrate.operators.mutual_info import bin_values, mutual_information
 from roomrate.plans import engineered, forecasts, modeling
 from roomrate.plans.features import base_features_training_job
@@ -128,3 +128,15 @@ def test_network_rows_are_kept_as_blocks_and_steps_follow_adam():
     moved = done["p"][0] / 40 - mlp._flat(params)
     sloped = np.abs(done["m"][0]) > 1e-4
     assert sloped.any() and np.abs(moved[sloped]) == pytest.approx(spec.rate, rel=1e-2)
+
+
+def test_tree_fits_read_few_partitions(spark):
+    """Every task returns a histogram for each tree node, so many small tasks cost more than their rows."""
+    class Counting:
+        getFeaturesCol = staticmethod(lambda: "id")
+        getMaxBins = staticmethod(lambda: 32)
+        fit = staticmethod(lambda rows: (rows.rdd.getNumPartitions(), rows.count()))
+
+    cores = spark.sparkContext.defaultParallelism
+    assert trees.fit_assembled(Counting, spark.range(1_000, numPartitions=50)) == (cores, 1_000)
+    assert parts.in_few_parts(spark.range(1_000, numPartitions=50), rows_per_task=50).rdd.getNumPartitions() == 20
