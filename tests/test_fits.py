@@ -130,6 +130,12 @@ def test_network_rows_are_kept_as_blocks_and_steps_follow_adam():
     assert sloped.any() and np.abs(moved[sloped]) == pytest.approx(spec.rate, rel=1e-2)
 
 
+def test_network_rows_with_few_other_values_than_zero_take_little_room():
+    x = np.eye(80)[np.arange(2_000) % 80]
+    block = pd.concat(mlp._packed([pd.DataFrame({"x": list(x), "y": x[:, 0]})]))
+    assert len(block["x"][0]) < x.nbytes / 10
+
+
 def test_tree_fits_read_few_partitions(spark):
     """Every task returns a histogram for each tree node, so many small tasks cost more than their rows."""
     class Counting:
