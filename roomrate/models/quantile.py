@@ -20,7 +20,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomrate.models.parts import in_few_parts
+
 EPS = 1e-6
+# Rows whose residuals by all models are held at once.
+SLICE = 2_000
 
 
 @dataclass(frozen=True)
@@ -46,32 +50,30 @@ def compress(df: DataFrame, features: list[str], label: str, fold: str | None) -
 def _round_stats(data: DataFrame, features: list[str], label: str,
                  specs: list[QuantileSpec], coefs: np.ndarray) -> list[tuple]:
     p = len(features) + 1
-    spec_q = np.array([s.q for s in specs])
+    spec_q = np.array([s.q for s in specs])[:, None]
     held = np.array([-99 if s.held_out is None else s.held_out for s in specs])
 
     def fold_batches(batches):
-        a = np.zeros((len(specs), p, p))
+        a = np.zeros((len(specs), p * p))
         c = np.zeros((len(specs), p))
         loss = np.zeros(len(specs))
         n = np.zeros(len(specs))
         for pdf in batches:
-            x = np.column_stack([np.ones(len(pdf))] + [pdf[f].to_numpy() for f in features])
-            y = pdf[label].to_numpy()
-            w = pdf["_w"].to_numpy()
+            every = np.column_stack([np.ones(len(pdf)), *(pdf[f] for f in features), pdf[label], pdf["_w"]])
             fold = pdf["_fold"].to_numpy()
-            for m in range(len(specs)):
-                mask = fold != held[m]
-                if not mask.any():
-                    continue
-                xm, ym, wm = x[mask], y[mask], w[mask]
-                r = ym - xm @ coefs[m]
-                q = spec_q[m]
-                loss[m] += np.sum(wm * np.where(r >= 0, q * r, (q - 1) * r))
-                n[m] += wm.sum()
-                u = wm / (2 * np.maximum(np.abs(r), EPS))
-                a[m] += xm.T @ (xm * u[:, None])
-                c[m] += xm.T @ (ym * u) + (q - 0.5) * (xm.T @ wm)
-        yield pd.DataFrame({"m": np.arange(len(specs)), "a": list(a.reshape(len(specs), -1)),
+            # models that hold out the same fold are fitted on the same rows, all at once
+            for out in np.unique(held):
+                mine, kept = held == out, every[fold != out]
+                q = spec_q[mine]
+                for at in range(0, len(kept), SLICE):
+                    x, y, w = np.split(kept[at:at + SLICE], [p, p + 1], axis=1)
+                    r = y.T - coefs[mine] @ x.T
+                    loss[mine] += (np.maximum(q * r, (q - 1) * r) @ w)[:, 0]
+                    n[mine] += w.sum()
+                    u = w.T / (2 * np.maximum(np.abs(r), EPS))
+                    a[mine] += u @ (x[:, :, None] * x[:, None]).reshape(len(x), -1)
+                    c[mine] += u @ (x * y) + (q - 0.5) * (w.T @ x)
+        yield pd.DataFrame({"m": np.arange(len(specs)), "a": list(a),
                             "c": list(c), "loss": loss, "n": n})
 
     schema = "m long, a array<double>, c array<double>, loss double, n double"
@@ -99,6 +101,7 @@ def fit_quantile_models(data: DataFrame, features: list[str], label: str,
     1/|b_j| for the penalised slopes (the same majorisation of |b_j|).
     """
     p = len(features) + 1
+    data = in_few_parts(data)
     coefs = np.zeros((len(specs), p))
     alphas = np.array([s.alpha for s in specs])
     before = np.full(len(specs), np.inf)

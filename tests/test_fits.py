@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from roomrate.models import adaboost, mlp, parts, trees
+from roomrate.models import adaboost, mlp, parts, quantile, trees
 from roomrate.operators.mutual_info import bin_values, mutual_information
 from roomrate.plans import engineered, forecasts, modeling
 from roomrate.plans.features import base_features_training_job
@@ -146,3 +146,23 @@ def test_tree_fits_read_few_partitions(spark):
     cores = spark.sparkContext.defaultParallelism
     assert trees.fit_assembled(Counting, spark.range(1_000, numPartitions=50)) == (cores, 1_000)
     assert parts.in_few_parts(spark.range(1_000, numPartitions=50), rows_per_task=50).rdd.getNumPartitions() == 20
+
+
+def test_quantile_rounds_read_few_partitions(spark, monkeypatch):
+    seen, stats = [], quantile._round_stats
+
+    def counted(data, *rest):
+        seen.append(data.rdd.getNumPartitions())
+        return stats(data, *rest)
+
+    monkeypatch.setattr(quantile, "_round_stats", counted)
+    data = spark.range(300, numPartitions=50).select(
+        (F.col("id") % 7).cast("double").alias("x"), F.col("id").cast("double").alias("y"),
+        (F.col("id") % 3).cast("int").alias("_fold"), F.lit(1.0).alias("_w"))
+    specs = [quantile.QuantileSpec(q, 0.0, f) for q in (0.3, 0.5) for f in (0, None)]
+    coefs = quantile.fit_quantile_models(data, ["x"], "y", specs)
+    assert set(seen) == {spark.sparkContext.defaultParallelism}
+    rows = data.toPandas()
+    for spec, (a, b) in zip(specs, coefs):
+        kept = rows[rows["_fold"] != spec.held_out]
+        assert (kept["y"] < a + b * kept["x"]).mean() == pytest.approx(spec.q, abs=0.02)
