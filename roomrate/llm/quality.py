@@ -9,8 +9,9 @@ The fit uses a bounded sample; every text is scored whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 from operator import eq
 
 import numpy as np
@@ -28,6 +29,8 @@ FEATURES = CLASSES * CLASSES + 3
 #: Character pairs by which shares are shrunk, so that a short text says little.
 PRIOR_PAIRS = 200
 PIECE = 4_000_000
+#: Texts whose features are held at once while scoring.
+SCORED = 256
 #: Upper ends, in bytes, of the lengths that have a rejection limit of their own; longer texts share one.
 LENGTHS = (25, 50, 100, 200, 400, 1_000)
 
@@ -188,13 +191,22 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rule: QualityRule = QualityR
     return QualityModel(weights, *_calibrate(_margins(seen, weights).astype(float), label))
 
 
+def _scores_of(texts: Iterable[bytes | None], model: QualityModel) -> np.ndarray:
+    """Scores of texts, with the features of a few hundred of them in memory at a time."""
+    texts = iter(texts)
+    found = [np.empty(0)]
+    while part := list(islice(texts, SCORED)):
+        found.append(model.scores(np.stack([text_features(t) for t in part])))
+    return np.concatenate(found)
+
+
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", name: str = "score") -> DataFrame:
     """``docs`` with the score of every whole text (null: empty) in column ``name``, from 0 to 1."""
     fields = [F.col(f"`{c}`") for c in docs.columns if c != name]
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.scores(np.stack([text_features(t) for t in texts])) if len(texts) else [], dtype=float)
+        return pd.Series(_scores_of(texts, model))
 
     return docs.select(*fields, score(F.col(text_col).cast("binary")).alias(name))
 

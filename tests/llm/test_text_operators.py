@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -162,6 +163,18 @@ def test_contexts_of_numbers_phrases_and_long_values(spark):
         assert [(s.kind, texts[k][s.start:s.end]) for s in found[k].spans] == ([want] if want else [])
 
 
+def test_scoring_holds_the_features_of_few_texts():
+    model = quality.QualityModel(np.linspace(-1, 1, quality.FEATURES + 1), 1.0, 0.0)
+    texts = [b"a plain text %d" % (k % 50) for k in range(3_000)] + [None]
+    tracemalloc.start()
+    scores = quality._scores_of(texts, model)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < len(texts) * quality.FEATURES * 4 / 2
+    assert scores == pytest.approx([model.scores(quality.text_features(t)[None])[0] for t in texts])
+    assert not len(quality._scores_of([], model))
+
+
 def test_quality_is_learned_for_unseen_rows(spark):
     draw = random.Random(5)
     word = lambda: "".join(draw.choices("aeinrst", k=draw.randint(2, 8)))
