@@ -58,3 +58,11 @@ def test_a_stored_forest_predicts_the_same(spark, rows, tmp_path):
     again = PipelineModel.load(f"{tmp_path}/model")
     want, got = (sorted(m.transform(rows).select("query_id", "prediction").collect()) for m in (model, again))
     assert want == got
+
+
+def test_models_without_a_fold_are_fitted_with_that_of_all_rows(spark, rows):
+    features = trees.Pipeline(stages=trees.feature_stages(["city"], ["stock"])).fit(rows).transform(rows)
+    fold, boosted = F.col("query_id") % 5, trees.boosted(trees.BoostPreset(rounds=2, depth=2))
+    one, many = (_jobs(spark, f"folds-{len(left)}", lambda left=left: trees.fit_folds(boosted, features, fold, left))
+                 for left in ([None], [*range(5), None]))
+    assert 0 < many <= one
