@@ -60,6 +60,12 @@ def test_a_stored_forest_predicts_the_same(spark, rows, tmp_path):
     assert want == got
 
 
+def test_a_larger_forest_needs_no_more_jobs(spark, rows):
+    few, many = (_jobs(spark, f"forest-{n}", lambda n=n: trees.fit_pipeline(
+        rows, trees.forest(trees.ForestPreset(trees=n, depth=3)), ["city"], ["stock"])) for n in (2, 40))
+    assert 0 < many <= few
+
+
 def test_models_without_a_fold_are_fitted_with_that_of_all_rows(spark, rows):
     features = trees.Pipeline(stages=trees.feature_stages(["city"], ["stock"])).fit(rows).transform(rows)
     fold, boosted = F.col("query_id") % 5, trees.boosted(trees.BoostPreset(rounds=2, depth=2))
