@@ -1,55 +1,35 @@
-"""AdaBoost.R2 for regression (Drucker, 1997) as rounds of weighted Spark trees.
+"""AdaBoost.R2 for regression (Drucker, 1997).
 
-Row weights live in a column; each round fits a weighted tree, measures the
-loss of every row against the round's largest error, and reweights. Lineage is
-cut with ``checkpoint()`` (in the cluster's checkpoint folder) every few rounds
-so a long boosting run neither grows its plan nor loses work to a lost executor.
-The prediction is the weighted median of the trees' predictions.
+Each round fits a tree to weighted rows, measures every row's error against the round's
+largest one and takes weight from rows that the tree fits well. The rounds run in
+:mod:`roomrate.models.grown`. The prediction is the weighted median of the trees' predictions.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomrate.models.trees import CATEGORICAL, NUMERIC, feature_stages, fit_assembled, tree
-
-
-def tree_predictions(rows: DataFrame, trees: list, weights: list[float], out: str,
-                     features: str = "features") -> DataFrame:
-    """Add ``out``: one (prediction ``p``, weight ``w``) pair per tree, from ``features``."""
-    names = []
-    for i, t in enumerate(trees):
-        t = t.copy()
-        t.setFeaturesCol(features)
-        t.setPredictionCol(f"_ada_p{i}")
-        rows = t.transform(rows)
-        names.append(f"_ada_p{i}")
-    pairs = F.array(*[F.struct(F.col(n).alias("p"), F.lit(w).alias("w"))
-                      for n, w in zip(names, weights)])
-    return rows.withColumn(out, pairs).drop(*names)
-
+from roomrate.models import grown
+from roomrate.models.parts import in_few_parts
+from roomrate.models.trees import CATEGORICAL, NUMERIC, feature_stages
 
-def with_weighted_median(rows: DataFrame, trees: list, weights: list[float], out: str,
-                         features: str = "features") -> DataFrame:
-    """Add ``out``: the weighted median of the trees' predictions for each row."""
-    return (tree_predictions(rows, trees, weights, "_ada_pairs", features)
-            .withColumn(out, weighted_median("_ada_pairs")).drop("_ada_pairs"))
+# Bins of a numeric feature.
+BINS = 64
 
 
 class AdaBoostModel:
-    def __init__(self, features: PipelineModel, trees: list, weights: list[float]):
+    def __init__(self, features: PipelineModel, trees: grown.TreesModel):
         self.features = features
         self.trees = trees
-        self.weights = weights
 
     def predictions(self, rows: DataFrame) -> DataFrame:
-        """Rows with ``_tree_preds``: one (prediction, weight) pair per tree."""
-        return tree_predictions(self.features.transform(rows), self.trees, self.weights,
-                                "_tree_preds")
+        """Rows with ``_tree_preds``: one (prediction ``p``, weight ``w``) pair per tree."""
+        values, weights = self.trees.each()
+        weight = F.array(*map(F.lit, weights))
+        return self.features.transform(rows).withColumn("_tree_preds", values).withColumn(
+            "_tree_preds", F.transform("_tree_preds", lambda p, i: F.struct(p.alias("p"), weight[i].alias("w"))))
 
     def predict(self, rows: DataFrame, id_col: str = "row_id") -> DataFrame:
         return self.predictions(rows).select(id_col, weighted_median("_tree_preds")
@@ -71,52 +51,10 @@ def weighted_median(pairs: str) -> Column:
 
 
 def fit_adaboost(train: DataFrame, rounds: int = 50, depth: int = 6, label: str = "price",
-                 categorical: list[str] = CATEGORICAL, numeric: list[str] = NUMERIC,
-                 checkpoint_every: int = 5) -> AdaBoostModel:
-    """Feature stages fitted on training rows, then :func:`fit_rounds` on their vectors."""
+                 categorical: list[str] = CATEGORICAL, numeric: list[str] = NUMERIC) -> AdaBoostModel:
+    """Feature stages fitted on training rows, then weighted trees on their vectors."""
     rows = train.where(F.col(label).isNotNull())
     features = Pipeline(stages=feature_stages(categorical, numeric)).fit(rows)
-    trees, weights = fit_rounds(features.transform(rows), rounds, depth, label,
-                                checkpoint_every=checkpoint_every)
-    return AdaBoostModel(features, trees, weights)
-
-
-def fit_rounds(rows: DataFrame, rounds: int = 50, depth: int = 6, label: str = "price",
-               features: str = "features", checkpoint_every: int = 5
-               ) -> tuple[list, list[float]]:
-    """AdaBoost.R2 rounds with linear loss over an assembled ``features`` column.
-
-    Returns the trees and their weights ln(1/beta). Stops early when a tree fits
-    every row exactly or its weighted loss reaches one half.
-    """
-    data = (rows.where(F.col(label).isNotNull())
-            .select(F.col(features).alias("features"), F.col(label).cast("double").alias("_y"))
-            .withColumn("_w", F.lit(1.0))).checkpoint()
-    trees, weights = [], []
-    for r in range(rounds):
-        model = fit_assembled(tree(depth=depth, weight="_w", label="_y", prediction="_pred"), data)
-        scored = model.transform(data).withColumn("_err", F.abs(F.col("_y") - F.col("_pred")))
-        # one pass: the largest error, and the weighted error sum that gives the
-        # weighted mean of the linear loss err / largest error
-        stats = scored.agg(F.max("_err"), F.sum(F.col("_w") * F.col("_err")),
-                           F.sum("_w")).first()
-        top = stats[0] or 0.0
-        if top <= 0:
-            trees.append(model)
-            weights.append(1.0)
-            break
-        loss = F.col("_err") / F.lit(top)
-        avg = stats[1] / (top * stats[2])
-        if avg >= 0.5:
-            if not trees:
-                trees.append(model)
-                weights.append(1.0)
-            break
-        beta = max(avg / (1.0 - avg), 1e-12)
-        trees.append(model)
-        weights.append(math.log(1.0 / beta))
-        data = scored.select("features", "_y", (F.col("_w") * F.pow(F.lit(beta), 1.0 - loss))
-                             .alias("_w"))
-        if (r + 1) % checkpoint_every == 0:
-            data = data.checkpoint()
-    return trees, weights
+    [trees] = grown.fit(in_few_parts(features.transform(rows)), [grown.Growth.adaptive(rounds, depth)], BINS,
+                        label=label)
+    return AdaBoostModel(features, trees)

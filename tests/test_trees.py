@@ -7,7 +7,8 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from roomrate.models import trees
+from roomrate.models import adaboost, trees
+from roomrate.models.grown import Growth, fit
 
 
 @pytest.fixture(scope="module")
@@ -72,3 +73,50 @@ def test_models_without_a_fold_are_fitted_with_that_of_all_rows(spark, rows):
     one, many = (_jobs(spark, f"folds-{len(left)}", lambda left=left: trees.fit_folds(boosted, features, fold, left))
                  for left in ([None], [*range(5), None]))
     assert 0 < many <= one
+
+
+@pytest.fixture(scope="module")
+def skewed(rows):
+    """Made-up prices that small trees miss by little in the mean, so that several rounds follow."""
+    level = F.col("query_id") * 3 % 5
+    return rows.withColumn("price", (level * level + 10.0) * F.col("stock")).persist()
+
+
+def _assembled(rows):
+    return trees.Pipeline(stages=trees.feature_stages(["city"], ["stock"])).fit(rows).transform(rows)
+
+
+def test_weighted_trees_of_all_folds_need_no_more_jobs(spark, skewed):
+    features, fold = _assembled(skewed), F.col("query_id") % 5
+    one, many = (_jobs(spark, f"weighted-{len(left)}", lambda left=left: fit(
+        features, [Growth.adaptive(3, 1, f) for f in left], 16, fold=fold)) for left in ([None], [*range(5), None]))
+    assert 0 < many <= one
+
+
+def test_weighted_trees_of_a_fold_do_not_see_it(spark, skewed):
+    features, fold = _assembled(skewed), F.col("query_id") % 3
+    [left_out] = fit(features, [Growth.adaptive(6, 2, 1)], 16, fold=fold)
+    [without] = fit(features.where(fold != 1), [Growth.adaptive(6, 2)], 16)
+    want, got = (np.array(m.transform(features).orderBy("query_id").select("prediction").collect()) for m in (without, left_out))
+    assert len(left_out.each()[1]) > 1
+    assert got == pytest.approx(want)
+
+
+def test_weighted_trees_follow_adaboost(spark, skewed):
+    """Each tree's weight and the weighted means of its leaves, worked out anew from the trees' predictions."""
+    model = adaboost.fit_adaboost(skewed, 5, 2, categorical=["city"], numeric=["stock"])
+    found = model.predictions(skewed).select("price", "_tree_preds").collect()
+    price, weight = np.array([r.price for r in found]), np.ones(len(found))
+    for t, (p, w) in enumerate(found[0]._tree_preds):
+        value = np.array([r._tree_preds[t].p for r in found])
+        for leaf in np.unique(value):
+            rows_in = value == leaf
+            assert leaf == pytest.approx(np.average(price[rows_in], weights=weight[rows_in]), rel=1e-4)
+        loss = np.abs(price - value) / np.abs(price - value).max()
+        mean = np.average(loss, weights=weight)
+        assert w == pytest.approx(np.log((1 - mean) / mean), rel=1e-4)
+        weight *= (mean / (1 - mean)) ** (1 - loss)
+    assert t > 0
+    both = model.trees.transform(model.features.transform(skewed)).select(F.col("query_id").alias("row_id"), "prediction").join(
+        model.predict(skewed.withColumnRenamed("query_id", "row_id")), "row_id")
+    assert both.count() == len(found) and both.where("abs(price - prediction) > 1e-9").isEmpty()
